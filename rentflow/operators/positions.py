@@ -15,6 +15,7 @@ from rentflow.functions.codes import SEND, approved
 from rentflow.functions.codes import direction as norm_direction
 from rentflow.functions.text import key
 
+
 def latest_first() -> list:
     """Latest first: date, then same-day sequence, then row id.
 

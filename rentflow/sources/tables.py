@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentflow.sources.schemas import SCHEMAS
+
 # The rental back office's tables, in the order the sync cycle reads them.
 TABLES = (
     "products", "contracts", "assets", "movements", "price_lines", "invoices",
@@ -27,8 +29,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One source table as a DataFrame."""
-    return spark.read.parquet(table_path(root, name))
+    """One source table as a DataFrame, with its declared schema when it has one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 class Sources:
