@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.codes import SEND, marked_rented, not_retired, retired
+from rentflow.functions.codes import SEND, inconsistent, marked_rented, not_retired, retired
 from rentflow.functions.dates import in_period
 from rentflow.functions.text import key
 from rentflow.operators.common import checked_broadcast, top_n, zero_if_null
@@ -279,3 +279,22 @@ def customer_portfolio_value(assets: DataFrame, movements: DataFrame, contracts:
                   .agg(F.count("*").alias("assets"),
                        F.sum(F.coalesce("lp_price", zero())).alias("value"))
                   .select("customer_id", F.col("assets").cast("bigint"), zero_if_null("value").alias("value")))
+
+
+def asset_catalog(assets: DataFrame, products: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every non-retired asset with product group, latest movement and consistency flag.
+
+    ``current_contract`` is the contract of the latest movement even when
+    that movement is a return.  An asset that never moved has no movement
+    columns and is consistent.
+    """
+    a = normalized_assets(assets).where(not_retired("status"))
+    prod = checked_broadcast(normalized_products(products).select(
+        "product_id", "product_group", "product_subgroup"))
+    last = last_movement(movements).select(
+        "asset_id", F.col("direction").alias("last_direction"),
+        F.col("moved_on").alias("last_moved_on"), F.col("contract_id").alias("current_contract"))
+    j = a.join(prod, "product_id", "left").join(last, "asset_id", "left")
+    return j.select("asset_id", "product_id", "description", "status", "product_group",
+                    "product_subgroup", "last_direction", "last_moved_on", "current_contract",
+                    inconsistent("status", "last_direction").alias("inconsistent"))
