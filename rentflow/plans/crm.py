@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import crm, portfolio
+from rentflow.operators import crm, portfolio, prices
 from rentflow.plans.feeds import RUN_TS
 from rentflow.session import work_dir
 from rentflow.sinks import snapshots
@@ -56,3 +56,8 @@ def presence_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def asset_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return portfolio.asset_catalog(s.assets, s.products, s.movements)
+
+
+def asset_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return prices.asset_prices(portfolio.asset_catalog(s.assets, s.products, s.movements), s.price_lines)
