@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import crm, portfolio, prices
+from rentflow.operators import crm, dossier, portfolio, positions, prices
 from rentflow.plans.feeds import RUN_TS
 from rentflow.session import work_dir
 from rentflow.sinks import snapshots
@@ -61,3 +61,10 @@ def asset_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def asset_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return prices.asset_prices(portfolio.asset_catalog(s.assets, s.products, s.movements), s.price_lines)
+
+
+def asset_dossier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    catalog = portfolio.asset_catalog(s.assets, s.products, s.movements)
+    return dossier.asset_dossier(catalog, s.crm_assets, prices.asset_prices(catalog, s.price_lines),
+                                 positions.recent_movements(s.movements, 5))

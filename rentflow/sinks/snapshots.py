@@ -36,9 +36,15 @@ def _complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete snapshot, or None if the table has none."""
-    versions = _complete_versions(spark, root)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Has a snapshot folder been fully written (it has Spark's success marker)?"""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Path of the newest complete snapshot (numbered under ``below`` if given), or None."""
+    versions = [v for v in _complete_versions(spark, root) if below is None or v < below]
     return f"{root.rstrip('/')}/{_PREFIX}{versions[-1]:06d}" if versions else None
 
 
