@@ -28,8 +28,8 @@ def write_csv_snapshot(df: DataFrame, root: str, name: str, run_ts: dt.datetime,
                        columns: list[str] | None = None) -> str:
     """Write ``df`` as UTF-8 CSV with a header and a fixed column order.
 
-    Dates are written ISO, NULL as an empty field, and quotes inside values
-    are escaped by doubling.  Returns the dataset's folder.
+    Dates are written ISO, NULL as an empty field, quotes inside values are
+    escaped by doubling, and surrounding spaces are kept.  Returns the dataset's folder.
     """
     cols = columns or df.columns
     out = df.select(*[F.date_format(c, "yyyy-MM-dd").alias(c)
@@ -39,6 +39,7 @@ def write_csv_snapshot(df: DataFrame, root: str, name: str, run_ts: dt.datetime,
         .option("header", True).option("encoding", "UTF-8")
         .option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path
 
@@ -47,7 +48,9 @@ def read_csv_snapshot(spark: SparkSession, path: str, columns: list[str]) -> Dat
     """Read a snapshot written by :func:`write_csv_snapshot`, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("nullValue", "").schema(schema).csv(path))
+            .option("multiLine", True).option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(schema).csv(path))
 
 
 def export_tables(tables: dict[str, "callable"], root: str, sample: int | None = None) -> list[dict]:
