@@ -34,16 +34,21 @@ LISTING_LAYOUTS = {
 OPEN_STATUSES = ("Aberta", "Em andamento")
 
 
-def page_triage(pages: DataFrame, keywords=PAGE_KEYWORDS, error_markers=ERROR_MARKERS,
-                min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
-    """Label each page empty, error or usable; score usable pages by keywords present."""
-    html = F.col("html")
+def page_label(html: Column, error_markers=ERROR_MARKERS, min_chars: int = MIN_PAGE_CHARS) -> Column:
+    """'empty' under ``min_chars`` characters, else 'error' if a marker occurs (any case), else 'usable'."""
     lower = F.lower(html)
     is_error = F.lit(False)
     for m in error_markers:
         is_error = is_error | lower.contains(m.lower())
-    label = (F.when(F.coalesce(F.length(html), F.lit(0)) < min_chars, F.lit("empty"))
-              .when(is_error, F.lit("error")).otherwise(F.lit("usable")))
+    return (F.when(F.coalesce(F.length(html), F.lit(0)) < min_chars, F.lit("empty"))
+             .when(is_error, F.lit("error")).otherwise(F.lit("usable")))
+
+
+def page_triage(pages: DataFrame, keywords=PAGE_KEYWORDS, error_markers=ERROR_MARKERS,
+                min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
+    """Label each page empty, error or usable; score usable pages by keywords present."""
+    html = F.col("html")
+    label = page_label(html, error_markers, min_chars)
     score = sum((F.when(html.contains(k), 1).otherwise(0) for k in keywords), F.lit(0))
     return pages.select("page_id", label.alias("label"),
                         F.when(label == "usable", score).otherwise(0).cast("int").alias("score"))
@@ -63,9 +68,8 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that are neither empty nor error pages."""
-    triage = page_triage(pages).where(F.col("label") == "usable").select("page_id")
-    return pages.join(triage, "page_id", "left_semi")
+    """Pages that are neither empty nor error pages (a row filter; pages are never shuffled)."""
+    return pages.where(page_label(F.col("html")) == "usable")
 
 
 def open_orders(orders: DataFrame, as_of: str | dt.date = "2026-09-30", days: int = 60,
