@@ -162,7 +162,8 @@ def _priced_lines_of_approved(contracts: DataFrame, price_lines: DataFrame) -> D
 def portfolio_kpis(contracts: DataFrame, movements: DataFrame, price_lines: DataFrame) -> DataFrame:
     """One row of portfolio figures over approved contracts.
 
-    Three one-row aggregates are combined; each is reduced map-side first.
+    Three one-row aggregates are each reduced map-side, then stacked and
+    folded into one row (no join is needed to put them side by side).
     """
     ac = approved_contracts(contracts)
     head = ac.agg(F.count("*").alias("contracts"),
@@ -173,12 +174,14 @@ def portfolio_kpis(contracts: DataFrame, movements: DataFrame, price_lines: Data
     lines = _priced_lines_of_approved(contracts, price_lines).agg(
         F.count("*").alias("priced_lines"), F.sum("line_total").alias("lines_total"),
         F.avg(F.col("unit_price").cast("double")).alias("mean_unit_price"))
-    return (head.crossJoin(deployed).crossJoin(lines)
-                .select(F.col("contracts").cast("bigint"), F.col("customers").cast("bigint"),
-                        F.col("deployed_assets").cast("bigint"),
-                        F.col("contracts_with_assets").cast("bigint"),
-                        F.col("priced_lines").cast("bigint"),
-                        zero_if_null("lines_total").alias("lines_total"), "mean_unit_price"))
+    stacked = (head.unionByName(deployed, allowMissingColumns=True)
+                   .unionByName(lines, allowMissingColumns=True))
+    one = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return one.select(F.col("contracts").cast("bigint"), F.col("customers").cast("bigint"),
+                      F.col("deployed_assets").cast("bigint"),
+                      F.col("contracts_with_assets").cast("bigint"),
+                      F.col("priced_lines").cast("bigint"),
+                      zero_if_null("lines_total").alias("lines_total"), "mean_unit_price")
 
 
 def top_contracts_by_value(contracts: DataFrame, price_lines: DataFrame, invoices: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.operators import feeds, listings, merge, portfolio
-from rentflow.session import work_dir
+from rentflow.session import checkpoint_root, work_dir
 from rentflow.sinks import snapshots
 from rentflow.sources.tables import Sources
 
@@ -75,13 +75,13 @@ def run_cursor_feed(spark: SparkSession, feed: str, read_batch: Callable[[int],
     target = snapshots.read_table(spark, mirror_root, _with_stamp(batch.schema))
     merged = merge.upsert(target, batch, keys, order_by, run_ts)
     path = snapshots.commit(merged.table, mirror_root)
-    written = spark.read.parquet(path)
-    top = written.agg(F.max(cursor_col)).first()[0]
+    # The new cursor and the written count come from one pass over the snapshot.
+    top, written = spark.read.parquet(path).agg(
+        F.max(cursor_col), F.count_if(F.col("synced_at") == F.lit(run_ts).cast("timestamp"))).first()
     new_cursor = cursor if top is None or top <= cursor else int(top)
     if new_cursor != cursor:
         save_cursor(spark, state_root, feed, new_cursor, run_ts)
-    return FeedRun(feed, rows_read=batch.count(), rows_written=_written_rows(written, run_ts),
-                   cursor=new_cursor, path=path)
+    return FeedRun(feed, rows_read=batch.count(), rows_written=int(written), cursor=new_cursor, path=path)
 
 
 def run_window_feed(spark: SparkSession, feed: str, window_rows: DataFrame, state_root: str,
@@ -108,6 +108,11 @@ def run_full_feed(spark: SparkSession, feed: str, rows: DataFrame, state_root: s
     """
     mirror_root = f"{state_root}/{feed}"
     target = snapshots.read_table(spark, mirror_root, _with_stamp(rows.schema))
+    # The snapshot is computed once and kept in the shared checkpoint folder:
+    # the emptiness check, the merge and the counts all read that copy, and a
+    # lost executor never sends the merge back to the raw extracts.
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
         return FeedRun(feed, path=snapshots.latest_snapshot(spark, mirror_root))
     merged = merge.upsert(target, rows, keys, None, run_ts)

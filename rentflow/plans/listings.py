@@ -23,16 +23,14 @@ def open_service_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both seven-cell layouts over every landed page, tagged with the layout name."""
+    """Both seven-cell layouts over every landed page, tagged with the layout name.
+
+    The pages are parsed once; each parsed row is then read under both
+    layouts, whose cells share positions and differ only in their names.
+    """
     pages = Sources(spark, source_dir).order_pages
-    parts = [listings.parse_listing(pages, name).withColumn("layout", F.lit(name))
-             for name in listings.LISTING_LAYOUTS]
-    cols = ["layout", "page_id", "row_pos", *[f"c{i}" for i in range(7)], "detail_url"]
-    renamed = [p.select("layout", "page_id", "row_pos",
-                        *[F.col(n).alias(f"c{i}") for i, n in enumerate(listings.LISTING_LAYOUTS[name])],
-                        "detail_url")
-               for p, name in zip(parts, listings.LISTING_LAYOUTS)]
-    out = renamed[0]
-    for r in renamed[1:]:
-        out = out.unionByName(r)
-    return out.select(*cols)
+    rows = listings.parse_listing(pages, "assets")
+    first = listings.LISTING_LAYOUTS["assets"]
+    layouts = F.explode(F.array(*[F.lit(name) for name in listings.LISTING_LAYOUTS])).alias("layout")
+    return rows.select(layouts, "page_id", "row_pos",
+                       *[F.col(n).alias(f"c{i}") for i, n in enumerate(first)], "detail_url")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentflow.operators import listings, positions
 from rentflow.operators.feeds import movement_feed as movement_rows
 from rentflow.plans import feeds
+from rentflow.plans.listings import listing_parse
 from rentflow.sinks import snapshots
 from rentflow.sources.tables import Sources
 from rentflow.streaming import movements as streams
@@ -134,3 +135,20 @@ def test_listing_rows_by_cell_position(spark):
     r = rows[0]
     assert (r.row_pos, r.number, r.customer, r.note, r.status) == (3, "5", "Cliente & Filhos", "nota longa", "Aberta")
     assert (r.opened_on, r.asset_id, r.technician, r.closed_on) == ("", "", "", "")
+
+
+def test_seven_cell_listing_under_both_layouts(spark, odd_dir):
+    # A made-up seven-cell asset listing row with a detail link, plus a header row.
+    row = "".join(f"<td>{x}</td>" for x in ["9", "A-1", "Notebook", "SN1", "Cli", '<a href="/c/3">3</a>', "Ativo"])
+    html = f"<table><tr><th>Id</th></tr><tr>{row}</tr></table>"
+    pages = spark.createDataFrame([(1, "u", html)], "page_id bigint, url string, html string")
+    r = listings.parse_listing(pages, "assets").collect()
+    assert [(x.row_pos, x.code, x.contract, x.detail_url) for x in r] == [(1, "A-1", "3", "/c/3")]
+    o = listings.parse_listing(pages, "orders").first()
+    assert (o.number, o.opened_on) == ("9", "Ativo")
+    # The job tags every parsed row once with each layout name.
+    out = listing_parse(spark, odd_dir)
+    per_row = out.groupBy("page_id", "row_pos").agg(F.count("*").alias("n"), F.collect_set("layout").alias("l"))
+    assert per_row.where("n <> 2 or size(l) <> 2").count() == 0
+    assert out.count() == 2 * listings.parse_listing(spark.read.parquet(f"{odd_dir}/order_pages.parquet"),
+                                                     "assets").count()
