@@ -68,6 +68,41 @@ def contract_monthly_value(contracts: DataFrame, movements: DataFrame, assets: D
                        zero_if_null("monthly_value").alias("monthly_value")))
 
 
+def fleet_utilization(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
+                      products: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Per product group: the live fleet, how much of it is out on rent, and what that earns.
+
+    The fleet is every non-retired asset; an asset is on rent when its latest
+    movement sent it to an approved contract, and it then carries the same
+    three-key monthly price as in :func:`contract_monthly_value`.  Assets
+    whose product is unknown or has no group fall in the NULL group.
+    ``utilization`` is on-rent assets over fleet assets, to four places.
+    The catalog is the only broadcast side; every other input is reduced
+    (latest movement per asset, price sum per key) before it is joined.
+    """
+    fleet = (normalized_assets(assets).where(not_retired("status") & F.col("asset_id").isNotNull())
+             .select("asset_id", "product_id"))
+    dep = deployed_assets(last_movement(movements), contracts).select("asset_id", "contract_id", "plan")
+    sums = three_key_price_sums(price_lines)
+    j = fleet.join(dep, "asset_id", "left")
+    priced = j.join(
+        sums,
+        [j.contract_id == sums.contract_id, j.product_id == sums.product_id,
+         F.coalesce(j.plan, F.lit("")) == sums.plan_key],
+        "left",
+    ).select(j.asset_id, j.product_id, j.contract_id.isNotNull().alias("on_rent"),
+             F.when(j.contract_id.isNotNull(), F.coalesce(sums.price_sum, zero())).alias("price"))
+    prod = checked_broadcast(normalized_products(products).where(F.col("product_id").isNotNull())
+                             .groupBy("product_id").agg(F.max("product_group").alias("product_group")))
+    g = (priced.join(prod, "product_id", "left").groupBy("product_group")
+               .agg(F.count("*").alias("fleet_assets"), F.count_if("on_rent").alias("on_rent_assets"),
+                    F.sum("price").alias("monthly_value")))
+    return g.select("product_group", F.col("fleet_assets").cast("bigint"),
+                    F.col("on_rent_assets").cast("bigint"),
+                    F.round(F.col("on_rent_assets") / F.col("fleet_assets"), 4).alias("utilization"),
+                    zero_if_null("monthly_value").alias("monthly_value"))
+
+
 def portfolio_lines(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
                     products: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Deployed, known, non-retired assets with group, term and three-key price lines.

@@ -21,6 +21,11 @@ def contract_monthly_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.contract_monthly_value(s.contracts, s.movements, s.assets, s.price_lines, s.invoices)
 
 
+def fleet_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return portfolio.fleet_utilization(s.contracts, s.movements, s.assets, s.products, s.price_lines)
+
+
 def last_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return positions.last_movement(s.movements).select(
