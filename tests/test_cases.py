@@ -215,3 +215,19 @@ def test_backlog_and_renewal(spark):
 def test_order_number_needs_a_word_boundary(spark):
     df = spark.createDataFrame([("dados 12 OS #99",), ("ok",), ("Pedidos 7 os: 15",)], "t string")
     assert [r[0] for r in df.select(extract_order_number("t")).collect()] == ["99", "N/A", "15"]
+
+
+def test_listing_filter_by_values_and_ranges(spark):
+    from rentflow.operators.listings import filter_listing
+    rows = spark.createDataFrame(
+        [("1", "Aberta", "Troca", "T1", dt.date(2026, 9, 1)),
+         ("2", "Fechada", "Troca", "T2", dt.date(2026, 9, 2)),
+         ("3", "Em andamento", "Coleta", "T3", dt.date(2026, 8, 1)),
+         ("4", "Aberta", "Troca", "T9", None)],
+        "number string, status string, type string, technician string, opened date")
+    got = filter_listing(rows, equals={"status": ["Aberta", "Em andamento"], "type": "Troca"},
+                         ranges={"technician": ("T1", "T5"), "opened": (dt.date(2026, 8, 15), None)})
+    assert [r.number for r in got.collect()] == ["1"]
+    # No conditions keeps every row; a NULL never passes a range.
+    assert filter_listing(rows).count() == 4
+    assert filter_listing(rows, ranges={"opened": (None, dt.date(2026, 12, 31))}).count() == 3
