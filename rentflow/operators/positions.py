@@ -86,12 +86,21 @@ def first_delivery(movements: DataFrame) -> DataFrame:
 
 
 def recent_movements(movements: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` movements of every asset with the highest row ids (not dates)."""
-    m = distinct_movements(movements).where(F.col("asset_id").isNotNull())
+    """The ``n`` movements of every asset with the highest row ids (not dates).
+
+    Exact repeats share a row id, so ``dense_rank`` gives them the same rank
+    and numbers the distinct movements 1, 2, ...; the repeats are dropped
+    after ranking, inside the asset partitioning the ranking already made.
+    The log is shuffled once, and each task sends at most ``n`` row ids per
+    asset (a partial top-k runs before the shuffle).
+    """
+    m = normalized_movements(movements).where(F.col("asset_id").isNotNull())
     w = Window.partitionBy("asset_id").orderBy(F.col("row_id").desc())
-    return (m.withColumn("rank", F.row_number().over(w))
+    return (m.withColumn("rank", F.dense_rank().over(w))
              .where(F.col("rank") <= n)
-             .select("asset_id", "rank", "row_id", "contract_id", "direction", "moved_on"))
+             .dropDuplicates(["asset_id", "row_id"])
+             .select("asset_id", F.col("rank").cast("int").alias("rank"), "row_id", "contract_id",
+                     "direction", "moved_on"))
 
 
 def last_movement_per_contract(movements: DataFrame) -> DataFrame:
