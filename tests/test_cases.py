@@ -146,6 +146,16 @@ def test_upsert_keeps_the_higher_row_id_and_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_upsert_counts_inserted_and_updated_keys(spark):
+    target = spark.createDataFrame([("A", 1, "a", None), ("B", 2, "b", None), ("B", 3, "b2", None)],
+                                   "k string, row_id bigint, v string, synced_at timestamp")
+    # B is in the mirror (twice), C is new and repeated in the batch.
+    src = spark.createDataFrame([("B", 4, "b3"), ("C", 5, "c"), ("C", 6, "c2")], "k string, row_id bigint, v string")
+    res = upsert(target, src, ["k"], "row_id", dt.datetime(2001, 9, 30))
+    assert res.counts() == {"inserted": 1, "updated": 1}
+    assert sorted((r.k, r.v) for r in res.table.collect()) == [("A", "a"), ("B", "b3"), ("C", "c2")]
+
+
 def test_cursor_moves_only_with_a_batch(spark):
     state = spark.createDataFrame([], "feed string, last_row_id bigint, synced_at timestamp")
     assert read_cursor(state, "movements") == 0
