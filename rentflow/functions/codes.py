@@ -73,6 +73,11 @@ def is_paid(batch: ColumnOrName = "payment_batch") -> Column:
     return F.coalesce(_col(batch) > 0, F.lit(False))
 
 
+def is_open_payable(batch: ColumnOrName = "payment_batch") -> Column:
+    """Payable still to pay: its payment batch is 0 or NULL."""
+    return F.coalesce(_col(batch), F.lit(0)) == 0
+
+
 def contract_status_label(status: ColumnOrName = "status") -> Column:
     """Label of a contract status; an unknown code shows as the code."""
     return decode(status, CONTRACT_STATUS_LABELS, _col(status))

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.codes import (NO, NO_CONTRACT, NO_SELLER, NO_TYPE, TOTAL, YES, is_paid,
-                                      is_settled)
+from rentflow.functions.codes import (NO, NO_CONTRACT, NO_SELLER, NO_TYPE, TOTAL, YES, is_open_payable,
+                                      is_paid, is_settled)
 from rentflow.functions.dates import in_period, lit_date, trailing_window
 from rentflow.functions.text import blank_to_null, is_blank, key
 from rentflow.operators.common import top_n, zero_if_null
@@ -190,7 +190,11 @@ def price_stats(price_lines: DataFrame) -> DataFrame:
 
 
 def cash_statement(invoices: DataFrame, payables: DataFrame) -> DataFrame:
-    """Per due month: received (settled invoices), paid and still to pay (payables)."""
+    """Per due month: received (settled invoices), paid and still to pay (payables).
+
+    A payable is paid when its batch is above 0 and still to pay when its
+    batch is 0 or NULL.
+    """
     zero = F.lit(None).cast("decimal(18,2)")
     inv = invoices.where(F.col("due_on").isNotNull()).select(
         F.trunc("due_on", "month").alias("month"),
@@ -199,7 +203,7 @@ def cash_statement(invoices: DataFrame, payables: DataFrame) -> DataFrame:
     pay = payables.where(F.col("due_on").isNotNull()).select(
         F.trunc("due_on", "month").alias("month"), zero.alias("received"),
         F.when(is_paid("payment_batch"), F.col("amount")).alias("paid"),
-        F.when(~is_paid("payment_batch"), F.col("amount")).alias("to_pay"))
+        F.when(is_open_payable("payment_batch"), F.col("amount")).alias("to_pay"))
     return (inv.unionByName(pay).groupBy("month")
                .agg(zero_if_null(F.sum("received")).alias("received"),
                     zero_if_null(F.sum("paid")).alias("paid"),
@@ -209,6 +213,6 @@ def cash_statement(invoices: DataFrame, payables: DataFrame) -> DataFrame:
 def upcoming_payables(payables: DataFrame, as_of: str | dt.date = "2026-09-30", days: int = 90) -> DataFrame:
     """Open payables due from ``as_of`` to ``as_of + days``, both inclusive."""
     d = lit_date(as_of)
-    return (payables.where(~is_paid("payment_batch")
+    return (payables.where(is_open_payable("payment_batch")
                            & F.col("due_on").between(d, F.date_add(d, days)))
                     .select("row_id", "supplier_name", "amount", "due_on", "expense_type"))

@@ -7,7 +7,7 @@ with r as (
     union all
     select date_trunc('month', due_on), null,
            case when payment_batch > 0 then amount end,
-           case when coalesce(payment_batch, 0) <= 0 then amount end
+           case when coalesce(payment_batch, 0) = 0 then amount end
     from payables where due_on is not null
 )
 select cast(month as date) as month, cast(coalesce(sum(received), 0) as decimal(28,2)) as received,
