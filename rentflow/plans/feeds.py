@@ -42,6 +42,9 @@ class FeedRun:
     path: str | None = None
     error: str | None = None
     deleted: int = 0
+    # "snapshot": ``path`` is one complete snapshot; "parts": ``path`` is an
+    # append-only table read with :func:`read_mirror`.
+    layout: str = "snapshot"
 
 
 def _with_stamp(schema: T.StructType, stamp: str = "synced_at") -> T.StructType:
@@ -68,20 +71,41 @@ def _written_rows(mirror: DataFrame, run_ts: dt.datetime, stamp: str = "synced_a
 def run_cursor_feed(spark: SparkSession, feed: str, read_batch: Callable[[int], DataFrame],
                     state_root: str, keys: list[str], order_by: str | None = "row_id",
                     run_ts: dt.datetime = RUN_TS, cursor_col: str = "row_id") -> FeedRun:
-    """Load rows past the stored cursor into the feed's mirror, then advance the cursor."""
+    """Load rows past the stored cursor into the feed's mirror, then advance the cursor.
+
+    When the cursor column is part of the key, every mirror row sits at or
+    below the cursor and every batch row above it, so the upsert can only
+    insert: the batch (one row per key) is written as a new part of the
+    mirror and nothing already written is read or rewritten.  Otherwise the
+    batch is upserted into a new snapshot of the whole mirror.
+    """
     cursor = load_cursor(spark, state_root, feed)
     batch = read_batch(cursor)
     mirror_root = f"{state_root}/{feed}"
-    target = snapshots.read_table(spark, mirror_root, _with_stamp(batch.schema))
-    merged = merge.upsert(target, batch, keys, order_by, run_ts)
-    path = snapshots.commit(merged.table, mirror_root)
-    # The new cursor and the written count come from one pass over the snapshot.
+    stamp = F.lit(run_ts).cast("timestamp")
+    if cursor_col in keys:
+        rows = merge.latest_per_key(batch, keys, order_by).withColumn("synced_at", stamp)
+        path = snapshots.write_part(rows, mirror_root, f"{cursor:020d}")
+        run_path, layout = mirror_root, "parts"
+    else:
+        target = snapshots.read_table(spark, mirror_root, _with_stamp(batch.schema))
+        path = snapshots.commit(merge.upsert(target, batch, keys, order_by, run_ts).table, mirror_root)
+        run_path, layout = path, "snapshot"
+    # The new cursor and the written count come from one pass over what was written.
     top, written = spark.read.parquet(path).agg(
-        F.max(cursor_col), F.count_if(F.col("synced_at") == F.lit(run_ts).cast("timestamp"))).first()
+        F.max(cursor_col), F.count_if(F.col("synced_at") == stamp)).first()
     new_cursor = cursor if top is None or top <= cursor else int(top)
     if new_cursor != cursor:
         save_cursor(spark, state_root, feed, new_cursor, run_ts)
-    return FeedRun(feed, rows_read=batch.count(), rows_written=int(written), cursor=new_cursor, path=path)
+    return FeedRun(feed, rows_read=batch.count(), rows_written=int(written), cursor=new_cursor,
+                   path=run_path, layout=layout)
+
+
+def read_mirror(spark: SparkSession, run: FeedRun) -> DataFrame:
+    """The whole mirror a feed run left behind, whatever its layout."""
+    if run.layout == "parts":
+        return snapshots.read_parts(spark, run.path)
+    return spark.read.parquet(run.path)
 
 
 def run_window_feed(spark: SparkSession, feed: str, window_rows: DataFrame, state_root: str,
@@ -181,7 +205,7 @@ def service_order_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS
 def _mirror_after(spark: SparkSession, source_dir: str, feed_fn, name: str) -> DataFrame:
     state = work_dir(spark, f"{name}-state")
     run = feed_fn(Sources(spark, source_dir), state)
-    return spark.read.parquet(run.path)
+    return read_mirror(spark, run)
 
 
 def movement_feed_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,12 @@ under the table's root; a snapshot counts only once Spark has written its
 that dies half-way leaves the previous snapshot current, and a re-run
 simply writes again.  Paths go through Hadoop's file system API, so the
 same code works on local disks and on shared cluster storage.
+
+Append-only tables (mirrors of logs read past a cursor) are kept as named
+parts instead: each run writes only its new rows to one part folder named
+after the cursor it started from, and the table is the union of its
+complete parts.  A re-run from the same cursor rewrites the same part, so a
+failed run never leaves duplicates behind.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v"
+_PART = "part-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,3 +74,35 @@ def commit(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/{_PREFIX}{n:06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_part(df: DataFrame, root: str, name: str) -> str:
+    """Write (or rewrite) the part ``name`` of an append-only table and return its path."""
+    path = f"{root.rstrip('/')}/{_PART}{name}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def complete_parts(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the parts of an append-only table that Spark finished writing, in name order."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_PART) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """An append-only table: the union of its complete parts (empty of ``schema`` before the first)."""
+    paths = complete_parts(spark, root)
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no complete part under {root}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)

@@ -45,11 +45,31 @@ def test_cursor_feed_in_batches_equals_one_load(spark, odd_dir, split_movements)
             *[os.path.join(split_movements, f) for f in files[:i]])
         last = feeds.movement_feed(Sources.of(spark, movements=part), many_state)
     again = feeds.movement_feed(Sources(spark, odd_dir), many_state)
-    cols = [c for c in spark.read.parquet(full.path).columns if c != "synced_at"]
-    assert _rows(spark.read.parquet(last.path), cols) == _rows(spark.read.parquet(full.path), cols)
+    whole = feeds.read_mirror(spark, full)
+    cols = [c for c in whole.columns if c != "synced_at"]
+    assert _rows(feeds.read_mirror(spark, last), cols) == _rows(whole, cols)
     assert again.rows_read == 0 and again.cursor == full.cursor
 
 
+def test_rerun_after_a_lost_cursor_write_adds_no_duplicates(spark, odd_dir, monkeypatch):
+    state = tempfile.mkdtemp(prefix="lost-cursor-")
+    real = feeds.save_cursor
+
+    def lost(*args, **kwargs):
+        raise RuntimeError("cursor write lost")
+
+    monkeypatch.setattr(feeds, "save_cursor", lost)
+    with pytest.raises(RuntimeError):
+        feeds.movement_feed(Sources(spark, odd_dir), state)
+    assert feeds.load_cursor(spark, state, "movements") == 0
+    monkeypatch.setattr(feeds, "save_cursor", real)
+    run = feeds.movement_feed(Sources(spark, odd_dir), state)
+    mirror = feeds.read_mirror(spark, run)
+    ids = Sources(spark, odd_dir).movements.select("row_id").distinct().count()
+    assert mirror.count() == mirror.select("row_id").distinct().count() == ids
+    assert run.cursor == feeds.load_cursor(spark, state, "movements") > 0
+
+
 def test_failed_write_leaves_the_cursor(spark, odd_dir):
     state = tempfile.mkdtemp(prefix="fail-")
     feeds.movement_feed(Sources(spark, odd_dir), state)
