@@ -172,3 +172,16 @@ def test_seven_cell_listing_under_both_layouts(spark, odd_dir):
     assert per_row.where("n <> 2 or size(l) <> 2").count() == 0
     assert out.count() == 2 * listings.parse_listing(spark.read.parquet(f"{odd_dir}/order_pages.parquet"),
                                                      "assets").count()
+
+
+def test_only_complete_parts_make_the_mirror(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    snapshots.write_part(spark.range(3).withColumnRenamed("id", "row_id"), root, "00000000000000000000")
+    # A part whose write never finished has files but no success marker.
+    unfinished = os.path.join(root, "part-00000000000000000002")
+    spark.range(3, 6).withColumnRenamed("id", "row_id").write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert sorted(r.row_id for r in snapshots.read_parts(spark, root).collect()) == [0, 1, 2]
+    # Rewriting a part replaces it rather than adding to it.
+    snapshots.write_part(spark.range(2).withColumnRenamed("id", "row_id"), root, "00000000000000000000")
+    assert snapshots.read_parts(spark, root).count() == 2
