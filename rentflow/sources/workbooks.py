@@ -8,7 +8,8 @@ the sheet is, and hands them to Spark in Arrow batches.
 
 Cells come out as text, the way the register is kept downstream: shared and
 inline strings as typed, numbers in plain notation (whole numbers without a
-decimal point), date-formatted numbers as ``yyyy-MM-dd HH:mm:ss`` and
+decimal point), date-formatted numbers as ``yyyy-MM-dd HH:mm:ss`` (in the
+workbook's 1900 or 1904 date system), dates stored as text as typed, and
 booleans as ``True``/``False``.  The header row is matched to register
 columns by text with white space collapsed and case ignored, so headers
 typed over two lines still match.
@@ -43,8 +44,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that show a date or time.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-# Day zero of the 1900 date system, as spreadsheets count it.
+# Day zero of the 1900 date system, as spreadsheets count it, and of the 1904 system.
 _EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)")
 _SPACE = re.compile(r"\s+")
 
@@ -96,6 +98,13 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
+def _epoch(z: zipfile.ZipFile) -> dt.datetime:
+    """Day zero of the workbook's date system."""
+    pr = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    flag = (pr.get("date1904", "") if pr is not None else "").lower()
+    return _EPOCH_1904 if flag in ("1", "true") else _EPOCH
+
+
 def _sheet_part(z: zipfile.ZipFile, sheet: str | None) -> str:
     """Zip path of the named sheet (the first sheet when ``sheet`` is None)."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -114,7 +123,7 @@ def _number_text(raw: str) -> str:
     return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
 
 
-def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_text(c, shared: list[str], date_styles: set[int], epoch: dt.datetime = _EPOCH) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find(f"{_MAIN}is")
@@ -126,10 +135,10 @@ def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "True" if v.text.strip() == "1" else "False"
-    if kind in ("str", "e"):
+    if kind in ("str", "e", "d"):
         return v.text
     if int(c.get("s", "0")) in date_styles:
-        return (_EPOCH + dt.timedelta(days=float(v.text))).strftime("%Y-%m-%d %H:%M:%S")
+        return (epoch + dt.timedelta(days=float(v.text))).strftime("%Y-%m-%d %H:%M:%S")
     return _number_text(v.text)
 
 
@@ -145,14 +154,19 @@ def sheet_rows(content: bytes, headers: dict[str, str], sheet: str | None = None
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         date_styles = _date_styles(z)
+        epoch = _epoch(z)
         positions: dict[int, str] | None = None
+        row_no = -1
         with z.open(_sheet_part(z, sheet)) as part:
             for _, el in ET.iterparse(part, events=("end",)):
                 if el.tag != f"{_MAIN}row":
                     continue
-                row_no = int(el.get("r")) - 1
-                cells = {column_index(c.get("r")): _cell_text(c, shared, date_styles)
-                         for c in el.iter(f"{_MAIN}c")}
+                # References are optional: a row or cell without one follows the previous.
+                row_no = int(el.get("r")) - 1 if el.get("r") else row_no + 1
+                cells, col = {}, -1
+                for c in el.iter(f"{_MAIN}c"):
+                    col = column_index(c.get("r")) if c.get("r") else col + 1
+                    cells[col] = _cell_text(c, shared, date_styles, epoch)
                 el.clear()
                 if row_no == header_row:
                     positions = {i: wanted[normalize_header(t)] for i, t in cells.items()

@@ -15,7 +15,7 @@ PKG_NS = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 WS_TYPE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet"
 
 
-def workbook(sheet_xml: str, shared: list[str], sheet_name: str = "Ativos") -> bytes:
+def workbook(sheet_xml: str, shared: list[str], sheet_name: str = "Ativos", date1904: bool = False) -> bytes:
     """A minimal workbook: an empty first sheet, then ``sheet_name`` with ``sheet_xml``.
 
     Style 1 shows numbers as dates (built-in format 14), style 2 as plain numbers.
@@ -27,7 +27,8 @@ def workbook(sheet_xml: str, shared: list[str], sheet_name: str = "Ativos") -> b
               '<xf numFmtId="4"/></cellXfs></styleSheet>')
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {NS} {REL_NS}><sheets>'
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook {NS} {REL_NS}>{pr}<sheets>'
                    '<sheet name="Capa" sheetId="1" r:id="rId1"/>'
                    f'<sheet name="{sheet_name}" sheetId="2" r:id="rId2"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships {PKG_NS}>'
@@ -92,3 +93,22 @@ def test_reader_over_a_folder_of_workbooks(spark):
     # Columns the sheet lacks come out NULL.
     assert df.where("serial is not null or contract_id is not null").count() == 0
     assert sorted(r.sheet_row for r in df.where("source_file like '%reg-0.xlsx'").collect()) == [3, 4, 6]
+
+
+def test_dates_in_the_1904_system_and_as_text():
+    sheet = ('<row r="3"><c r="A3" t="inlineStr"><is><t>DATA DA COMPRA</t></is></c></row>'
+             '<row r="4"><c r="A4" s="1"><v>0</v></c></row>'
+             '<row r="5"><c r="A5" t="d"><v>2024-07-01T00:00:00</v></c></row>')
+    headers = {"data da compra": "purchased_on"}
+    got = [v["purchased_on"] for _, v in sheet_rows(workbook(sheet, SHARED, date1904=True), headers, "Ativos")]
+    assert got == ["1904-01-01 00:00:00", "2024-07-01T00:00:00"]
+    plain = [v["purchased_on"] for _, v in sheet_rows(workbook(sheet, SHARED), headers, "Ativos")]
+    assert plain[0] == "1899-12-30 00:00:00"
+
+
+def test_rows_and_cells_without_references_follow_the_previous():
+    sheet = ('<row r="3"><c t="inlineStr"><is><t>CODIGO DO ATIVO</t></is></c>'
+             '<c t="inlineStr"><is><t>NOTA</t></is></c></row>'
+             '<row><c t="inlineStr"><is><t>A-9</t></is></c><c t="inlineStr"><is><t>n</t></is></c></row>')
+    rows = list(sheet_rows(workbook(sheet, SHARED), HEADERS, "Ativos"))
+    assert rows == [(3, {"asset_id": "A-9", "note": "n"})]
