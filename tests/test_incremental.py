@@ -185,3 +185,20 @@ def test_only_complete_parts_make_the_mirror(spark):
     # Rewriting a part replaces it rather than adding to it.
     snapshots.write_part(spark.range(2).withColumnRenamed("id", "row_id"), root, "00000000000000000000")
     assert snapshots.read_parts(spark, root).count() == 2
+
+
+def test_table_export_samples_and_reports_unreadable_tables(spark, small_dir):
+    from rentflow.sinks.files import export_tables
+    s = Sources(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="export-")
+
+    def unreadable():
+        return spark.read.parquet(os.path.join(root, "no-such-table"))
+
+    report = export_tables({"movements": lambda: s.movements, "broken": unreadable,
+                            "products": lambda: s.products}, root, sample=500)
+    by = {r["table_name"]: r for r in report}
+    assert by["movements"] == {"table_name": "movements", "rows": 500, "ok": True}
+    assert by["broken"] == {"table_name": "broken", "rows": None, "ok": False}
+    assert by["products"]["rows"] == min(500, s.products.count())
+    assert spark.read.parquet(os.path.join(root, "movements")).count() == 500
