@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.codes import SEND, inconsistent, marked_rented, not_retired, retired
-from rentflow.functions.dates import in_period
+from rentflow.functions.codes import RETURN, SEND, inconsistent, marked_rented, not_retired, retired
+from rentflow.functions.dates import in_period, lit_date
 from rentflow.functions.text import key
 from rentflow.operators.common import checked_broadcast, top_n, zero_if_null
 from rentflow.operators.customers import active_contracts, approved_contracts, latest_names
@@ -103,6 +103,53 @@ def fleet_utilization(contracts: DataFrame, movements: DataFrame, assets: DataFr
                     zero_if_null("monthly_value").alias("monthly_value"))
 
 
+def expiring_contracts(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
+                       price_lines: DataFrame, invoices: DataFrame, as_of: str | dt.date = "2026-09-30",
+                       days: int = 90) -> DataFrame:
+    """Approved contracts whose term ends within ``days`` of ``as_of`` (both ends included).
+
+    The renewal pipeline: each with its customer, end date, days left, and
+    the assets and monthly value that :func:`contract_monthly_value` gives
+    it.  The term filter is applied to the contracts before anything is
+    joined, so only expiring contracts meet the asset positions.
+    """
+    d = lit_date(as_of)
+    ending = contracts.where(F.col("end_date").between(d, F.date_add(d, days)))
+    v = contract_monthly_value(ending, movements, assets, price_lines, invoices)
+    return v.select("contract_id", "customer_name", "end_date",
+                    F.datediff("end_date", d).cast("int").alias("days_left"), "asset_count", "monthly_value")
+
+
+# Age bands of idle stock: the highest day count of each band, with its label,
+# then the label of everything older.
+IDLE_BANDS = ((30, "0-30"), (90, "31-90"), (180, "91-180"))
+OLDEST_BAND = ">180"
+
+
+def idle_assets(movements: DataFrame, assets: DataFrame, products: DataFrame,
+                as_of: str | dt.date = "2026-09-30") -> DataFrame:
+    """Non-retired assets back in stock, with days since their return and an age band.
+
+    An asset is in stock when its latest movement (over all contracts) is a
+    return.  ``days_idle`` counts days from that return to ``as_of``; a
+    return with no date has no day count and the band 'unknown'.
+    """
+    back = last_movement(movements).where(F.col("direction") == RETURN)
+    live = (normalized_assets(assets).where(not_retired("status") & F.col("asset_id").isNotNull())
+            .select("asset_id", "product_id"))
+    prod = checked_broadcast(normalized_products(products).where(F.col("product_id").isNotNull())
+                             .groupBy("product_id").agg(F.max("product_group").alias("product_group")))
+    days = F.datediff(lit_date(as_of), F.col("moved_on"))
+    band = F.when(days.isNull(), F.lit("unknown"))
+    for upper, label in IDLE_BANDS:
+        band = band.when(days <= upper, F.lit(label))
+    band = band.otherwise(F.lit(OLDEST_BAND))
+    return (back.join(live, "asset_id", "inner").join(prod, "product_id", "left")
+                .select("asset_id", "product_id", "product_group", "contract_id",
+                        F.col("moved_on").alias("returned_on"), days.cast("int").alias("days_idle"),
+                        band.alias("age_band")))
+
+
 def portfolio_lines(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
                     products: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Deployed, known, non-retired assets with group, term and three-key price lines.

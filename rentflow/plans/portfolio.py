@@ -26,6 +26,16 @@ def fleet_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.fleet_utilization(s.contracts, s.movements, s.assets, s.products, s.price_lines)
 
 
+def expiring_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return portfolio.expiring_contracts(s.contracts, s.movements, s.assets, s.price_lines, s.invoices)
+
+
+def idle_assets(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return portfolio.idle_assets(s.movements, s.assets, s.products)
+
+
 def last_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return positions.last_movement(s.movements).select(
