@@ -58,6 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            # Named after the context started: register it so checkpoint() can use it.
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentflow.functions.codes import not_retired
@@ -241,3 +242,35 @@ def test_listing_filter_by_values_and_ranges(spark):
     # No conditions keeps every row; a NULL never passes a range.
     assert filter_listing(rows).count() == 4
     assert filter_listing(rows, ranges={"opened": (None, dt.date(2026, 12, 31))}).count() == 3
+
+
+def test_checkpoint_folder_named_in_settings_is_registered():
+    from rentflow.session import checkpoint_root
+
+    class Context:
+        master = "spark://cluster:7077"
+        folder = None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, path):
+            self.folder = path + "/registered"
+
+    class Conf:
+        def __init__(self, values):
+            self.values = values
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+    class Session:
+        def __init__(self, values):
+            self.sparkContext, self.conf = Context(), Conf(values)
+
+    named = Session({"spark.checkpoint.dir": "hdfs://shared/ck"})
+    assert checkpoint_root(named) == "hdfs://shared/ck/registered"
+    assert named.sparkContext.getCheckpointDir() == "hdfs://shared/ck/registered"
+    # A cluster session with no shared folder named is refused, never given a local one.
+    with pytest.raises(RuntimeError):
+        checkpoint_root(Session({}))
