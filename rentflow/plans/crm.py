@@ -42,6 +42,7 @@ def asset_contract_linking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def asset_status_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy ERP asset status onto CRM assets through the status rules; counts per new status."""
     s = Sources(spark, source_dir)
     table, report = crm.propagate_asset_status(s.crm_assets, s.assets, STATUS_RULES)
     _written(spark, table, "crm-asset-status")
@@ -54,16 +55,19 @@ def presence_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def asset_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every non-retired asset with product group, last movement and a two-sided inconsistency flag."""
     s = Sources(spark, source_dir)
     return portfolio.asset_catalog(s.assets, s.products, s.movements)
 
 
 def asset_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price line matching each catalog asset's current contract and product."""
     s = Sources(spark, source_dir)
     return prices.asset_prices(portfolio.asset_catalog(s.assets, s.products, s.movements), s.price_lines)
 
 
 def asset_dossier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per asset: catalog row, CRM details, matching price lines and last five movements."""
     s = Sources(spark, source_dir)
     catalog = portfolio.asset_catalog(s.assets, s.products, s.movements)
     return dossier.asset_dossier(catalog, s.crm_assets, prices.asset_prices(catalog, s.price_lines),

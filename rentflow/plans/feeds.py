@@ -209,32 +209,40 @@ def _mirror_after(spark: SparkSession, source_dir: str, feed_fn, name: str) -> D
 
 
 def movement_feed_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load movements past the stored cursor into the movement mirror; return the mirror."""
     return _mirror_after(spark, source_dir, movement_feed, "movement-feed")
 
 
 def price_line_feed_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load price lines past the cursor, with product description, into their mirror."""
     return _mirror_after(spark, source_dir, price_line_feed, "price-line-feed")
 
 
 def invoice_window_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert invoices of the last 90 days, with the contract's seller, into the invoice mirror."""
     return _mirror_after(spark, source_dir, invoice_feed, "invoice-feed")
 
 
 def payable_window_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert payables due from 120 days ago onward, marked paid or not, into their mirror."""
     return _mirror_after(spark, source_dir, payable_feed, "payable-feed")
 
 
 def contract_mirror_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mirror approved contracts with terms and customer; delete rows no longer approved."""
     return _mirror_after(spark, source_dir, contract_feed, "contract-feed")
 
 
 def contract_value_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert each approved contract's deployed asset count and monthly value."""
     return _mirror_after(spark, source_dir, contract_value_feed, "contract-value-feed")
 
 
 def asset_catalog_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the catalog of non-retired assets with group, last movement and inconsistency flag."""
     return _mirror_after(spark, source_dir, asset_catalog_feed, "asset-catalog-feed")
 
 
 def service_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse landed service-order pages into orders and upsert them by order number."""
     return _mirror_after(spark, source_dir, service_order_feed, "service-order-feed")

@@ -12,14 +12,17 @@ AS_OF = "2026-09-30"
 
 
 def register_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixed-asset register rows with a code: code trimmed, two dates and eight numbers parsed."""
     return register.clean_asset_register(Sources(spark, source_dir).asset_register)
 
 
 def asset_depreciation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cleaned register row: category, useful life, straight-line depreciation and net value."""
     return register.asset_depreciation(register_clean(spark, source_dir), AS_OF)
 
 
 def depreciation_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked minus computed depreciation per register row, with total cost and booked net value."""
     return register.depreciation_variance(register_clean(spark, source_dir), AS_OF)
 
 
@@ -29,8 +32,10 @@ def _backlog_lines(s: Sources) -> DataFrame:
 
 
 def backlog_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per portfolio line: months in the field, remaining term months and contracted backlog."""
     return _backlog_lines(Sources(spark, source_dir))
 
 
 def backlog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per contract and overall: assets, monthly recurring revenue, backlog and renewal value."""
     return backlog.backlog_summary(_backlog_lines(Sources(spark, source_dir)))

@@ -15,10 +15,12 @@ def page_triage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def service_order_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service orders from the rows of every landed listing page, by cell position."""
     return listings.parse_service_orders(Sources(spark, source_dir).order_pages)
 
 
 def open_service_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingested service orders opened in the last 60 days and still open."""
     return listings.open_orders(service_order_ingest(spark, source_dir), AS_OF, 60)
 
 

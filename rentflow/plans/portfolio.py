@@ -64,14 +64,17 @@ def latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_price_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 'product - price' label of each contract's first price line, as a join hint."""
     return prices.first_price_line(Sources(spark, source_dir).price_lines)
 
 
 def recent_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five movements of every asset with the highest row ids."""
     return positions.recent_movements(Sources(spark, source_dir).movements, n=5)
 
 
 def first_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest send date of each asset, falling back to its latest movement date."""
     return positions.first_delivery(Sources(spark, source_dir).movements)
 
 

@@ -14,6 +14,7 @@ from rentflow.streaming import movements as streams
 
 
 def movement_stream_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the movement table into a mirror to completion; return the mirror."""
     work = work_dir(spark, "movement-stream")
     q = streams.start_movement_mirror(streams.read_movement_stream(spark, source_dir),
                                       f"{work}/mirror", f"{work}/checkpoint")
@@ -22,6 +23,7 @@ def movement_stream_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the movement table into per-asset positions to completion; return them."""
     work = work_dir(spark, "position-stream")
     q = streams.start_position_stream(streams.read_movement_stream(spark, source_dir),
                                       f"{work}/positions", f"{work}/checkpoint")

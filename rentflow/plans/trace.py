@@ -49,4 +49,5 @@ def write_traceability_report(sources: Sources, out_dir: str) -> DataFrame:
 
 
 def traceability_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the traceability bundle (trace, positions, per-contract summary); return the summary."""
     return write_traceability_report(Sources(spark, source_dir), work_dir(spark, "traceability"))
