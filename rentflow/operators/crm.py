@@ -35,17 +35,21 @@ def contract_dates_update(crm_contracts: DataFrame, contracts: DataFrame,
     return MergeResult(res.table.select(*crm_contracts.columns), res._counts)
 
 
-def deployed_with_customer(movements: DataFrame, contracts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Deployed assets with their contract and the customer's latest invoice name."""
-    dep = deployed_assets(last_movement(movements), contracts)
+def deployed_with_customer(movements: DataFrame, contracts: DataFrame, invoices: DataFrame,
+                           last: DataFrame | None = None) -> DataFrame:
+    """Deployed assets with their contract and the customer's latest invoice name.
+
+    ``last`` is each asset's latest movement when the caller already has it.
+    """
+    dep = deployed_assets(last if last is not None else last_movement(movements), contracts)
     return dep.join(latest_names(invoices), "customer_id", "left").select(
         "asset_id", "contract_id", "customer_id", "customer_name")
 
 
 def deployed_asset_assignment(crm_assets: DataFrame, movements: DataFrame, contracts: DataFrame,
-                              invoices: DataFrame) -> DataFrame:
+                              invoices: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Current ERP contract and customer name for every CRM asset that is deployed."""
-    dep = deployed_with_customer(movements, contracts, invoices).select(
+    dep = deployed_with_customer(movements, contracts, invoices, last).select(
         F.col("asset_id").alias("_key"), F.col("contract_id").alias("erp_contract"), "customer_name")
     c = crm_assets.select("id", "name", key("name").alias("_key"))
     j = c.join(dep, "_key", "left")
@@ -54,13 +58,14 @@ def deployed_asset_assignment(crm_assets: DataFrame, movements: DataFrame, contr
 
 
 def asset_contract_linking(crm_assets: DataFrame, crm_contracts: DataFrame, movements: DataFrame,
-                           contracts: DataFrame) -> DataFrame:
+                           contracts: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Set each deployed CRM asset's contract link to the CRM id of its ERP contract.
 
     A blank contract number leaves the row unchanged; an unknown number sets
     NULL; several CRM rows for one number resolve to the smallest id.
     """
-    dep = deployed_assets(last_movement(movements), contracts).select(
+    last = last if last is not None else last_movement(movements)
+    dep = deployed_assets(last, contracts).select(
         F.col("asset_id").alias("_key"), F.col("contract_id").alias("_number"), F.lit(True).alias("_dep"))
     ids = (crm_contracts.select(key("contract_number").alias("_number"), F.col("id").alias("_crm_id"))
            .where(F.col("_number").isNotNull())

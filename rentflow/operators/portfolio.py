@@ -33,16 +33,17 @@ def normalized_products(products: DataFrame) -> DataFrame:
                            "product_group", "product_subgroup")
 
 
-def _known_live_deployed(movements, contracts, assets) -> DataFrame:
+def _known_live_deployed(movements, contracts, assets, last=None) -> DataFrame:
     """Assets last sent to an approved contract that exist and are not retired."""
-    last = last_movement(movements)
+    last = last if last is not None else last_movement(movements)
     dep = deployed_assets(last, contracts)
     a = normalized_assets(assets).where(not_retired("status")).select("asset_id", "product_id")
     return dep.join(a, "asset_id", "inner")
 
 
 def contract_monthly_value(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
-                           price_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+                           price_lines: DataFrame, invoices: DataFrame,
+                           last: DataFrame | None = None) -> DataFrame:
     """Per approved contract: deployed, non-retired assets and their monthly value.
 
     An asset counts for the contract its latest movement sent it to.  Its
@@ -50,8 +51,9 @@ def contract_monthly_value(contracts: DataFrame, movements: DataFrame, assets: D
     NULL plan equal to ''; an unpriced asset adds 0.  Prices are summed per
     key before the join, so each asset stays one row and one aggregate gives
     both the count and the value.  Contracts with no assets show 0 and 0.
+    ``last`` is each asset's latest movement when the caller already has it.
     """
-    dep = _known_live_deployed(movements, contracts, assets)
+    dep = _known_live_deployed(movements, contracts, assets, last)
     sums = three_key_price_sums(price_lines)
     priced = dep.join(
         sums,
@@ -366,17 +368,19 @@ def customer_portfolio_value(assets: DataFrame, movements: DataFrame, contracts:
                   .select("customer_id", F.col("assets").cast("bigint"), zero_if_null("value").alias("value")))
 
 
-def asset_catalog(assets: DataFrame, products: DataFrame, movements: DataFrame) -> DataFrame:
+def asset_catalog(assets: DataFrame, products: DataFrame, movements: DataFrame,
+                  last: DataFrame | None = None) -> DataFrame:
     """Every non-retired asset with product group, latest movement and consistency flag.
 
     ``current_contract`` is the contract of the latest movement even when
     that movement is a return.  An asset that never moved has no movement
-    columns and is consistent.
+    columns and is consistent.  ``last`` is each asset's latest movement when
+    the caller already has it.
     """
     a = normalized_assets(assets).where(not_retired("status"))
     prod = checked_broadcast(normalized_products(products).select(
         "product_id", "product_group", "product_subgroup"))
-    last = last_movement(movements).select(
+    last = (last if last is not None else last_movement(movements)).select(
         "asset_id", F.col("direction").alias("last_direction"),
         F.col("moved_on").alias("last_moved_on"), F.col("contract_id").alias("current_contract"))
     j = a.join(prod, "product_id", "left").join(last, "asset_id", "left")

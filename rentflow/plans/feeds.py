@@ -45,6 +45,8 @@ class FeedRun:
     # "snapshot": ``path`` is one complete snapshot; "parts": ``path`` is an
     # append-only table read with :func:`read_mirror`.
     layout: str = "snapshot"
+    # A table this run wrote for the rest of its cycle to read (see sync).
+    provides: str | None = None
 
 
 def _with_stamp(schema: T.StructType, stamp: str = "synced_at") -> T.StructType:
@@ -179,13 +181,19 @@ def contract_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) ->
                          state_root, ["contract_id"], run_ts, delete_missing=True)
 
 
+def latest_positions(s: Sources) -> DataFrame | None:
+    """Each asset's latest movement as written earlier in the cycle, or None to compute it."""
+    return s.table("positions") if s.provides("positions") else None
+
+
 def contract_value_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    rows = portfolio.contract_monthly_value(s.contracts, s.movements, s.assets, s.price_lines, s.invoices)
+    rows = portfolio.contract_monthly_value(s.contracts, s.movements, s.assets, s.price_lines, s.invoices,
+                                            last=latest_positions(s))
     return run_full_feed(s.spark, "contract_values", rows, state_root, ["contract_id"], run_ts)
 
 
 def asset_catalog_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    rows = portfolio.asset_catalog(s.assets, s.products, s.movements)
+    rows = portfolio.asset_catalog(s.assets, s.products, s.movements, last=latest_positions(s))
     return run_full_feed(s.spark, "asset_catalog", rows, state_root, ["asset_id"], run_ts)
 
 

@@ -1,5 +1,7 @@
 """One sync cycle: every mirror feed in order, then a run-log row.
 
+Each asset's latest movement is written first and read by every feed that
+needs it, so the movement log is ranked once per cycle, not once per feed.
 Feeds run in the order the CRM depends on them: contracts, CRM contract
 dates, deployed assets, CRM asset links, the movement and price-line logs,
 the billing windows, contract values, the asset catalog, asset statuses,
@@ -17,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.operators import crm, outbox
+from rentflow.operators import crm, outbox, positions
 from rentflow.plans import feeds
 from rentflow.plans.crm import STATUS_RULES
 from rentflow.plans.feeds import RUN_TS, FeedRun
@@ -39,6 +41,13 @@ def _commit(df: DataFrame, state_root: str, name: str) -> str:
     return snapshots.commit(df, f"{state_root}/{name}")
 
 
+def cycle_positions(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
+    """Write each asset's latest movement once, for every later feed of the cycle to read."""
+    path = _commit(positions.last_movement(s.movements), state_root, "positions")
+    return FeedRun("positions", rows_written=s.spark.read.parquet(path).count(), path=path,
+                   provides="positions")
+
+
 def crm_contract_dates(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
     res = crm.contract_dates_update(_current(s, state_root, "crm_contracts"), s.contracts, run_ts)
     updated = res.counts()["updated"]
@@ -47,7 +56,7 @@ def crm_contract_dates(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS
 
 def crm_asset_assignment(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
     table = crm.deployed_asset_assignment(_current(s, state_root, "crm_assets"), s.movements, s.contracts,
-                                          s.invoices)
+                                          s.invoices, last=feeds.latest_positions(s))
     path = _commit(table, state_root, "crm_asset_assignment")
     written = s.spark.read.parquet(path).where("assigned").count()
     return FeedRun("crm_asset_assignment", rows_written=written, path=path)
@@ -55,7 +64,8 @@ def crm_asset_assignment(s: Sources, state_root: str, run_ts: dt.datetime = RUN_
 
 def crm_asset_links(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
     assets = _current(s, state_root, "crm_assets")
-    links = crm.asset_contract_linking(assets, _current(s, state_root, "crm_contracts"), s.movements, s.contracts)
+    links = crm.asset_contract_linking(assets, _current(s, state_root, "crm_contracts"), s.movements, s.contracts,
+                                       last=feeds.latest_positions(s))
     updated = (assets.drop("contract_id")
                .join(links.select("id", "contract_id", "changed"), "id", "left")
                .withColumn("updated_at", F.when(F.col("changed"), F.lit(run_ts).cast("timestamp"))
@@ -80,6 +90,7 @@ def outbox_claims(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) ->
 
 # The cycle's feeds in order.
 CYCLE: tuple[tuple[str, Callable[..., FeedRun]], ...] = (
+    ("positions", cycle_positions),
     ("contracts", feeds.contract_feed),
     ("crm_contract_dates", crm_contract_dates),
     ("crm_asset_assignment", crm_asset_assignment),
@@ -106,6 +117,9 @@ def run_cycle(sources: Sources, state_root: str, run_id: str, run_ts: dt.datetim
         try:
             r = fn(sources, state_root, run_ts)
             err = None
+            if r.provides:
+                # Later feeds read the written table instead of recomputing it.
+                sources = sources.with_tables(**{r.provides: sources.spark.read.parquet(r.path)})
         except Exception as e:
             r, err = FeedRun(name), f"{type(e).__name__}: {e}"[:500]
         end = start + dt.timedelta(seconds=time.perf_counter() - t0)

@@ -46,11 +46,20 @@ class Sources:
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        self._given = set(self._frames)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         return cls(spark, None, frames)
 
+    def with_tables(self, **frames: DataFrame) -> "Sources":
+        """The same sources plus tables the caller derived (for example a written copy)."""
+        return Sources(self.spark, self.root, {**self._frames, **frames})
+
+    def provides(self, name: str) -> bool:
+        """Whether ``name`` was handed in rather than read from the folder."""
+        return name in self._given
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
