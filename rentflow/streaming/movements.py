@@ -9,9 +9,10 @@ duplicates it.
 * The mirror is append-mostly: a batch writes only its own rows, to
   ``<mirror>/batch=<id>``.  Readers keep one row per row id (the latest
   batch wins), so the cost of a batch grows with the batch, not the table.
-* Positions are small (one row per asset): a batch combines the previous
-  positions with its own latest movement per asset and ranks them again, so a
-  back-dated movement never replaces a newer one.
+* Positions are one row per asset: a batch ranks its own latest movement per
+  asset against the previous positions of those assets only, so a back-dated
+  movement never replaces a newer one; the positions of assets the batch did
+  not move are carried over without being shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentflow.operators.common import checked_broadcast
 from rentflow.operators.feeds import MOVEMENT_COLUMNS
 from rentflow.operators.positions import latest_first, last_movement
 from rentflow.sinks import snapshots
@@ -73,10 +75,19 @@ def start_position_stream(stream: DataFrame, state_root: str, checkpoint: str,
             return
         fresh = last_movement(batch).select(*POSITION_COLUMNS)
         before = snapshots.latest_snapshot(spark, state_root, below=batch_id + 1)
-        combined = fresh if before is None else spark.read.parquet(before).unionByName(fresh)
-        w = Window.partitionBy("asset_id").orderBy(*latest_first())
-        current = (combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+        if before is None:
+            current = fresh
+        else:
+            # Only assets the batch moved can change: the others are kept as
+            # they are, and just the touched assets are ranked again.
+            old = spark.read.parquet(before)
+            touched = checked_broadcast(fresh.select("asset_id"))
+            kept = old.join(touched, "asset_id", "left_anti")
+            again = old.join(touched, "asset_id", "left_semi").unionByName(fresh)
+            w = Window.partitionBy("asset_id").orderBy(*latest_first())
+            ranked = (again.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                            .select(*POSITION_COLUMNS))
+            current = kept.unionByName(ranked)
         current.write.mode("overwrite").parquet(version)
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
