@@ -83,8 +83,11 @@ def write_part(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def complete_parts(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the parts of an append-only table that Spark finished writing, in name order."""
+def complete_parts(spark: SparkSession, root: str, prefix: str = _PART) -> list[str]:
+    """Paths of the parts of an append-only table that Spark finished writing, in name order.
+
+    A part is a folder under ``root`` whose name starts with ``prefix``.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -92,7 +95,7 @@ def complete_parts(spark: SparkSession, root: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PART) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if st.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(f"{root.rstrip('/')}/{name}")
     return sorted(out)
 

@@ -6,9 +6,11 @@ batch's output is written under a folder named after its batch id, so a
 batch replayed after a failure overwrites its own output and never
 duplicates it.
 
-* The mirror is append-mostly: a batch writes only its own rows, to
-  ``<mirror>/batch=<id>``.  Readers keep one row per row id (the latest
-  batch wins), so the cost of a batch grows with the batch, not the table.
+* The mirror is append-only: a batch writes only its rows whose row id no
+  earlier batch wrote, to ``<mirror>/batch=<id>``.  The lookup scans only
+  the row-id column within the batch's range (Parquet statistics skip the
+  rest of an append-only log) against the batch's keys, so the mirror is
+  never shuffled, and readers need no de-duplication.
 * Positions are one row per asset: a batch ranks its own latest movement per
   asset against the previous positions of those assets only, so a back-dated
   movement never replaces a newer one; the positions of assets the batch did
@@ -45,12 +47,27 @@ def _mirror_rows(batch: DataFrame) -> DataFrame:
     return batch.withColumn("plan", F.coalesce("plan", F.lit(""))).select(*MOVEMENT_COLUMNS)
 
 
+def _batch_folders(spark: SparkSession, mirror_root: str, but: int | None = None) -> list[str]:
+    """Complete batch folders of the mirror, except batch ``but``."""
+    return [p for p in snapshots.complete_parts(spark, mirror_root, "batch=")
+            if but is None or not p.endswith(f"/batch={but}")]
+
+
 def start_movement_mirror(stream: DataFrame, mirror_root: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Apply the stream to a movement mirror, one batch folder per micro-batch."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (_mirror_rows(batch).dropDuplicates(["row_id"])
-         .write.mode("overwrite").parquet(f"{mirror_root}/batch={batch_id}"))
+        spark = batch.sparkSession
+        rows = _mirror_rows(batch).dropDuplicates(["row_id"])
+        earlier = _batch_folders(spark, mirror_root, but=batch_id)
+        if earlier:
+            lo, hi = rows.agg(F.min("row_id"), F.max("row_id")).first()
+            if lo is not None:
+                seen = (spark.read.parquet(*earlier).select("row_id")
+                        .where(F.col("row_id").between(lo, hi))
+                        .join(checked_broadcast(rows.select("row_id")), "row_id", "left_semi"))
+                rows = rows.join(seen, "row_id", "left_anti")
+        rows.write.mode("overwrite").parquet(f"{mirror_root}/batch={batch_id}")
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -58,11 +75,11 @@ def start_movement_mirror(stream: DataFrame, mirror_root: str, checkpoint: str,
 
 
 def read_movement_mirror(spark: SparkSession, mirror_root: str) -> DataFrame:
-    """The mirror: one row per row id across all batch folders (latest batch wins)."""
-    parts = spark.read.parquet(mirror_root)
-    w = Window.partitionBy("row_id").orderBy(F.col("batch").desc())
-    return (parts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                 .select(*MOVEMENT_COLUMNS))
+    """The mirror: the rows of every complete batch folder (one row per row id)."""
+    folders = _batch_folders(spark, mirror_root)
+    if not folders:
+        return spark.createDataFrame([], SCHEMAS["movements"]).select(*MOVEMENT_COLUMNS)
+    return spark.read.parquet(*folders).select(*MOVEMENT_COLUMNS)
 
 
 def start_position_stream(stream: DataFrame, state_root: str, checkpoint: str,

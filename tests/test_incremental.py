@@ -202,3 +202,24 @@ def test_table_export_samples_and_reports_unreadable_tables(spark, small_dir):
     assert by["broken"] == {"table_name": "broken", "rows": None, "ok": False}
     assert by["products"]["rows"] == min(500, s.products.count())
     assert spark.read.parquet(os.path.join(root, "movements")).count() == 500
+
+
+def test_stream_mirror_keeps_one_row_per_row_id_across_batches(spark):
+    folder = tempfile.mkdtemp(prefix="mirror-in-")
+    work = tempfile.mkdtemp(prefix="mirror-")
+    first = table(spark, "movements", [movement(1, "A", "1", "E", "2001-01-01"),
+                                       movement(2, "B", "1", "E", "2001-01-02")])
+    # The second file repeats row 2 exactly and adds row 3.
+    second = table(spark, "movements", [movement(2, "B", "1", "E", "2001-01-02"),
+                                        movement(3, "A", "1", "R", "2001-02-01")])
+    first.write.parquet(f"{folder}/b1")
+
+    def run():
+        stream = spark.readStream.schema(first.schema).option("recursiveFileLookup", True).parquet(folder)
+        streams.start_movement_mirror(stream, f"{work}/mirror", f"{work}/ckpt").awaitTermination()
+
+    run()
+    second.write.parquet(f"{folder}/b2")
+    run()
+    got = streams.read_movement_mirror(spark, f"{work}/mirror")
+    assert sorted(r.row_id for r in got.collect()) == [1, 2, 3]
