@@ -13,7 +13,10 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a plan, without running it.
 
-    For file scans, filters and aggregates this is an upper bound.
+    For file scans, filters and aggregates this is an upper bound: a scan
+    counts its files' size times ``spark.sql.sources.fileCompressionFactor``
+    (set to 4 by the session, for compressed Parquet), and filters and
+    aggregates never estimate more rows than their input.
     """
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -16,8 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# splitting, checkpoint files removed once nothing refers to them, and no web UI.
+# splitting, size estimates of file scans that allow for decompression (so a
+# broadcast chosen from them stays within its limit), checkpoint files removed
+# once nothing refers to them, and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
