@@ -60,3 +60,9 @@ def test_broadcast_only_under_the_size_check(spark, small_dir):
     hinted = common.checked_broadcast(products)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert common.checked_broadcast(products, limit=0) is products
+
+
+@pytest.mark.parametrize("job", PURE_JOBS, ids=lambda f: f.__name__)
+def test_no_python_in_the_jobs_over_tables(spark, small_dir, job):
+    p = plan_of(job(spark, small_dir))
+    assert not any(node in p for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF"))
