@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from rentflow.functions.text import key
 from rentflow.operators.common import checked_broadcast, top_n
 from rentflow.operators.positions import distinct_movements
+from rentflow.session import checkpoint_root
 
 
 def completeness(df: DataFrame, table_name: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
@@ -67,6 +68,7 @@ def ordered_positions(df: DataFrame, order_col: str, pos_col: str = "pos") -> Da
     partition, and numbered with each partition's offset.  Only the
     per-partition counts (one row per partition) are combined centrally.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
                    .withColumn("_part", F.spark_partition_id())
                    .checkpoint(eager=True))
