@@ -1,10 +1,11 @@
 """Mirror feeds: read new source rows, merge them into a mirror, record progress.
 
-A mirror and the cursor table are numbered Parquet snapshots under a state
-folder (see :mod:`rentflow.sinks.snapshots`).  The cursor advances only
-after the mirror snapshot has been written, and it is read from that
-snapshot, so a failed write leaves it where it was and a re-run reloads the
-same rows idempotently.
+Mirrors live under a state folder (see :mod:`rentflow.sinks.snapshots`):
+log mirrors fed past a cursor are append-only tables of parts, one per run,
+named after the cursor the run started from; the other mirrors and the
+cursor table are numbered snapshots.  The cursor advances only after the
+mirror has been written, and it is taken from what was written, so a failed
+write leaves it where it was and a re-run reloads the same rows idempotently.
 """
 
 from __future__ import annotations
