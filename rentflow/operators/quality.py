@@ -78,6 +78,7 @@ def ordered_positions(df: DataFrame, order_col: str, pos_col: str = "pos") -> Da
         Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_offset"))
     local = Window.partitionBy("_part").orderBy(order_col)
+    # The offsets hold one row per partition, so their size is bounded by the partition count.
     return (sorted_df.join(F.broadcast(offsets), "_part")
                      .withColumn(pos_col, (F.coalesce("_offset", F.lit(0)) + F.row_number().over(local)).cast("int"))
                      .drop("_part", "_offset"))
