@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.functions.codes import RETURN, SEND, inconsistent, marked_rented, not_retired, retired
@@ -17,7 +17,7 @@ from rentflow.functions.dates import in_period, lit_date
 from rentflow.functions.text import key
 from rentflow.operators.common import checked_broadcast, top_n, zero_if_null
 from rentflow.operators.customers import active_contracts, approved_contracts, latest_names
-from rentflow.operators.positions import deployed_assets, last_movement
+from rentflow.operators.positions import deployed_assets, last_movement, normalized_movements
 from rentflow.operators.prices import (zero, latest_price, normalized_price_lines, plan_key,
                                        three_key_price_sums)
 
@@ -152,6 +152,34 @@ def idle_assets(movements: DataFrame, assets: DataFrame, products: DataFrame,
                         band.alias("age_band")))
 
 
+def asset_turnaround(movements: DataFrame, assets: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product group: how long assets wait in stock between a return and the next send.
+
+    Each asset's dated movements are ordered by date, sequence and row id;
+    every return directly followed by a send is one turnaround of that many
+    days.  Exact repeats of a row follow each other, so a repeated return is
+    followed by its own copy and still counts once; no de-duplication pass is
+    needed.  Assets missing from the asset table fall in the NULL group.  The
+    median is exact: its state per group is bounded by the number of distinct
+    day counts, which the dates' span limits.
+    """
+    m = normalized_movements(movements).where(F.col("asset_id").isNotNull() & F.col("moved_on").isNotNull())
+    w = Window.partitionBy("asset_id").orderBy("moved_on", "seq", "row_id")
+    steps = m.select("asset_id", "direction", "moved_on",
+                     F.lead("direction").over(w).alias("_next"), F.lead("moved_on").over(w).alias("_next_on"))
+    turns = (steps.where((F.col("direction") == RETURN) & (F.col("_next") == SEND))
+                  .select("asset_id", F.datediff("_next_on", "moved_on").alias("days")))
+    a = normalized_assets(assets).where(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(
+        F.max("product_id").alias("product_id"))
+    prod = checked_broadcast(normalized_products(products).where(F.col("product_id").isNotNull())
+                             .groupBy("product_id").agg(F.max("product_group").alias("product_group")))
+    g = (turns.join(a, "asset_id", "left").join(prod, "product_id", "left").groupBy("product_group")
+              .agg(F.count("*").alias("turnarounds"), F.median("days").alias("median_days"),
+                   F.avg("days").alias("mean_days")))
+    return g.select("product_group", F.col("turnarounds").cast("bigint"),
+                    F.col("median_days").cast("double"), F.round("mean_days", 2).alias("mean_days"))
+
+
 def portfolio_lines(contracts: DataFrame, movements: DataFrame, assets: DataFrame,
                     products: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Deployed, known, non-retired assets with group, term and three-key price lines.

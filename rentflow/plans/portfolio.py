@@ -36,6 +36,12 @@ def idle_assets(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.idle_assets(s.movements, s.assets, s.products)
 
 
+def asset_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product group: turnarounds from a return to the next send, with median and mean days."""
+    s = Sources(spark, source_dir)
+    return portfolio.asset_turnaround(s.movements, s.assets, s.products)
+
+
 def last_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return positions.last_movement(s.movements).select(

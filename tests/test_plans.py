@@ -36,6 +36,7 @@ PURE_JOBS = [
     portfolio.contract_monthly_value, portfolio.fleet_utilization, portfolio.contract_overview,
     portfolio.contract_health, portfolio.portfolio_kpis, portfolio.top_products, crm.asset_prices,
     portfolio.deployed_asset_sheet, portfolio.expiring_contracts, portfolio.idle_assets,
+    portfolio.asset_turnaround,
     portfolio.customer_portfolio_value, portfolio.recent_movements, trace.movement_trace,
     trace.trace_summary, trace.position_counts, billing.billing_by_month, billing.commission_by_seller,
     billing.top_billed_contracts, billing.cash_statement, finance.backlog_summary,
