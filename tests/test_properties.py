@@ -37,6 +37,10 @@ JOBS = {
     "active_contracts": lambda s: customers.active_contracts(s.contracts, s.invoices),
     "fleet_utilization": lambda s: portfolio.fleet_utilization(
         s.contracts, s.movements, s.assets, s.products, s.price_lines),
+    "asset_turnaround": lambda s: portfolio.asset_turnaround(s.movements, s.assets, s.products),
+    "idle_assets": lambda s: portfolio.idle_assets(s.movements, s.assets, s.products),
+    "expiring_contracts": lambda s: portfolio.expiring_contracts(
+        s.contracts, s.movements, s.assets, s.price_lines, s.invoices),
 }
 
 
