@@ -274,3 +274,13 @@ def test_checkpoint_folder_named_in_settings_is_registered():
     # A cluster session with no shared folder named is refused, never given a local one.
     with pytest.raises(RuntimeError):
         checkpoint_root(Session({}))
+
+
+def test_sources_carry_handed_in_tables_apart_from_the_folder(spark, small_dir):
+    from rentflow.sources.tables import Sources
+    s = Sources(spark, small_dir)
+    assert s.movements.count() > 0 and not s.provides("movements")
+    derived = spark.createDataFrame([("A", 1)], "asset_id string, n int")
+    t = s.with_tables(positions=derived)
+    assert t.provides("positions") and not s.provides("positions")
+    assert t.table("positions") is derived and t.contracts.count() == s.contracts.count()
