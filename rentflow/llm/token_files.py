@@ -19,7 +19,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -45,7 +47,7 @@ BLOCK_SCHEMA = ("part int, block int, before long, n_ids long, "
 # printing character followed by white space, so texts may be cut there.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Encoded pieces a worker remembers, and the longest piece worth remembering.
+# Encoded pieces a worker remembers (twice as many at most), and the longest piece worth remembering.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
 
@@ -107,7 +109,8 @@ class PieceEncoder:
     """Encodes texts with a tokenizer file, each distinct piece of text once.
 
     Texts are cut where the tokenizer always splits, so joined pieces give the
-    ids of the whole text.  Memory is bounded by ``REMEMBERED`` pieces.
+    ids of the whole text.  Pieces not met again within the next ``REMEMBERED``
+    new ones are forgotten, which bounds the memory.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -116,25 +119,34 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(pieces, encoded)}
+        return {p: array("I", e.ids).tobytes() for p, e in zip(pieces, encoded)}
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         pieces = PIECE.findall(text)
-        known = self._known
-        new = self._encode([p for p in set(pieces) if p not in known])
-        if not new:
+        known, older = self._known, self._older
+        missing = [p for p in set(pieces) if p not in known]
+        if not missing:
             return b"".join([known[p] for p in pieces])
-        ids = b"".join([known[p] if p in known else new[p] for p in pieces])
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-        known.update((p, v) for p, v in new.items() if len(p) <= REMEMBERED_CHARS)
+        found = {p: older[p] for p in missing if p in older}
+        found |= self._encode([p for p in missing if p not in found])
+        ids = b"".join([known[p] if p in known else found[p] for p in pieces])
+        if len(known) >= REMEMBERED:
+            self._known, self._older = {}, known
+        self._known.update((p, v) for p, v in found.items() if len(p) <= REMEMBERED_CHARS)
         return ids
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker, so later tasks profit from earlier ones."""
+    return PieceEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                       end_id: int = END_ID, name: str = "token-ids") -> DataFrame:
     """Encode every text, append ``end_id``, and write blocks in ascending id order.
@@ -145,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = PieceEncoder(tokenizer_file)
+        encode = piece_encoder(tokenizer_file)
         part, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, ends, chunks, held = [], [], [], 0
 
