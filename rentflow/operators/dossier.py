@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_empty_fields(m: Column) -> Column:
-    """A map without NULL, empty or false entries."""
-    return F.map_filter(m, lambda k, v: v.isNotNull() & (v != "") & (F.lower(v) != "false"))
+def drop_empty_fields(m: Column, keep_false: bool = False) -> Column:
+    """A map without NULL and empty entries and, unless ``keep_false``, without false ones."""
+    return F.map_filter(m, lambda k, v: v.isNotNull() & (v != "") & (F.lit(keep_false) | (F.lower(v) != "false")))
 
 
 def crm_details(crm_assets: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def crm_details(crm_assets: DataFrame) -> DataFrame:
     pairs = []
     for c in fields:
         pairs += [F.lit(c), F.col(c).cast("string")]
-    return rows.select("asset_id", drop_empty_fields(F.create_map(*pairs)).alias("crm"))
+    return rows.select("asset_id", drop_empty_fields(F.create_map(*pairs), keep_false=True).alias("crm"))
 
 
 def asset_dossier(catalog: DataFrame, crm_assets: DataFrame, asset_prices: DataFrame,

@@ -67,11 +67,6 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that are neither empty nor error pages (a row filter; pages are never shuffled)."""
-    return pages.where(page_label(F.col("html")) == "usable")
-
-
 def open_orders(orders: DataFrame, as_of: str | dt.date = "2026-09-30", days: int = 60,
                 statuses=OPEN_STATUSES) -> DataFrame:
     """Orders opened in the last ``days`` days that are still open."""

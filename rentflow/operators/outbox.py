@@ -47,7 +47,7 @@ def send_requests(claimed: DataFrame, send: Callable[[dict], str]) -> DataFrame:
                     errors.append(None)
                 except Exception as e:
                     replies.append(None)
-                    errors.append(f"{type(e).__name__}: {e}"[:500])
+                    errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"request_id": pdf["request_id"], "reply": replies, "error": errors})
 
     return (claimed.select("request_id", *REQUEST_FIELDS)

@@ -111,20 +111,14 @@ def duplicate_keys(df: DataFrame, key_col: str, amount_col: str, n: int = 10) ->
 
 def table_inventory(spark: SparkSession, loaders: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Name, row count and column count of every table; unreadable tables are reported."""
-    parts, failed = [], []
+    found = []
     for name, load in loaders.items():
         try:
             df = load()
-            parts.append(df.agg(F.count("*").alias("rows")).select(
-                F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
-                F.lit(len(df.columns)).cast("int").alias("columns"), F.lit(True).alias("readable")))
-        except Exception:
-            failed.append((name, None, None, False))
-    schema = "table_name string, rows bigint, columns int, readable boolean"
-    out = spark.createDataFrame(failed, schema)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+            found.append((name, df.count(), len(df.columns), True))
+        except Exception:  # damage shows when the rows are read
+            found.append((name, None, None, False))
+    return spark.createDataFrame(found, "table_name string, rows bigint, columns int, readable boolean")
 
 
 def column_inventory(spark: SparkSession, loaders: dict[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -134,12 +128,13 @@ def column_inventory(spark: SparkSession, loaders: dict[str, Callable[[], DataFr
     out = spark.createDataFrame([], schema)
     for name, load in loaders.items():
         try:
-            df = load()
+            fields = load().schema.fields
+            orderable = [f for f in fields if not isinstance(f.dataType, (T.MapType, T.StructType, T.ArrayType))]
+            mins = load().agg(*[F.min(f.name).alias(f"m{i}") for i, f in enumerate(orderable)]) if orderable else None
+            if mins is not None:  # read here, so that a damaged table is left out
+                mins = spark.createDataFrame([mins.first()], mins.schema)
         except Exception:
             continue
-        fields = df.schema.fields
-        orderable = [f for f in fields if not isinstance(f.dataType, (T.MapType, T.StructType, T.ArrayType))]
-        mins = df.agg(*[F.min(f.name).alias(f"m{i}") for i, f in enumerate(orderable)]) if orderable else None
         rows = []
         for pos, f in enumerate(fields, start=1):
             ex = (_as_text(F.col(f"m{orderable.index(f)}"), f.dataType) if f in orderable
@@ -166,8 +161,8 @@ def join_coverage(left: DataFrame, right: DataFrame, candidates: dict[str, list[
         keys = [f"k{i}" for i in range(len(pairs))]
         rc = right.select(*rk).groupBy(*keys).agg(F.count("*").alias("_n"))
         j = left.select(*lk).join(rc, keys, "left")
-        agg = j.agg(F.sum(F.coalesce("_n", F.lit(1))).alias("total"),
-                    F.sum(F.coalesce("_n", F.lit(0))).alias("matched"),
+        agg = j.agg(F.coalesce(F.sum(F.coalesce("_n", F.lit(1))), F.lit(0)).alias("total"),
+                    F.coalesce(F.sum(F.coalesce("_n", F.lit(0))), F.lit(0)).alias("matched"),
                     F.count_if(F.col("_n").isNull()).alias("unmatched"))
         row = agg.select(F.lit(name).alias("candidate"), F.col("total").cast("bigint"),
                          F.col("matched").cast("bigint"), F.col("unmatched").cast("bigint"),

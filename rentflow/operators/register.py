@@ -79,7 +79,7 @@ def useful_life(life_months: str | Column = "life_months",
     up = F.upper(F.col(description) if isinstance(description, str) else description)
     default = F.when(_has_any(up, SHORT_LIFE_WORDS), F.lit(SHORT_LIFE_MONTHS)).otherwise(
         F.lit(DEFAULT_LIFE_MONTHS))
-    return F.coalesce(stated.cast("int"), default)
+    return F.coalesce(stated.try_cast("int"), default)
 
 
 def depreciation(clean: DataFrame, as_of: str | dt.date = "2026-09-30") -> DataFrame:

@@ -199,7 +199,7 @@ def asset_catalog_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS
 
 
 def service_order_rows(s: Sources) -> DataFrame:
-    parsed = listings.parse_service_orders(listings.usable_pages(s.order_pages))
+    parsed = listings.parse_service_orders(s.order_pages)
     return listings.latest_orders(parsed).select(
         "number", "type", "status", "customer", "asset_id", "note", "technician", "opened_on", "closed_on")
 

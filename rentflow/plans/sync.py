@@ -121,7 +121,7 @@ def run_cycle(sources: Sources, state_root: str, run_id: str, run_ts: dt.datetim
                 # Later feeds read the written table instead of recomputing it.
                 sources = sources.with_tables(**{r.provides: sources.spark.read.parquet(r.path)})
         except Exception as e:
-            r, err = FeedRun(name), f"{type(e).__name__}: {e}"[:500]
+            r, err = FeedRun(name), f"{type(e).__name__}: {e}"
         end = start + dt.timedelta(seconds=time.perf_counter() - t0)
         rows.append((run_id, i, name, start, end, r.rows_read, r.rows_written, r.deleted, err))
     return sources.spark.createDataFrame(rows, STEP_SCHEMA)

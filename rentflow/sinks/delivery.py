@@ -55,7 +55,7 @@ def deliver_batches(df: DataFrame, send: Send, size: int = 500) -> DataFrame:
         try:
             written, error = int(send(body, key)), None
         except Exception as e:
-            written, error = 0, f"{type(e).__name__}: {e}"[:500]
+            written, error = 0, f"{type(e).__name__}: {e}"
         return pd.DataFrame({"batch_key": [key], "rows_sent": [len(buf)], "rows_written": [written],
                              "error": [error]})
 

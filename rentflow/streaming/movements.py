@@ -32,12 +32,14 @@ from rentflow.sources.schemas import SCHEMAS
 POSITION_COLUMNS = ("asset_id", "row_id", "contract_id", "direction", "moved_on", "seq")
 
 
-def read_movement_stream(spark: SparkSession, folder: str, file_glob: str | None = "movements.parquet",
+def read_movement_stream(spark: SparkSession, folder: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Movement files landing in ``folder`` as a stream, with the declared schema."""
+    """Movement files as a stream, with the declared schema.
+
+    ``folder`` is the folder they land in, or a path pattern that matches
+    folders or single files.
+    """
     r = spark.readStream.schema(SCHEMAS["movements"])
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)

@@ -97,7 +97,7 @@ def test_stream_with_restarts_equals_the_batch_mirror(spark, odd_dir, split_move
     for _ in range(2):
         # Two files per trigger, then a restart from the same checkpoint.
         q = streams.start_movement_mirror(
-            streams.read_movement_stream(spark, split_movements, file_glob=None, max_files_per_trigger=2),
+            streams.read_movement_stream(spark, split_movements, max_files_per_trigger=2),
             mirror, ckpt)
         q.awaitTermination()
     got = streams.read_movement_mirror(spark, mirror)
@@ -109,7 +109,7 @@ def test_stream_with_restarts_equals_the_batch_mirror(spark, odd_dir, split_move
 def test_position_stream_equals_latest_movement(spark, odd_dir, split_movements):
     work = tempfile.mkdtemp(prefix="positions-")
     q = streams.start_position_stream(
-        streams.read_movement_stream(spark, split_movements, file_glob=None, max_files_per_trigger=1),
+        streams.read_movement_stream(spark, split_movements, max_files_per_trigger=1),
         f"{work}/state", f"{work}/ckpt")
     q.awaitTermination()
     got = streams.read_positions(spark, f"{work}/state")
