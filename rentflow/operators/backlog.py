@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions.dates import calendar_months, lit_date
 from rentflow.functions.text import key
-from rentflow.operators.common import zero_if_null
+from rentflow.operators.common import with_whole_row, zero_if_null
 
 
 def contract_terms(crm_contracts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def backlog_summary(lines: DataFrame) -> DataFrame:
         F.sum("unit_price").alias("mrr"),
         F.sum("backlog").alias("backlog"),
         F.sum(F.when(F.col("expired"), F.col("unit_price"))).alias("renewal"),
-        F.grouping("contract_id").alias("_g"))
-    return agg.select(F.when(F.col("_g") == 0, F.col("contract_id")).alias("contract_id"),
+        F.grouping("contract_id").alias("_whole"))
+    return with_whole_row(agg).select(F.when(F.col("_whole") == 0, F.col("contract_id")).alias("contract_id"),
                       F.col("assets").cast("bigint"), zero_if_null("mrr").alias("mrr"),
                       zero_if_null("backlog").alias("backlog"), zero_if_null("renewal").alias("renewal"))

@@ -16,7 +16,7 @@ from rentflow.functions.codes import (NO, NO_CONTRACT, NO_SELLER, NO_TYPE, TOTAL
                                       is_paid, is_settled)
 from rentflow.functions.dates import in_period, lit_date, trailing_window
 from rentflow.functions.text import blank_to_null, is_blank, key
-from rentflow.operators.common import top_n, zero_if_null
+from rentflow.operators.common import top_n, with_whole_row, zero_if_null
 from rentflow.operators.customers import latest_names
 
 
@@ -56,8 +56,9 @@ def billing_by_month(invoices: DataFrame, year: int = 2026) -> DataFrame:
     agg = (inv.withColumn("month", F.month("issued_on").cast("int"))
               .rollup("month")
               .agg(F.count("*").alias("invoices"), F.sum("amount").alias("total"),
-                   _amount_if(settled).alias("settled"), _amount_if(~settled).alias("open")))
-    return agg.select("month", F.col("invoices").cast("bigint"), zero_if_null("total").alias("total"),
+                   _amount_if(settled).alias("settled"), _amount_if(~settled).alias("open"),
+                   F.grouping("month").alias("_whole")))
+    return with_whole_row(agg).select("month", F.col("invoices").cast("bigint"), zero_if_null("total").alias("total"),
                       zero_if_null("settled").alias("settled"), zero_if_null("open").alias("open"))
 
 
@@ -156,8 +157,8 @@ def commission_by_seller(lines: DataFrame) -> DataFrame:
                                              .otherwise(F.col("seller_name")))
     agg = labelled.rollup("_seller").agg(F.count("*").alias("lines"),
                                          F.sum("commission").alias("commission"),
-                                         F.grouping("_seller").alias("_g"))
-    return agg.select(F.when(F.col("_g") == 1, F.lit(TOTAL)).otherwise(F.col("_seller")).alias("seller_name"),
+                                         F.grouping("_seller").alias("_whole"))
+    return with_whole_row(agg).select(F.when(F.col("_whole") == 1, F.lit(TOTAL)).otherwise(F.col("_seller")).alias("seller_name"),
                       F.col("lines").cast("bigint"),
                       zero_if_null("commission", 28, 4).alias("commission"))
 
@@ -216,3 +217,22 @@ def upcoming_payables(payables: DataFrame, as_of: str | dt.date = "2026-09-30",
     return (payables.where(is_open_payable("payment_batch")
                            & F.col("due_on").between(d, F.date_add(d, days)))
                     .select("row_id", "supplier_name", "amount", "due_on", "expense_type"))
+
+
+def receivables_aging(invoices: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Per customer with open invoices: what is owed, split by days overdue at ``as_of``.
+
+    Invoices without a customer form one nameless row.  One grouped aggregate
+    over all invoices also finds the customer's latest name.
+    """
+    overdue = F.datediff(lit_date(as_of), "due_on")
+    bands = {"not_due": overdue <= 0, "days_1_30": overdue.between(1, 30), "days_31_60": overdue.between(31, 60),
+             "days_61_90": overdue.between(61, 90), "over_90": overdue > 90, "undated": F.col("due_on").isNull()}
+    still_open = ~is_settled("settled")
+    owed = {**{name: still_open & band for name, band in bands.items()}, "total": still_open}
+    g = invoices.groupBy(blank_to_null("customer_id").alias("customer_id")).agg(
+        F.max_by("customer_name", "row_id").alias("_name"), F.count_if(still_open).alias("invoices"),
+        *[zero_if_null(F.sum(F.when(cond, F.col("amount")))).alias(name) for name, cond in owed.items()])
+    return g.where("invoices > 0").select(
+        "customer_id", F.when(F.col("customer_id").isNotNull(), F.col("_name")).alias("customer_name"),
+        "invoices", *owed)

@@ -83,9 +83,11 @@ def parse_listing(pages: DataFrame, layout: str) -> DataFrame:
                        F.coalesce("link", F.lit("")).alias("detail_url"))
 
 
-def filter_listing(df: DataFrame, equals: dict | None = None,
-                   ranges: dict | None = None) -> DataFrame:
-    """Keep rows whose columns equal given values (or lists) and lie in given ranges."""
+def meets(equals: dict | None = None, ranges: dict | None = None) -> Column:
+    """Whether a row's columns equal given values (or one of a list) and lie in given ranges; never NULL.
+
+    A range is a (lowest, highest) pair with both ends included; None leaves a side open.
+    """
     cond: Column = F.lit(True)
     for c, v in (equals or {}).items():
         cond = cond & (F.col(c).isin(*v) if isinstance(v, (list, tuple, set)) else (F.col(c) == v))
@@ -94,4 +96,19 @@ def filter_listing(df: DataFrame, equals: dict | None = None,
             cond = cond & (F.col(c) >= (lit_date(lo) if isinstance(lo, dt.date) else F.lit(lo)))
         if hi is not None:
             cond = cond & (F.col(c) <= (lit_date(hi) if isinstance(hi, dt.date) else F.lit(hi)))
-    return df.where(cond)
+    return F.coalesce(cond, F.lit(False))
+
+
+def filter_listing(df: DataFrame, equals: dict | None = None,
+                   ranges: dict | None = None) -> DataFrame:
+    """Keep the rows that meet every condition (see :func:`meets`)."""
+    return df.where(meets(equals, ranges))
+
+
+def answer_requests(df: DataFrame, requests: dict[str, dict], name_col: str = "request") -> DataFrame:
+    """One row per request and row that meets it; the listing is read once for all requests.
+
+    ``requests`` maps a name to the arguments of :func:`meets`.
+    """
+    met = F.array_compact(F.array(*[F.when(meets(**r), F.lit(name)) for name, r in requests.items()]))
+    return df.select(F.explode(met).alias(name_col), *df.columns)

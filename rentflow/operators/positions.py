@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentflow.functions.codes import SEND, approved
 from rentflow.functions.codes import direction as norm_direction
 from rentflow.functions.text import key
+from rentflow.operators.common import ordered_positions
 
 
 def latest_first() -> list:
@@ -110,3 +111,18 @@ def last_movement_per_contract(movements: DataFrame) -> DataFrame:
     return (m.withColumn("_rn", F.row_number().over(w))
              .where(F.col("_rn") == 1)
              .drop("_rn"))
+
+
+def sheet_order(deployed: DataFrame) -> DataFrame:
+    """Deployed assets with their position when sorted by contract code as a number, then by asset.
+
+    Digits of any length compare by value: without leading zeros, a longer
+    number is larger.  Codes that are not all digits count as zero, and equal
+    numbers are ordered by the code's text.
+    """
+    code = F.col("contract_id")
+    digits = F.when(code.rlike(r"^[0-9]+\z"), F.regexp_replace(code, "^0+", "")).otherwise(F.lit(""))
+    rows = (deployed.where(F.col("asset_id").isNotNull())
+                    .select("contract_id", "asset_id", F.length(digits).alias("_length"), digits.alias("_digits")))
+    return ordered_positions(rows, ["_length", "_digits", "contract_id", "asset_id"]).select(
+        F.col("pos").cast("bigint").alias("pos"), "contract_id", "asset_id")

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.functions.text import key
-from rentflow.operators.common import checked_broadcast, top_n
-from rentflow.operators.positions import distinct_movements
-from rentflow.session import checkpoint_root
+from rentflow.operators.common import checked_broadcast, distinct_top_n, ordered_positions, top_n
+from rentflow.operators.positions import distinct_movements, normalized_movements
 
 
 def completeness(df: DataFrame, table_name: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
@@ -60,36 +59,12 @@ def column_profile(df: DataFrame, table_name: str, columns: list[str]) -> DataFr
         "distinct_values")
 
 
-def ordered_positions(df: DataFrame, order_col: str, pos_col: str = "pos") -> DataFrame:
-    """Number rows 1, 2, ... in ascending ``order_col`` without one global task.
-
-    The rows are range-partitioned and sorted, written to the checkpoint
-    folder (so both passes below see the same partitions), counted per
-    partition, and numbered with each partition's offset.  Only the
-    per-partition counts (one row per partition) are combined centrally.
-    """
-    checkpoint_root(df.sparkSession)
-    sorted_df = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-                   .withColumn("_part", F.spark_partition_id())
-                   .checkpoint(eager=True))
-    counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"))
-    # One row per partition: the running count of the partitions before it.
-    offsets = counts.select("_part", F.sum("_n").over(
-        Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(order_col)
-    # The offsets hold one row per partition, so their size is bounded by the partition count.
-    return (sorted_df.join(F.broadcast(offsets), "_part")
-                     .withColumn(pos_col, (F.coalesce("_offset", F.lit(0)) + F.row_number().over(local)).cast("int"))
-                     .drop("_part", "_offset"))
-
-
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Non-blank distinct values of a column, as stored, numbered in binary order from 1."""
     vals = (df.select(F.col(column).alias("value"))
               .where(F.col("value").isNotNull() & (F.trim("value") != ""))
               .distinct())
-    return ordered_positions(vals, "value").select("pos", "value")
+    return ordered_positions(vals, ["value"]).select(F.col("pos").cast("int").alias("pos"), "value")
 
 
 def duplicate_summary(df: DataFrame, key_col: str) -> DataFrame:
@@ -172,23 +147,24 @@ def join_coverage(left: DataFrame, right: DataFrame, candidates: dict[str, list[
     return out
 
 
-def movements_with_product(movements: DataFrame, assets: DataFrame) -> DataFrame:
-    """Distinct movements with the product of their asset (NULL for unknown assets)."""
+def movements_with_product(movements: DataFrame, assets: DataFrame, repeats: bool = False) -> DataFrame:
+    """Movements with the product of their asset (NULL for unknown assets), exact repeats only if asked for."""
     a = assets.select(key("asset_id").alias("asset_id"), key("product_id").alias("product_id")) \
               .dropDuplicates(["asset_id"])
-    return distinct_movements(movements).join(a, "asset_id", "left")
+    m = normalized_movements(movements) if repeats else distinct_movements(movements)
+    return m.join(a, "asset_id", "left")
 
 
 def matched_sample(left: DataFrame, price_lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (movement, price line) pairs on (contract, product) with the highest row ids.
 
     Only the ``n`` highest matching movements can contribute, so they are
-    picked first and only their pairs are formed.
+    picked first and only their pairs are formed.  ``left`` may hold repeats.
     """
     p = price_lines.select(F.col("row_id").alias("price_row_id"), key("contract_id").alias("contract_id"),
                            key("product_id").alias("product_id"), "unit_price")
     pk = p.select("contract_id", "product_id").distinct()
-    cand = left.join(pk, ["contract_id", "product_id"], "left_semi").orderBy(F.col("row_id").desc()).limit(n)
+    cand = distinct_top_n(left.join(pk, ["contract_id", "product_id"], "left_semi"), n, [F.col("row_id").desc()])
     pairs = cand.select("row_id", "contract_id", "product_id").join(p, ["contract_id", "product_id"], "inner")
     prod = checked_broadcast(products.select(key("product_id").alias("product_id"), "description")
                              .dropDuplicates(["product_id"]))
@@ -198,9 +174,12 @@ def matched_sample(left: DataFrame, price_lines: DataFrame, products: DataFrame,
 
 
 def unmatched_sample(left: DataFrame, price_lines: DataFrame, hints: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` highest movements with no price line on (contract, product), with a hint."""
+    """The ``n`` highest movements with no price line on (contract, product), with a hint.
+
+    ``left`` may hold repeats.
+    """
     pk = price_lines.select(key("contract_id").alias("contract_id"), key("product_id").alias("product_id")).distinct()
-    miss = left.join(pk, ["contract_id", "product_id"], "left_anti").orderBy(F.col("row_id").desc()).limit(n)
+    miss = distinct_top_n(left.join(pk, ["contract_id", "product_id"], "left_anti"), n, [F.col("row_id").desc()])
     return miss.join(hints.select("contract_id", F.col("label").alias("hint")), "contract_id", "left").select(
         "row_id", "contract_id", "product_id", "hint")
 

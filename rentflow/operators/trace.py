@@ -1,8 +1,8 @@
 """Traceability: every movement with its contract, asset and price.
 
-The trace is the one wide join of the movement log.  Reports that need it
-more than once (current positions, the per-contract summary, the counts)
-read it from a written table rather than recomputing it.
+The trace is the one wide join of the movement log.  Current positions and
+summaries reduce it first and price only what remains.  The report bundle
+writes it once and reads the written table for the rest.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from rentflow.operators.positions import distinct_movements
 from rentflow.operators.prices import latest_price, zero
 
 
-def movement_trace(movements: DataFrame, contracts: DataFrame, assets: DataFrame,
-                   price_lines: DataFrame) -> DataFrame:
-    """Every movement on a known contract, with asset details and latest two-key price.
+def placed_movements(movements: DataFrame, contracts: DataFrame, assets: DataFrame) -> DataFrame:
+    """Every movement on a known contract, with contract and asset details.
 
     Movements of unknown assets are kept with NULL asset columns; those of
     retired assets are dropped.  Contracts of any status count.
@@ -31,51 +30,74 @@ def movement_trace(movements: DataFrame, contracts: DataFrame, assets: DataFrame
                          F.trim("status").alias("_status"))
     a = assets.select(key("asset_id").alias("asset_id"), key("product_id").alias("product_id"),
                       "description", "serial", F.col("status").alias("asset_status"))
-    lp = latest_price(price_lines).select(
-        F.col("contract_id").alias("lp_contract"), F.col("product_id").alias("lp_product"),
-        F.col("unit_price").alias("lp_price"))
     t = (m.join(c, "contract_id", "inner")
           .join(a, "asset_id", "left")
           .where(~retired("asset_status")))
-    t = t.join(lp, [t.contract_id == lp.lp_contract, t.product_id == lp.lp_product], "left")
     return t.select(
         "row_id", "asset_id", "contract_id", "customer_id",
         contract_status_label("_status").alias("contract_status"),
         "direction", direction_label("direction").alias("direction_label"),
-        "moved_on", "seq", "plan", "product_id", "description", "serial", "asset_status",
-        F.coalesce("lp_price", zero()).alias("unit_price"))
+        "moved_on", "seq", "plan", "product_id", "description", "serial", "asset_status")
+
+
+def with_latest_price(df: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Add ``unit_price``: the latest price on the row's contract and product, 0 without one."""
+    lp = latest_price(price_lines).select("contract_id", "product_id", F.col("unit_price").alias("_price"))
+    return (df.join(lp, ["contract_id", "product_id"], "left")
+              .select(*[df[c] for c in df.columns], F.coalesce("_price", zero()).alias("unit_price")))
+
+
+def movement_trace(movements: DataFrame, contracts: DataFrame, assets: DataFrame,
+                   price_lines: DataFrame) -> DataFrame:
+    """The placed movements, each with the latest two-key price."""
+    return with_latest_price(placed_movements(movements, contracts, assets), price_lines)
 
 
-def current_position(trace: DataFrame) -> DataFrame:
-    """Each asset's latest trace row by date, sequence, numeric contract, row id.
+def _latest_placed() -> Window:
+    """Each asset's movements, latest first; movements without an asset stand alone, so they form no hot group."""
+    return Window.partitionBy("asset_id", F.when(F.col("asset_id").isNull(), F.col("row_id"))).orderBy(
+        F.col("moved_on").desc_nulls_last(), F.col("seq").desc_nulls_last(),
+        numeric_code("contract_id").desc_nulls_last(), F.col("row_id").desc_nulls_last())
+
+
+def current_rows(placed: DataFrame) -> DataFrame:
+    """Each asset's latest placed movement by date, sequence, numeric contract, row id.
 
     Unlike the latest movement, movements on unknown contracts are never
     seen, because the trace has already dropped them.
     """
-    t = trace.where(F.col("asset_id").isNotNull())
-    w = Window.partitionBy("asset_id").orderBy(
-        F.col("moved_on").desc_nulls_last(), F.col("seq").desc_nulls_last(),
-        numeric_code("contract_id").desc_nulls_last(), F.col("row_id").desc_nulls_last())
-    first = t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return first.select("asset_id", "row_id", "contract_id", "direction", "moved_on", "asset_status",
-                        "unit_price", on_rent("asset_status", "direction").alias("on_rent"))
+    first = (placed.where(F.col("asset_id").isNotNull())
+                   .withColumn("_rn", F.row_number().over(_latest_placed())).where("_rn = 1"))
+    return first.drop("_rn").withColumn("on_rent", on_rent("asset_status", "direction"))
+
 
+def current_position(placed: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Each asset's current position with its price; only the rows that remain are priced."""
+    return with_latest_price(current_rows(placed), price_lines).select(
+        "asset_id", "row_id", "contract_id", "direction", "moved_on", "asset_status", "unit_price", "on_rent")
 
-def trace_summary(trace: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per contract over all history: movements, assets, sends, returns, value on rent."""
-    per = trace.groupBy("contract_id").agg(
+
+def trace_summary(placed: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Per contract over all history: movements, assets, sends, returns, value on rent.
+
+    The movements are read once: each asset's current row is marked, and
+    everything is counted per contract and product before it is priced.  An
+    asset has one product, so the asset counts of a contract's products add up.
+    """
+    current = F.col("asset_id").isNotNull() & (F.row_number().over(_latest_placed()) == 1)
+    marked = placed.withColumn("_on_rent", current & on_rent("asset_status", "direction"))
+    per = marked.groupBy("contract_id", "product_id").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
         F.count("*").alias("movements"),
         F.count_distinct("asset_id").alias("assets"),
         F.count_if(F.col("direction") == SEND).alias("sends"),
-        F.count_if(F.col("direction") == RETURN).alias("returns"))
-    value = (positions.where("on_rent").groupBy("contract_id")
-             .agg(F.sum("unit_price").alias("on_rent_value")))
-    return (per.join(value, "contract_id", "left")
-               .select("contract_id", "customer_id", F.col("movements").cast("bigint"),
-                       F.col("assets").cast("bigint"), F.col("sends").cast("bigint"),
-                       F.col("returns").cast("bigint"),
-                       zero_if_null("on_rent_value").alias("on_rent_value")))
+        F.count_if(F.col("direction") == RETURN).alias("returns"),
+        F.count_if("_on_rent").alias("_rented"))
+    value = F.sum(F.col("unit_price") * F.col("_rented").cast("decimal(10,0)"))
+    return with_latest_price(per, price_lines).groupBy("contract_id").agg(
+        F.first("customer_id", ignorenulls=True).alias("customer_id"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("movements", "assets", "sends", "returns")],
+        zero_if_null(value).alias("on_rent_value"))
 
 
 def position_counts(positions: DataFrame) -> DataFrame:

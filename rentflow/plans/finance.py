@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentflow.functions import typed
 from rentflow.operators import backlog, positions, register
 from rentflow.operators.portfolio import portfolio_lines
 from rentflow.sources.tables import Sources
 
 AS_OF = "2026-09-30"
+REGISTER_TYPES = {"purchased_on": "timestamp", "total_cost": "decimal(18,2)", "invoice_number": "bigint",
+                  "life_months": "int"}
 
 
 def register_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,3 +42,9 @@ def backlog_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def backlog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per contract and overall: assets, monthly recurring revenue, backlog and renewal value."""
     return backlog.backlog_summary(_backlog_lines(Sources(spark, source_dir)))
+
+
+def cast_fields(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The register's dates, costs and counts as typed fields, with the names of those that could not be read."""
+    rows = Sources(spark, source_dir).asset_register.select("asset_id", *REGISTER_TYPES)
+    return typed.cast_fields(rows, REGISTER_TYPES, strict)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import customers, portfolio, positions, prices
+from rentflow.operators import customers, portfolio, positions, prices, register, rentals
 from rentflow.sources.tables import Sources
 
 # Start of the reporting season used by the billing figures.
 SEASON_START = "2026-01-01"
+AS_OF = "2026-09-30"
 
 
 def contract_monthly_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,3 +127,28 @@ def deployed_asset_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return portfolio.customer_portfolio_value(s.assets, s.movements, s.contracts, s.price_lines)
+
+
+def sort_by_numeric_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deployed assets numbered as the printed sheet lists them: by contract code as a number, then by asset."""
+    s = Sources(spark, source_dir)
+    deployed = positions.deployed_assets(positions.last_movement(s.movements), s.contracts)
+    return positions.sheet_order(deployed)
+
+
+def rental_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each asset was out, on which contract, and for how long."""
+    return rentals.rental_periods(Sources(spark, source_dir).movements, AS_OF)
+
+
+def asset_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchased asset: cost, rent earned so far, and whether it has paid for itself."""
+    s = Sources(spark, source_dir)
+    return rentals.asset_payback(register.clean_asset_register(s.asset_register), s.movements, s.assets,
+                                 s.price_lines, AS_OF)
+
+
+def rent_billing_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per contract and month: the rent its assets should bring against what was invoiced."""
+    s = Sources(spark, source_dir)
+    return rentals.rent_billing_gap(s.contracts, s.movements, s.assets, s.price_lines, s.invoices, AS_OF)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.functions.codes import SEND, is_settled
 from rentflow.functions.text import is_blank, key
 from rentflow.operators import prices, quality
-from rentflow.operators.common import checked_broadcast
+from rentflow.operators.common import checked_broadcast, distinct_top_n, top_n
 from rentflow.operators.positions import last_movement_per_contract
 from rentflow.operators.prices import plan_key
 from rentflow.sources.tables import TABLES, Sources
@@ -93,14 +95,14 @@ def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def matched_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return quality.matched_sample(quality.movements_with_product(s.movements, s.assets), s.price_lines,
-                                  s.products, 10)
+    return quality.matched_sample(quality.movements_with_product(s.movements, s.assets, repeats=True),
+                                  s.price_lines, s.products, 10)
 
 
 def unmatched_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return quality.unmatched_sample(quality.movements_with_product(s.movements, s.assets), s.price_lines,
-                                    prices.first_price_line(s.price_lines), 10)
+    return quality.unmatched_sample(quality.movements_with_product(s.movements, s.assets, repeats=True),
+                                    s.price_lines, prices.first_price_line(s.price_lines), 10)
 
 
 def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,3 +113,18 @@ def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     left = last.join(a, "asset_id", "inner").select("contract_id", "product_id")
     right = prices.normalized_price_lines(s.price_lines).select("contract_id", "product_id")
     return quality.key_overlap(left, right, ["contract_id", "product_id"])
+
+
+def ordered_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first or latest rows of three tables: movements as loaded, price lines by contract, invoices with a contract."""
+    s = Sources(spark, source_dir)
+    latest = F.col("row_id").desc()
+    samples = {
+        "latest_movements": distinct_top_n(s.movements.select("loaded_at", "seq", "row_id"), 10,
+                                           [F.col("loaded_at").desc(), F.col("seq").desc(), latest]),
+        "first_price_lines": top_n(s.price_lines, 10, [F.col("contract_id"), F.col("plan"), F.col("row_id")]),
+        "latest_invoices": top_n(s.invoices.where(~is_blank("contract_id")), 5, [latest]),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("sample"), F.col("rank").cast("int").alias("rank"), "row_id")
+        for name, rows in samples.items()])

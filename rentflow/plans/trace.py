@@ -11,25 +11,27 @@ from rentflow.sinks.files import write_dataset
 from rentflow.sources.tables import Sources
 
 
-def _trace(s: Sources) -> DataFrame:
-    return trace.movement_trace(s.movements, s.contracts, s.assets, s.price_lines)
+def _placed(s: Sources) -> DataFrame:
+    return trace.placed_movements(s.movements, s.contracts, s.assets)
 
 
 def movement_trace(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _trace(Sources(spark, source_dir))
+    s = Sources(spark, source_dir)
+    return trace.with_latest_price(_placed(s), s.price_lines)
 
 
 def current_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trace.current_position(_trace(Sources(spark, source_dir)))
+    s = Sources(spark, source_dir)
+    return trace.current_position(_placed(s), s.price_lines)
 
 
 def trace_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _trace(Sources(spark, source_dir))
-    return trace.trace_summary(t, trace.current_position(t))
+    s = Sources(spark, source_dir)
+    return trace.trace_summary(_placed(s), s.price_lines)
 
 
 def position_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trace.position_counts(trace.current_position(_trace(Sources(spark, source_dir))))
+    return trace.position_counts(trace.current_rows(_placed(Sources(spark, source_dir))))
 
 
 def write_traceability_report(sources: Sources, out_dir: str) -> DataFrame:
@@ -40,9 +42,10 @@ def write_traceability_report(sources: Sources, out_dir: str) -> DataFrame:
     The summary gets a TOTAL row that adds up the displayed values.
     """
     spark = sources.spark
-    t = write_dataset(_trace(sources), f"{out_dir}/movement_trace")
-    pos = write_dataset(trace.current_position(t), f"{out_dir}/current_position")
-    summary = with_total_row(trace.trace_summary(t, pos), "contract_id", "TOTAL",
+    t = write_dataset(trace.with_latest_price(_placed(sources), sources.price_lines), f"{out_dir}/movement_trace")
+    placed = t.drop("unit_price")
+    write_dataset(trace.current_position(placed, sources.price_lines), f"{out_dir}/current_position")
+    summary = with_total_row(trace.trace_summary(placed, sources.price_lines), "contract_id", "TOTAL",
                              ["movements", "assets", "sends", "returns", "on_rent_value"])
     write_dataset(summary, f"{out_dir}/trace_summary")
     return spark.read.parquet(f"{out_dir}/trace_summary")

@@ -44,13 +44,18 @@ def write_csv_snapshot(df: DataFrame, root: str, name: str, run_ts: dt.datetime,
     return path
 
 
+# What the reader puts for a quoted empty field, to tell it from a NULL one.
+EMPTY_TEXT = "\u0001empty\u0001"
+
+
 def read_csv_snapshot(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a snapshot written by :func:`write_csv_snapshot`, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("nullValue", "")
+    rows = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(path))
+    return rows.select(*[F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def export_tables(tables: dict[str, "callable"], root: str, sample: int | None = None) -> list[dict]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from rentflow.operators import merge, quality, register
+from rentflow.operators import billing, merge, quality, register
 from rentflow.plans import streams
 from rentflow.plans.feeds import service_order_rows
+from rentflow.sinks.files import read_csv_snapshot, write_csv_snapshot
 from rentflow.sources.tables import Sources
+from tests.builders import table
 
 
 def test_streams_read_every_row_of_a_table_in_one_or_many_files(spark, small_dir, tmp_path):
@@ -59,3 +62,17 @@ def test_join_coverage_of_no_rows_counts_zero(spark):
     none = spark.createDataFrame([], "k string")
     row = quality.join_coverage(none, none, {"k": [(F.col("k"), F.col("k"))]}).first()
     assert (row.total, row.matched, row.unmatched, row.matched_pct) == (0, 0, 0, None)
+
+
+def test_reports_of_no_rows_still_have_their_total(spark):
+    invoices = table(spark, "invoices", [])
+    assert [tuple(r)[:2] for r in billing.billing_by_month(invoices).collect()] == [(None, 0)]
+    lines = billing.commission_lines(invoices, table(spark, "contracts", []), "2026-04-01", "2026-06-30")
+    assert [tuple(r)[:2] for r in billing.commission_by_seller(lines).collect()] == [("TOTAL", 0)]
+
+
+def test_csv_snapshots_tell_empty_text_from_null(spark, tmp_path):
+    rows = [("a", ""), ("b", None), (' "c" ', "x,\ny")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    path = write_csv_snapshot(df, str(tmp_path), "t", dt.datetime(2026, 1, 1))
+    assert sorted(map(tuple, read_csv_snapshot(spark, path, ["k", "v"]).collect())) == sorted(rows)
