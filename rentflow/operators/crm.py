@@ -48,21 +48,31 @@ def deployed_with_customer(movements: DataFrame, contracts: DataFrame, invoices:
 
 def deployed_asset_assignment(crm_assets: DataFrame, movements: DataFrame, contracts: DataFrame,
                               invoices: DataFrame, last: DataFrame | None = None) -> DataFrame:
-    """Current ERP contract and customer name for every CRM asset that is deployed."""
+    """The CRM asset table with the ERP contract and customer name of every deployed asset.
+
+    Adds ``erp_contract`` and ``customer_name`` where the table lacks them;
+    assets that are not deployed keep what they had.  ``assigned`` marks the
+    rows that were set.
+    """
     dep = deployed_with_customer(movements, contracts, invoices, last).select(
-        F.col("asset_id").alias("_key"), F.col("contract_id").alias("erp_contract"), "customer_name")
-    c = crm_assets.select("id", "name", key("name").alias("_key"))
-    j = c.join(dep, "_key", "left")
-    return j.select("id", "name", "erp_contract", "customer_name",
-                    F.col("erp_contract").isNotNull().alias("assigned"))
+        F.col("asset_id").alias("_key"), F.col("contract_id").alias("_contract"), F.col("customer_name").alias("_name"))
+    new = {"erp_contract": F.col("_contract"), "customer_name": F.col("_name")}
+    j = crm_assets.withColumn("_key", key("name")).join(dep, "_key", "left")
+    assigned = F.col("_contract").isNotNull()
+    kept = [c for c in crm_assets.columns if c not in new]
+    return j.select(*kept, *[F.when(assigned, value).otherwise(F.col(c) if c in crm_assets.columns else F.lit(None)).alias(c)
+                             for c, value in new.items()], assigned.alias("assigned"))
 
 
 def asset_contract_linking(crm_assets: DataFrame, crm_contracts: DataFrame, movements: DataFrame,
-                           contracts: DataFrame, last: DataFrame | None = None) -> DataFrame:
-    """Set each deployed CRM asset's contract link to the CRM id of its ERP contract.
+                           contracts: DataFrame, last: DataFrame | None = None,
+                           run_ts: dt.datetime | None = None) -> DataFrame:
+    """The CRM asset table with each deployed asset linked to the CRM id of its ERP contract.
 
     A blank contract number leaves the row unchanged; an unknown number sets
     NULL; several CRM rows for one number resolve to the smallest id.
+    ``changed`` marks the rows that were set; they get ``updated_at = run_ts``
+    when it is given.
     """
     last = last if last is not None else last_movement(movements)
     dep = deployed_assets(last, contracts).select(
@@ -70,12 +80,13 @@ def asset_contract_linking(crm_assets: DataFrame, crm_contracts: DataFrame, move
     ids = (crm_contracts.select(key("contract_number").alias("_number"), F.col("id").alias("_crm_id"))
            .where(F.col("_number").isNotNull())
            .groupBy("_number").agg(F.min("_crm_id").alias("_crm_id")))
-    c = crm_assets.select("id", "name", "contract_id", key("name").alias("_key"))
-    j = c.join(dep, "_key", "left").join(ids, "_number", "left")
+    j = crm_assets.withColumn("_key", key("name")).join(dep, "_key", "left").join(ids, "_number", "left")
     changed = F.coalesce(F.col("_dep"), F.lit(False)) & ~is_blank("_number")
-    return j.select("id", "name",
-                    F.when(changed, F.col("_crm_id")).otherwise(F.col("contract_id")).alias("contract_id"),
-                    changed.alias("changed"))
+    new = {"contract_id": F.col("_crm_id")}
+    if run_ts is not None:
+        new["updated_at"] = F.lit(run_ts).cast("timestamp")
+    return j.select(*[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+                      for c in crm_assets.columns], changed.alias("changed"))
 
 
 def map_status(status: str | Column, rules) -> Column:
@@ -125,3 +136,32 @@ def presence_check(assets: DataFrame, crm_assets: DataFrame) -> DataFrame:
     in_mirror = F.coalesce("in_mirror", F.lit(False))
     return j.select("asset_id", in_source.alias("in_source"), in_mirror.alias("in_mirror"),
                     (in_source & ~in_mirror & F.coalesce("_retired", F.lit(False))).alias("explained"))
+
+
+def _differences(table: DataFrame, entity: str, fields: list[str]) -> DataFrame:
+    """One row per changed field of a table that holds each field's value of before as ``_old_<field>``."""
+    def pair(c: str) -> Column:
+        old, new = F.col(f"_old_{c}"), F.col(c)
+        return F.when(~old.eqNullSafe(new), F.struct(
+            F.lit(c).alias("field"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")))
+
+    changes = F.array_compact(F.array(*map(pair, fields)))
+    return table.select(F.lit(entity).alias("entity"), "id", F.inline(changes))
+
+
+def change_preview(crm_contracts: DataFrame, crm_assets: DataFrame, contracts: DataFrame, assets: DataFrame,
+                   movements: DataFrame, rules, run_ts: dt.datetime | str) -> DataFrame:
+    """Every CRM field that the contract-date, link and status updates would change, with both values.
+
+    The updates run on tables that carry their old values along, so nothing is
+    written and nothing is joined back.  The two asset updates set different
+    fields and read neither, so one pass applies both.
+    """
+    def remembered(table: DataFrame, fields: list[str]) -> DataFrame:
+        return table.select("*", *[F.col(c).alias(f"_old_{c}") for c in fields])
+
+    dates, links = ["start_date", "end_date"], ["contract_id", "asset_status"]
+    dated = contract_dates_update(remembered(crm_contracts, dates), contracts, run_ts).table
+    linked = asset_contract_linking(remembered(crm_assets, links), crm_contracts, movements, contracts)
+    updated, _ = propagate_asset_status(linked, assets, rules)
+    return _differences(dated, "contract", dates).unionByName(_differences(updated, "asset", links))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions.text import extract_order_number
+from rentflow.operators.common import ordered_positions
 
 PENDING, PROCESSING, CREATED, FAILED = "pendente", "processando", "criada", "erro"
 # The fields of a request that are sent to the ERP.
@@ -35,16 +36,42 @@ def claim_outbox(queue: DataFrame, n: int = 50) -> DataFrame:
                       if c == "status" else F.col(c) for c in queue.columns], claimed.alias("claimed"))
 
 
+def claim_all(queue: DataFrame, per_cycle: int = 50) -> DataFrame:
+    """Mark every pending request as processing and add the ``cycle``, from 1, in which its turn comes.
+
+    Each cycle takes the ``per_cycle`` oldest requests still waiting.  The turns
+    follow from the queue's order alone, so one pass numbers them all, however
+    long the queue.  Other requests stay as they are, with a NULL cycle.
+    """
+    waiting = queue.where(F.col("status") == PENDING).select("created_at", "request_id")
+    turns = ordered_positions(waiting, ["created_at", "request_id"]).select(
+        "request_id", (F.floor((F.col("pos") - 1) / per_cycle) + 1).cast("int").alias("cycle"))
+    j = queue.join(turns, "request_id", "left")
+    return j.select(*[F.when(F.col("cycle").isNotNull(), F.lit(PROCESSING)).otherwise(F.col(c)).alias(c)
+                      if c == "status" else F.col(c) for c in queue.columns], "cycle")
+
+
+class Refused(Exception):
+    """Raised by a ``send`` function when the receiver declines a request; its text is recorded as it is."""
+
+
 def send_requests(claimed: DataFrame, send: Callable[[dict], str]) -> DataFrame:
-    """Send every claimed request; one receipt (reply or error) per request."""
+    """Send every claimed request; one receipt (reply or error) per request.
+
+    Spark may run a task again, so a request can reach ``send`` twice: each
+    carries its ``request_id``, by which the receiver recognises a repeat.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             replies, errors = [], []
             for rec in pdf.to_dict("records"):
-                payload = {k: (None if pd.isna(rec[k]) else str(rec[k])) for k in REQUEST_FIELDS}
+                payload = {k: (None if pd.isna(rec[k]) else str(rec[k])) for k in ("request_id", *REQUEST_FIELDS)}
                 try:
                     replies.append(str(send(payload)))
                     errors.append(None)
+                except Refused as e:
+                    replies.append(None)
+                    errors.append(str(e))
                 except Exception as e:
                     replies.append(None)
                     errors.append(f"{type(e).__name__}: {e}")

@@ -7,7 +7,8 @@ contract of the job asks for).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentflow.operators import crm, dossier, portfolio, positions, prices
 from rentflow.plans.feeds import RUN_TS
@@ -20,25 +21,35 @@ from rentflow.sources.tables import Sources
 STATUS_RULES = (("INATIV", "Baixado"), ("INDISPON", "Locado"), ("DISPON", "Disponível"))
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = snapshots.commit(df, f"{work_dir(spark, name)}/table")
-    return spark.read.parquet(path)
+def _written(spark: SparkSession, df: DataFrame, name: str, updated: Column | None = None) -> DataFrame:
+    """The table as written; with ``updated``, the number of such rows is written beside it as ``report``."""
+    root = work_dir(spark, name)
+    table = spark.read.parquet(snapshots.commit(df, f"{root}/table"))
+    if updated is not None:
+        table.agg(F.count_if(updated).alias("updated")).write.parquet(f"{root}/report")
+    return table
 
 
 def contract_dates_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy ERP contract dates onto the CRM's contracts; the written table, with the updated count beside it."""
     s = Sources(spark, source_dir)
     res = crm.contract_dates_update(s.crm_contracts, s.contracts, RUN_TS)
-    return _written(spark, res.table, "crm-contract-dates")
+    return _written(spark, res.table, "crm-contract-dates", F.col("updated_at") == F.lit(RUN_TS).cast("timestamp"))
 
 
 def deployed_asset_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set contract and customer on deployed CRM assets; their columns of the written table."""
     s = Sources(spark, source_dir)
-    return crm.deployed_asset_assignment(s.crm_assets, s.movements, s.contracts, s.invoices)
+    table = crm.deployed_asset_assignment(s.crm_assets, s.movements, s.contracts, s.invoices)
+    return _written(spark, table, "crm-asset-assignment", F.col("assigned")).select(
+        "id", "name", "erp_contract", "customer_name", "assigned")
 
 
 def asset_contract_linking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link deployed CRM assets to their CRM contract; the link columns of the written table."""
     s = Sources(spark, source_dir)
-    return crm.asset_contract_linking(s.crm_assets, s.crm_contracts, s.movements, s.contracts)
+    table = crm.asset_contract_linking(s.crm_assets, s.crm_contracts, s.movements, s.contracts, run_ts=RUN_TS)
+    return _written(spark, table, "crm-asset-links", F.col("changed")).select("id", "name", "contract_id", "changed")
 
 
 def asset_status_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,6 +60,12 @@ def asset_status_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def crm_change_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every CRM field the next sync would change, with old and new value; changes nothing."""
+    s = Sources(spark, source_dir)
+    return crm.change_preview(s.crm_contracts, s.crm_assets, s.contracts, s.assets, s.movements, STATUS_RULES, RUN_TS)
+
+
 def presence_check(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return crm.presence_check(s.assets, s.crm_assets)

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.operators import crm, outbox, positions
+from rentflow.operators import crm, merge, outbox, positions
 from rentflow.plans import feeds
 from rentflow.plans.crm import STATUS_RULES
 from rentflow.plans.feeds import RUN_TS, FeedRun
@@ -32,9 +32,12 @@ STEP_SCHEMA = ("run_id string, step int, feed string, started_at timestamp, ende
 
 
 def _current(s: Sources, state_root: str, name: str) -> DataFrame:
-    """The CRM table as last written by a cycle, else as extracted."""
+    """A CRM table or the queue as last written by a cycle, with the rows that arrived since."""
     path = snapshots.latest_snapshot(s.spark, f"{state_root}/{name}")
-    return s.spark.read.parquet(path) if path else s.table(name)
+    if path is None:
+        return s.table(name)
+    keys = ["request_id"] if name == "outbox" else ["id"]
+    return merge.insert_missing(s.spark.read.parquet(path), s.table(name), keys).table
 
 
 def _commit(df: DataFrame, state_root: str, name: str) -> str:
@@ -55,37 +58,44 @@ def crm_contract_dates(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS
 
 
 def crm_asset_assignment(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    table = crm.deployed_asset_assignment(_current(s, state_root, "crm_assets"), s.movements, s.contracts,
-                                          s.invoices, last=feeds.latest_positions(s))
-    path = _commit(table, state_root, "crm_asset_assignment")
+    table = crm.deployed_asset_assignment(_current(s, state_root, "crm_assets").drop("assigned", "changed"), s.movements,
+                                          s.contracts, s.invoices, last=feeds.latest_positions(s))
+    path = _commit(table, state_root, "crm_assets")
     written = s.spark.read.parquet(path).where("assigned").count()
     return FeedRun("crm_asset_assignment", rows_written=written, path=path)
 
 
 def crm_asset_links(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    assets = _current(s, state_root, "crm_assets")
-    links = crm.asset_contract_linking(assets, _current(s, state_root, "crm_contracts"), s.movements, s.contracts,
-                                       last=feeds.latest_positions(s))
-    updated = (assets.drop("contract_id")
-               .join(links.select("id", "contract_id", "changed"), "id", "left")
-               .withColumn("updated_at", F.when(F.col("changed"), F.lit(run_ts).cast("timestamp"))
-                           .otherwise(F.col("updated_at")))
-               .select(*assets.columns, "changed"))
-    path = _commit(updated.drop("changed"), state_root, "crm_assets")
-    return FeedRun("crm_asset_links", rows_written=links.where("changed").count(), path=path)
+    table = crm.asset_contract_linking(_current(s, state_root, "crm_assets").drop("assigned", "changed"),
+                                       _current(s, state_root, "crm_contracts"), s.movements, s.contracts,
+                                       last=feeds.latest_positions(s), run_ts=run_ts)
+    path = _commit(table, state_root, "crm_assets")
+    return FeedRun("crm_asset_links", rows_written=s.spark.read.parquet(path).where("changed").count(), path=path)
 
 
 def crm_asset_status(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    table, report = crm.propagate_asset_status(_current(s, state_root, "crm_assets"), s.assets, STATUS_RULES)
+    table, report = crm.propagate_asset_status(
+        _current(s, state_root, "crm_assets").drop("assigned", "changed"), s.assets, STATUS_RULES)
     path = _commit(table, state_root, "crm_assets")
     row = report.agg(F.sum("evaluated").alias("e"), F.sum("updated").alias("u")).first()
     return FeedRun("crm_asset_status", rows_read=int(row["e"] or 0), rows_written=int(row["u"] or 0), path=path)
 
 
-def outbox_claims(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    claimed = outbox.claim_outbox(_current(s, state_root, "outbox"), 50)
-    path = _commit(claimed.drop("claimed"), state_root, "outbox")
-    return FeedRun("outbox_claims", rows_written=claimed.where("claimed").count(), path=path)
+def outbox_claims(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS,
+                  send: Callable[[dict], str] | None = None) -> FeedRun:
+    """Claim the oldest pending requests; with ``send``, also send and settle them.
+
+    The claims are written before anything is sent, and the receipts before
+    the queue is settled, so no request is sent again when a later step fails.
+    """
+    queue = _current(s, state_root, "outbox").drop("claimed")
+    path = _commit(outbox.claim_outbox(queue, 50), state_root, "outbox")
+    claimed = s.spark.read.parquet(path)
+    count = claimed.where("claimed").count()
+    if send is not None:
+        receipts = _commit(outbox.send_requests(claimed.where("claimed"), send), state_root, "outbox_receipts")
+        path = _commit(outbox.settle_outbox(claimed, s.spark.read.parquet(receipts), run_ts), state_root, "outbox")
+    return FeedRun("outbox_claims", rows_written=count, path=path)
 
 
 # The cycle's feeds in order.
@@ -108,14 +118,20 @@ CYCLE: tuple[tuple[str, Callable[..., FeedRun]], ...] = (
 
 
 def run_cycle(sources: Sources, state_root: str, run_id: str, run_ts: dt.datetime = RUN_TS,
-              steps=CYCLE) -> DataFrame:
-    """Run every feed once, in order; return one outcome row per feed."""
+              steps=CYCLE, send: Callable[[dict], str] | None = None) -> DataFrame:
+    """Run every feed once, in order; return one outcome row per feed.
+
+    ``send`` delivers one service-order request (a dictionary with its
+    ``request_id``) and returns the reply; without it, claimed requests stay
+    marked as processing for another worker to settle.
+    """
     rows = []
     for i, (name, fn) in enumerate(steps, start=1):
         start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         t0 = time.perf_counter()
         try:
-            r = fn(sources, state_root, run_ts)
+            extra = {"send": send} if fn is outbox_claims else {}
+            r = fn(sources, state_root, run_ts, **extra)
             err = None
             if r.provides:
                 # Later feeds read the written table instead of recomputing it.

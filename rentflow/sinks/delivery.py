@@ -1,25 +1,25 @@
 """Delivering rows to an outside receiver in JSON batches.
 
-Rows are serialised to JSON inside the JVM; each task groups its own rows
-into batches of ``size`` and hands every batch to the caller's ``send``
-function, so delivery runs in parallel across partitions and no batch ever
-passes through the driver.  Each batch carries an idempotency key (a hash of
-its content): Spark may retry a task, so a receiver sees a batch at least
-once and can recognise a repeat by its key.  A failed batch is reported in
-its receipt and does not stop the others.
+Rows are serialised to JSON inside the JVM and grouped into batches by the
+task that holds them.  The batches are a table, which the caller writes to
+shared storage; each is then handed to the caller's ``send`` function, in
+parallel and never through the driver.  Spark may retry a task, so a receiver
+sees a batch at least once and recognises a repeat by its key.  A failed batch
+is reported in its receipt and does not stop the others.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 from collections.abc import Callable, Iterator
+from itertools import count, islice
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BATCH_SCHEMA = "batch_key string, rows_sent bigint, body string"
 RECEIPT_SCHEMA = "batch_key string, rows_sent bigint, rows_written bigint, error string"
 
 # send(body, key) -> number of rows the receiver reports as written.
@@ -47,47 +47,42 @@ def json_safe(df: DataFrame, digits: int = 2) -> DataFrame:
     return df.select(*out)
 
 
-def deliver_batches(df: DataFrame, send: Send, size: int = 500) -> DataFrame:
-    """Send the rows of ``df`` as JSON arrays of ``size``; return one receipt per batch."""
-    def one(buf: list[str]) -> pd.DataFrame:
-        body = "[" + ",".join(buf) + "]"
-        key = hashlib.sha1(body.encode("utf-8")).hexdigest()
+def json_batches(df: DataFrame, size: int = 500) -> DataFrame:
+    """The rows of ``df`` as JSON arrays of at most ``size``, each with its key and row count.
+
+    Keys number the batches of each partition, so equal batches differ.  Write
+    the result before delivering it: the written keys then stay the same
+    however often a delivery is repeated.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        records = (record for pdf in frames for record in pdf["record"])
+        part = TaskContext.get().partitionId()
+        for n in count():
+            batch = list(islice(records, size))
+            if not batch:
+                return
+            yield pd.DataFrame({"batch_key": [f"{part:06d}-{n:06d}"], "rows_sent": [len(batch)],
+                                "body": ["[" + ",".join(batch) + "]"]})
+
+    return json_records(df).mapInPandas(run, BATCH_SCHEMA)
+
+
+def deliver_batches(batches: DataFrame, send: Send) -> DataFrame:
+    """Hand every written batch to ``send``; return one receipt per batch."""
+    def one(body: str, key: str) -> tuple[int, str | None]:
         try:
-            written, error = int(send(body, key)), None
+            return int(send(body, key)), None
         except Exception as e:
-            written, error = 0, f"{type(e).__name__}: {e}"
-        return pd.DataFrame({"batch_key": [key], "rows_sent": [len(buf)], "rows_written": [written],
-                             "error": [error]})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buf: list[str] = []
-        for pdf in batches:
-            for rec in pdf["record"]:
-                buf.append(rec)
-                if len(buf) == size:
-                    yield one(buf)
-                    buf = []
-        if buf:
-            yield one(buf)
-
-    return json_records(df).mapInPandas(run, RECEIPT_SCHEMA)
-
-
-class FolderReceiver:
-    """A receiver that drops each batch as ``<key>.json`` into a shared folder.
-
-    The folder must be visible to every executor (a mounted shared file
-    system).  Writing under the batch key makes a repeated batch overwrite
-    itself instead of duplicating rows.
-    """
+            return 0, f"{type(e).__name__}: {e}"
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in frames:
+            sent = [one(body, key) for body, key in zip(pdf["body"], pdf["batch_key"])]
+            yield pdf[["batch_key", "rows_sent"]].assign(rows_written=[n for n, _ in sent], error=[e for _, e in sent])
+
+    return batches.mapInPandas(run, RECEIPT_SCHEMA)
 
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
 
-    def __call__(self, body: str, key: str) -> int:
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".{key}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(body)
-        os.replace(tmp, os.path.join(self.folder, f"{key}.json"))
-        return len(json.loads(body))
+def acknowledge(body: str, key: str) -> int:
+    """The receiver of batches that are picked up from where they were written: all their records count."""
+    return len(json.loads(body))

@@ -13,7 +13,7 @@ from rentflow.sinks import snapshots
 from rentflow.sources.tables import Sources
 
 # Tables the cycle writes from each asset's latest movement.
-POSITION_FED = ("contract_values", "asset_catalog", "crm_asset_assignment", "crm_assets")
+POSITION_FED = ("contract_values", "asset_catalog", "crm_assets")
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,27 @@ def test_run_status_by_failed_feeds(spark):
     assert sync.run_log(steps(["x", None])).first().status == "partial"
     assert sync.run_log(steps(["x", "y"])).first().status == "error"
     assert sync.run_log(steps([None, None])).select(F.col("seconds")).first().seconds == 1.0
+
+
+def erp(request: dict) -> str:
+    """Answers in place of the ERP (made up for the test)."""
+    return f"OS: {len(request['request_id'])}"
+
+
+def test_later_cycles_see_new_rows_and_settle_their_requests(spark, small_dir):
+    s = Sources(spark, small_dir)
+    state = tempfile.mkdtemp(prefix="cycle-twice-")
+    steps = tuple(step for step in sync.CYCLE if step[0] in ("crm_asset_assignment", "outbox_claims"))
+    sync.run_cycle(s, state, "first", steps=steps, send=erp)
+    new_request = s.outbox.limit(1).withColumn("request_id", F.lit("new")).withColumn("status", F.lit("pendente"))
+    new_asset = s.crm_assets.limit(1).withColumn("id", F.lit("new"))
+    later = s.with_tables(outbox=s.outbox.union(new_request), crm_assets=s.crm_assets.union(new_asset))
+    out = sync.run_cycle(later, state, "second", steps=steps, send=erp)
+    assert [r.error for r in out.collect()] == [None, None]
+    queue = spark.read.parquet(snapshots.latest_snapshot(spark, f"{state}/outbox"))
+    assert queue.where("status = 'pendente'").count() == 0
+    assert queue.where("request_id = 'new'").first().order_number == "3"
+    assert queue.count() == s.outbox.count() + 1
+    assets = spark.read.parquet(snapshots.latest_snapshot(spark, f"{state}/crm_assets"))
+    assert assets.count() == s.crm_assets.count() + 1
+    assert assets.where("erp_contract IS NOT NULL").count() > 0
