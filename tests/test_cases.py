@@ -54,8 +54,8 @@ def test_trace_never_sees_unknown_contracts(spark):
     cs = table(spark, "contracts", [contract("1")])
     assert _last(spark, [movement(1, "A", "1", "E", "2001-01-10"),
                          movement(2, "A", "99", "E", "2001-02-10")])["A"].contract_id == "99"
-    t = trace.movement_trace(mv, cs, table(spark, "assets", [asset("A")]), table(spark, "price_lines", []))
-    assert trace.current_position(t).first().contract_id == "1"
+    t = trace.placed_movements(mv, cs, table(spark, "assets", [asset("A")]))
+    assert trace.current_position(t, table(spark, "price_lines", [])).first().contract_id == "1"
 
 
 def test_only_null_status_survives_the_retirement_filter(spark):
@@ -105,9 +105,9 @@ def test_available_asset_last_sent_is_deployed_but_not_on_rent(spark):
     avail = table(spark, "assets", [asset("A", "P1", status="Disponível")])
     a1 = portfolio.contract_monthly_value(s["contracts"], s["movements"], avail, s["price_lines"], s["invoices"])
     assert a1.first().asset_count == 1
-    t = trace.movement_trace(s["movements"], s["contracts"], avail, s["price_lines"])
-    pos = trace.current_position(t)
-    assert trace.trace_summary(t, pos).first().on_rent_value == Decimal("0.00")
+    t = trace.placed_movements(s["movements"], s["contracts"], avail)
+    pos = trace.current_position(t, s["price_lines"])
+    assert trace.trace_summary(t, s["price_lines"]).first().on_rent_value == Decimal("0.00")
     assert portfolio.asset_catalog(avail, s["products"], s["movements"]).first().inconsistent is True
     assert trace.position_counts(pos).first().rented_but_returned == 0
 

@@ -31,8 +31,7 @@ JOBS = {
     "recent_movements": lambda s: positions.recent_movements(s.movements, 5),
     "last_movement": lambda s: positions.last_movement(s.movements),
     "trace_summary": lambda s: trace.trace_summary(
-        trace.movement_trace(s.movements, s.contracts, s.assets, s.price_lines),
-        trace.current_position(trace.movement_trace(s.movements, s.contracts, s.assets, s.price_lines))),
+        trace.placed_movements(s.movements, s.contracts, s.assets), s.price_lines),
     "top_billed_contracts": lambda s: billing.top_billed_contracts(s.invoices, "2026-01-01", 15),
     "active_contracts": lambda s: customers.active_contracts(s.contracts, s.invoices),
     "fleet_utilization": lambda s: portfolio.fleet_utilization(
