@@ -40,10 +40,12 @@ MODEL_WORDS = 1_000
 END, RARE = 0, 1
 HIDDEN = 16
 CLASS_SIZE = 32
-# Each round of training takes another slice of the training documents, one in so many.
-ROUNDS, SLICES = 2, 32
+# Each round of training takes another slice of the training documents; together they take all.
+ROUNDS = 2
 WINDOW, LANES, TRAINING_LANES = 24, 256, 32
-LEARNING_RATE = 0.1
+# Windows that a portion of documents is trained in, if it is long enough.
+LEAST_WINDOWS = 80
+LEARNING_RATE, FIRST_SQUARE = 0.1, 1e-3
 # Tokens scored together; distinct words counted together.
 TOKENS_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 400_000
 
@@ -111,44 +113,63 @@ class Network(NamedTuple):
                    np.log(share.sum(1)).astype(np.float32), small(classes, HIDDEN, CLASS_SIZE) * 0,
                    within.astype(np.float32))
 
-    def step(self, h: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One gated update; returns the new state and what the backward pass needs."""
-        x, u = self.table[inputs], h @ self.recurrent
-        gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
-        return new + keep * (h - new), keep, reset, new, u[:, 2 * HIDDEN:]
+    def run(self, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Gated updates over steps x lanes of inputs; returns the new states and what the backward pass needs.
+
+        Arrays are steps x units x lanes, which keeps each gate contiguous.
+        """
+        x = np.ascontiguousarray(self.table[inputs].transpose(0, 2, 1))
+        goes_on = (inputs != END).astype(np.float32)[:, None]  # a new document starts afresh
+        before, states, candidates = (np.empty((len(x), HIDDEN, x.shape[2]), dtype=np.float32) for _ in range(3))
+        for t, (gates, new) in enumerate(zip(x[:, :2 * HIDDEN], x[:, 2 * HIDDEN:])):
+            np.multiply(h, goes_on[t], out=before[t])
+            u = self.recurrent.T @ before[t]
+            candidates[t] = u[2 * HIDDEN:]
+            gates += u[:2 * HIDDEN]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            new += gates[HIDDEN:] * candidates[t]
+            np.tanh(new, out=new)
+            h = states[t] = new + gates[:HIDDEN] * (before[t] - new)
+        return states, before, x, candidates
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
-        """Natural log probability of each target; with ``gradient``, adds to it and returns the states' gradient."""
+        """Natural log probability of each target; with ``gradient``, sets its output layers and returns the states' gradient."""
         kind = targets // CLASS_SIZE
-        result, error = _log_softmax(states @ self.classes + self.class_bias, kind, gradient is not None)
-        if gradient is not None:
-            gradient.classes[...] += states.T @ error
-            gradient.class_bias[...] += error.sum(0)
-            back = error @ self.classes.T
         order = np.argsort(kind, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
-            if not len(group):
-                continue
-            c, own = kind[group[0]], states[group]
-            logs, error = _log_softmax(own @ self.members[c] + self.member_bias[c], targets[group] % CLASS_SIZE,
-                                       gradient is not None)
-            result[group] += logs
-            if gradient is not None:
-                gradient.members[c] += own.T @ error
-                gradient.member_bias[c] += error.sum(0)
-                back[group] += error @ self.members[c].T
-        return result if gradient is None else back
+        states, kind, member = states[order], kind[order], targets[order] % CLASS_SIZE
+        starts = np.flatnonzero(np.diff(kind, prepend=-1))
+        groups = list(zip(kind[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(kind)]))
+        logits = self.member_bias[kind]
+        for c, i, j in groups:
+            logits[i:j] += states[i:j] @ self.members[c]
+        by_class, class_error = _log_softmax(states @ self.classes + self.class_bias, kind, gradient is not None)
+        within, error = _log_softmax(logits, member, gradient is not None)
+        result = np.empty((len(order), *states.shape[1:]) if gradient is not None else len(order), dtype=np.float32)
+        if gradient is None:
+            result[order] = by_class + within
+            return result
+        gradient.classes[...] = states.T @ class_error
+        gradient.class_bias[...] = class_error.sum(0)
+        back = class_error @ self.classes.T
+        gradient.members[...] = gradient.member_bias[...] = 0
+        if groups:
+            gradient.member_bias[kind[starts]] = np.add.reduceat(error, starts)
+        for c, i, j in groups:
+            gradient.members[c] = states[i:j].T @ error[i:j]
+            back[i:j] += error[i:j] @ self.members[c].T
+        result[order] = back
+        return result
 
 
 def _log_softmax(x: np.ndarray, targets: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each row's target and, if asked for, the loss's gradient by ``x``."""
+    """Log probability of each row's target and, if asked for, the loss's gradient by ``x``, which it overwrites."""
     rows = np.arange(len(x))
-    chosen, parts = x[rows, targets], np.exp(x)  # states lie in (-1, 1), which keeps x small
+    chosen, parts = x[rows, targets], np.exp(x, out=x)  # states lie in (-1, 1), which keeps x small
     total = parts @ np.ones(x.shape[1], dtype=x.dtype)
     if with_error:
-        parts /= total[:, None]
+        parts *= (1 / total)[:, None]
         parts[rows, targets] -= 1
     return chosen - np.log(total), parts if with_error else None
 
@@ -172,6 +193,8 @@ class Lanes:
                 self.owner[at:at + len(documents[i]), lane] = i
                 at += len(documents[i])
         self.active = (self.tokens >= 0).sum(1)
+        self.inputs = np.full_like(self.tokens, END)  # the word before each
+        np.maximum(self.tokens[:-1], END, out=self.inputs[1:])
 
     def windows(self) -> Iterator[tuple[int, int, int]]:
         """First and last step and the lanes that are active throughout or in part."""
@@ -185,16 +208,12 @@ def score_tokens(net: Network, documents: list[np.ndarray]) -> np.ndarray:
     if not documents:
         return totals
     lanes = Lanes(documents)
-    h, last = np.zeros((lanes.tokens.shape[1], HIDDEN), dtype=np.float32), np.zeros(lanes.tokens.shape[1], dtype=np.int32)
+    h = np.zeros((HIDDEN, lanes.tokens.shape[1]), dtype=np.float32)
     for a, b, n in lanes.windows():
-        h, last, states = h[:n], last[:n], []
-        for t in range(a, b):
-            h = net.step(np.where((last == END)[:, None], 0, h), last)[0]  # a new document starts afresh
-            states.append(h)
-            last = np.maximum(lanes.tokens[t, :n], END)
-        tokens = lanes.tokens[a:b, :n].ravel()
+        states = net.run(lanes.inputs[a:b, :n], h[:, :n])[0]
+        h, tokens = states[-1], lanes.tokens[a:b, :n].ravel()
         used = tokens >= 0
-        logs = net.log_probabilities(np.concatenate(states)[used], tokens[used])
+        logs = net.log_probabilities(states.transpose(0, 2, 1).reshape(-1, HIDDEN)[used], tokens[used])
         totals += np.bincount(lanes.owner[a:b, :n].ravel()[used], weights=logs, minlength=len(totals))
     return totals / math.log(10)
 
@@ -204,35 +223,49 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
     net = Network(*[w.copy() for w in net])
     if not documents:
         return net
-    lanes, squares = Lanes(documents, TRAINING_LANES), [np.full_like(w, 1e-3) for w in net]
-    h, last = np.zeros((lanes.tokens.shape[1], HIDDEN), dtype=np.float32), np.zeros(lanes.tokens.shape[1], dtype=np.int32)
+    # As many lanes as leave enough windows to learn from: wide windows cost less a token.
+    wide = sum(map(len, documents)) // (WINDOW * LEAST_WINDOWS)
+    lanes = Lanes(documents, min(LANES, max(TRAINING_LANES, wide)))
+    squares, grad = [np.full_like(w, FIRST_SQUARE) for w in net], Network(*[np.zeros_like(w) for w in net])
+    h = np.zeros((HIDDEN, lanes.tokens.shape[1]), dtype=np.float32)
+
+    def update(weights: np.ndarray, change: np.ndarray, square: np.ndarray) -> None:
+        square += change * change
+        weights -= LEARNING_RATE * change / np.sqrt(square)
+
     for a, b, n in lanes.windows():
-        h, last, trace = h[:n], last[:n], []
-        for t in range(a, b):
-            before = np.where((last == END)[:, None], 0, h).astype(np.float32)
-            h, *parts = net.step(before, last)
-            trace.append((before, last, h, *parts))
-            last = np.maximum(lanes.tokens[t, :n], END)
-        tokens = lanes.tokens[a:b, :n].ravel()
-        used = tokens >= 0
-        grad = Network(*[np.zeros_like(w) for w in net])
+        inputs, tokens = lanes.inputs[a:b, :n], lanes.tokens[a:b, :n].ravel()
+        states, before, gates, candidates = net.run(inputs, h[:, :n])
+        h, used = states[-1], tokens >= 0
         outer = np.zeros((len(tokens), HIDDEN), dtype=np.float32)
-        outer[used] = net.log_probabilities(np.concatenate([s[2] for s in trace])[used], tokens[used], grad)
-        outer, carried = outer.reshape(b - a, n, HIDDEN), np.zeros((n, HIDDEN), dtype=np.float32)
+        outer[used] = net.log_probabilities(states.transpose(0, 2, 1).reshape(-1, HIDDEN)[used], tokens[used], grad)
+        outer = np.ascontiguousarray(outer.reshape(b - a, n, HIDDEN).transpose(0, 2, 1))
+        keep, reset, new = gates[:, :HIDDEN], gates[:, HIDDEN:2 * HIDDEN], gates[:, 2 * HIDDEN:]
+        # What each gate passes back for one unit of its state's gradient.
+        by_new = (1 - keep) * (1 - new * new)
+        by_gate = np.concatenate(((before - new) * keep * (1 - keep), by_new * candidates * reset * (1 - reset),
+                                  by_new * reset), axis=1).reshape(b - a, 3, HIDDEN, n)
+        goes_on, carried = (inputs != END).astype(np.float32)[:, None], np.zeros((HIDDEN, n), dtype=np.float32)
         for t in reversed(range(b - a)):
-            before, inputs, _, keep, reset, new, candidate = trace[t]
-            d = outer[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_x = np.concatenate((d * (before - new) * keep * (1 - keep),
-                                  d_new * candidate * reset * (1 - reset), d_new), axis=1)
-            d_u = np.concatenate((d_x[:, :2 * HIDDEN], d_new * reset), axis=1)
-            np.add.at(grad.table, inputs, d_x)
-            grad.recurrent[...] += before.T @ d_u
-            carried = np.where((inputs == END)[:, None], 0, d * keep + d_u @ net.recurrent.T)
-        for weights, change, square in zip(net, grad, squares):
-            change /= max(1, int(used.sum()))
-            square += change * change
-            weights -= LEARNING_RATE * change / np.sqrt(square)
+            d = outer[t]
+            d += carried
+            by_gate[t] *= d
+            carried = (d * keep[t] + net.recurrent @ by_gate[t].reshape(3 * HIDDEN, n)) * goes_on[t]
+        d_u = by_gate.reshape(b - a, 3 * HIDDEN, n).transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
+        grad.recurrent[...] = before.transpose(0, 2, 1).reshape(-1, HIDDEN).T @ d_u
+        d_x = d_u.copy()
+        d_x[:, 2 * HIDDEN:] = (by_new * outer).transpose(0, 2, 1).reshape(-1, HIDDEN)
+        # Only the rows of words that occur in the window change.
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ordered = inputs.ravel()[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        rows, scale = ordered[starts], np.float32(1 / max(1, int(used.sum())))
+        weights, square = net.table[rows], squares[0][rows]
+        update(weights, np.add.reduceat(d_x[order], starts) * scale, square)
+        net.table[rows], squares[0][rows] = weights, square
+        for weights, change, square in zip(net[1:], grad[1:], squares[1:]):
+            change *= scale
+            update(weights, change, square)
     return net
 
 
@@ -265,7 +298,7 @@ def _average(nets: DataFrame) -> Network | None:
 
 
 def train(training: DataFrame, frequent: dict[bytes, int], total: int, documents: int) -> Model:
-    """The model after ``ROUNDS`` rounds, each over another slice of the training documents."""
+    """The model after ``ROUNDS`` rounds, which together train on every training document once."""
     top = sorted(frequent, key=lambda w: (-frequent[w], w))[:MODEL_WORDS]
     ids = {w: i + 2 for i, w in enumerate(top)}
     counts = np.array([documents, total - documents - sum(frequent[w] for w in top), *(frequent[w] for w in top)], float)
@@ -284,7 +317,7 @@ def train(training: DataFrame, frequent: dict[bytes, int], total: int, documents
                 yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "weight": [float(seen)],
                                     "weights": [np.concatenate([w.ravel() for w in net]).tobytes()]})
 
-        part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)) == turn).select("text")
+        part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
         flat = _average(part.mapInPandas(learn, "part int, weight double, weights binary"))
         if flat is not None:
             ends = np.cumsum([w.size for w in model.network])[:-1]
