@@ -9,8 +9,10 @@
 * Scoring carries the state from window to window, so a text counts as a whole
   however long it is.
 
-Words outside the network's vocabulary share one class.  Within it each has its
-count plus one, and all words never seen are one more word.
+Every word has a place in the network.  Words of at least a fixed share of the
+corpus have their own; each of the others is dealt to a group by its hash, and
+the network reads and predicts the group.  Within a group each word has its count
+plus one, and the group's words never seen are one more word.
 
 Exact counts are looked up for every token of every text: the most frequent
 words from a table of bounded size in the tasks, all others by a join.
@@ -22,32 +24,37 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.common import read_documents, written
 
-# Words of at least this share of the corpus are looked up in the tasks: at most 1 / share words.
+# Words of at least this share of the corpus are looked up in the tasks and predicted one by one:
+# at most 1 / share words.
 FREQUENT_SHARE = 5e-6
-# Words the network predicts one by one; all others are the rare word.
-MODEL_WORDS = 1_000
-END, RARE = 0, 1
+# All other words are predicted by group.  The network's first words are the end of a text and the groups.
+GROUPS = 1_023
+END, FIRST_WORD = 0, 1 + GROUPS
 HIDDEN = 16
-CLASS_SIZE = 32
+CLASS_SIZE = 128
 # Each round of training takes another slice of the training documents; together they take all.
 ROUNDS = 2
 WINDOW, LANES, TRAINING_LANES = 24, 256, 32
 # Windows that a portion of documents is trained in, if it is long enough.
 LEAST_WINDOWS = 80
-LEARNING_RATE, FIRST_SQUARE = 0.1, 1e-3
+LEARNING_RATE, FIRST_SQUARE = 0.05, 1e-6
 # Tokens scored together; distinct words counted together.
 TOKENS_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 400_000
+# Rows of the output layer worked on together, few enough for a processor's cache.
+ROWS_AT_ONCE = 1_024
+# Weights averaged together.
+PIECE = 1 << 16
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -87,14 +94,15 @@ def word_counts(training: DataFrame) -> DataFrame:
 
 
 class Network(NamedTuple):
-    """Weights: input table, recurrence, class layer and the layer of each class's words."""
+    """Weights: input table, recurrence, class layer and the layer of each class's words.
+
+    The output layers' last row is for an input that is always one.
+    """
 
     table: np.ndarray
     recurrent: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     members: np.ndarray
-    member_bias: np.ndarray
 
     @classmethod
     def start(cls, counts: np.ndarray) -> "Network":
@@ -109,9 +117,11 @@ class Network(NamedTuple):
 
         with np.errstate(divide="ignore"):
             within = np.maximum(np.log(share / share.sum(1, keepdims=True)), -60)
-        return cls(small(len(padded), 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(HIDDEN, classes) * 0,
-                   np.log(share.sum(1)).astype(np.float32), small(classes, HIDDEN, CLASS_SIZE) * 0,
-                   within.astype(np.float32))
+        net = cls(small(len(padded), 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN),
+                  np.zeros((HIDDEN + 1, classes), dtype=np.float32),
+                  np.zeros((classes, HIDDEN + 1, CLASS_SIZE), dtype=np.float32))
+        net.classes[-1], net.members[:, -1] = np.log(share.sum(1)), within
+        return net
 
     def run(self, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gated updates over steps x lanes of inputs; returns the new states and what the backward pass needs.
@@ -135,32 +145,37 @@ class Network(NamedTuple):
         return states, before, x, candidates
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
-        """Natural log probability of each target; with ``gradient``, sets its output layers and returns the states' gradient."""
+        """Natural log probability of each target; with ``gradient``, sets its output layers and returns the states'."""
         kind = targets // CLASS_SIZE
-        order = np.argsort(kind, kind="stable")
-        states, kind, member = states[order], kind[order], targets[order] % CLASS_SIZE
+        order = np.argsort(kind.astype(np.int16), kind="stable")
+        result = np.empty(len(order) if gradient is None else states.shape, dtype=np.float32)
+        if gradient is not None:
+            for change in gradient[2:]:
+                change[...] = 0
+        for i in range(0, len(order), ROWS_AT_ONCE):
+            rows = order[i:i + ROWS_AT_ONCE]
+            inputs = np.ones((len(rows), HIDDEN + 1), dtype=np.float32)
+            inputs[:, :HIDDEN] = states[rows]
+            result[rows] = self._of_sorted(inputs, kind[rows], targets[rows] % CLASS_SIZE, gradient)
+        return result
+
+    def _of_sorted(self, states: np.ndarray, kind: np.ndarray, member: np.ndarray, gradient: "Network | None"):
+        """``log_probabilities`` of rows in order of their class."""
         starts = np.flatnonzero(np.diff(kind, prepend=-1))
         groups = list(zip(kind[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(kind)]))
-        logits = self.member_bias[kind]
+        logits = np.empty((len(kind), CLASS_SIZE), dtype=np.float32)
         for c, i, j in groups:
-            logits[i:j] += states[i:j] @ self.members[c]
-        by_class, class_error = _log_softmax(states @ self.classes + self.class_bias, kind, gradient is not None)
+            np.matmul(states[i:j], self.members[c], out=logits[i:j])
+        by_class, class_error = _log_softmax(states @ self.classes, kind, gradient is not None)
         within, error = _log_softmax(logits, member, gradient is not None)
-        result = np.empty((len(order), *states.shape[1:]) if gradient is not None else len(order), dtype=np.float32)
         if gradient is None:
-            result[order] = by_class + within
-            return result
-        gradient.classes[...] = states.T @ class_error
-        gradient.class_bias[...] = class_error.sum(0)
-        back = class_error @ self.classes.T
-        gradient.members[...] = gradient.member_bias[...] = 0
-        if groups:
-            gradient.member_bias[kind[starts]] = np.add.reduceat(error, starts)
+            return by_class + within
+        gradient.classes[...] += states.T @ class_error
+        back = class_error @ self.classes[:HIDDEN].T
         for c, i, j in groups:
-            gradient.members[c] = states[i:j].T @ error[i:j]
-            back[i:j] += error[i:j] @ self.members[c].T
-        result[order] = back
-        return result
+            gradient.members[c] += states[i:j].T @ error[i:j]
+            back[i:j] += error[i:j] @ self.members[c, :HIDDEN].T
+        return back
 
 
 def _log_softmax(x: np.ndarray, targets: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
@@ -273,12 +288,15 @@ class Model(NamedTuple):
     """Everything a task needs to score texts; its size does not grow with the corpus."""
 
     ids: dict[bytes, int]
-    frequent: dict[bytes, int]
     network: Network
 
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        ids = self.ids
-        return np.array([*[ids.get(w, RARE) for w in words], END], dtype=np.int32)
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The text's ids in the network, and the hashes of its words without a place of their own."""
+        ids = np.array([*map(self.ids.get, words, repeat(-1)), END], dtype=np.int32)
+        others = np.flatnonzero(ids < 0)
+        hashes = np.array([word_hash(words[i]) for i in others.tolist()], dtype=np.int64)
+        ids[others] = 1 + hashes % GROUPS
+        return ids, hashes
 
 
 def held_out(id_col: Column | str = "doc_id") -> Column:
@@ -286,39 +304,42 @@ def held_out(id_col: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def _average(nets: DataFrame) -> Network | None:
-    """Weighted mean of the partitions' weights, first within groups, then of the groups."""
+def _average(nets: DataFrame) -> np.ndarray | None:
+    """Weighted mean of the partitions' weights, each piece of them by itself."""
     def mean(frame: pd.DataFrame) -> pd.DataFrame:
         total = frame["weight"].sum()
         sums = sum(np.frombuffer(w, dtype=np.float32) * (n / total) for w, n in zip(frame["weights"], frame["weight"]))
-        return pd.DataFrame({"weight": [total], "weights": [sums.astype(np.float32).tobytes()]})
+        return pd.DataFrame({"piece": frame["piece"][:1], "weights": [sums.astype(np.float32).tobytes()]})
 
-    rows = nets.groupBy(F.col("part") % 16).applyInPandas(mean, "weight double, weights binary").toPandas()
-    return np.frombuffer(mean(rows)["weights"][0], dtype=np.float32) if len(rows) else None
+    rows = nets.groupBy("piece").applyInPandas(mean, "piece int, weights binary").toPandas()  # one network in all
+    return np.frombuffer(b"".join(rows.sort_values("piece")["weights"]), dtype=np.float32) if len(rows) else None
 
 
-def train(training: DataFrame, frequent: dict[bytes, int], total: int, documents: int) -> Model:
-    """The model after ``ROUNDS`` rounds, which together train on every training document once."""
-    top = sorted(frequent, key=lambda w: (-frequent[w], w))[:MODEL_WORDS]
-    ids = {w: i + 2 for i, w in enumerate(top)}
-    counts = np.array([documents, total - documents - sum(frequent[w] for w in top), *(frequent[w] for w in top)], float)
-    model = Model(ids, frequent, Network.start(counts))
+def train(training: DataFrame, frequent: dict[bytes, int], groups: np.ndarray, documents: int) -> Model:
+    """The model after ``ROUNDS`` rounds, which together train on every training document once.
+
+    ``groups`` has the tokens of each group of the words that are not ``frequent``.
+    """
+    top = sorted(frequent, key=lambda w: (-frequent[w], w))
+    counts = np.array([documents, *groups, *(frequent[w] for w in top)], float)
+    model = Model({w: i for i, w in enumerate(top, FIRST_WORD)}, Network.start(counts))
     for turn in range(ROUNDS):
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             net, held, size, seen = model.network, [], 0, 0
             for batch in batches:
                 for text in batch["text"]:
-                    held.append(model.encode(words_of(text)))
+                    held.append(model.encode(words_of(text))[0])
                     size += len(held[-1])
                     if size >= TOKENS_AT_ONCE // 8:
                         net, held, seen, size = train_on(net, held), [], seen + size, 0
             net, seen = train_on(net, held), seen + size
             if seen:
-                yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "weight": [float(seen)],
-                                    "weights": [np.concatenate([w.ravel() for w in net]).tobytes()]})
+                flat = np.concatenate([w.ravel() for w in net])
+                pieces = [flat[i:i + PIECE].tobytes() for i in range(0, len(flat), PIECE)]
+                yield pd.DataFrame({"piece": range(len(pieces)), "weight": float(seen), "weights": pieces})
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        flat = _average(part.mapInPandas(learn, "part int, weight double, weights binary"))
+        flat = _average(part.mapInPandas(learn, "piece int, weight double, weights binary"))
         if flat is not None:
             ends = np.cumsum([w.size for w in model.network])[:-1]
             model = model._replace(network=Network(*[f.reshape(w.shape).copy() for f, w in
@@ -341,20 +362,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = counts.agg(F.sum("n"), F.count("*")).first()
     # The end of each text is a token of its own, the most frequent word of all.
     total, distinct = (size[0] or 0) + documents, size[1] + (documents > 0)
-    frequent = {bytes(r.word): r.n for r in counts.where(F.col("word").isNotNull() & (F.col("n") >= FREQUENT_SHARE * total))
+    is_frequent = F.col("word").isNotNull() & (F.col("n") >= FREQUENT_SHARE * total)
+    frequent = {bytes(r.word): r.n for r in counts.where(is_frequent)
                 .select("word", "n").collect()}  # at most 1 / FREQUENT_SHARE words
-    model = train(training, frequent, total, documents)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare_words = distinct - len(model.ids) - (documents > 0)
-    rare_total = total - documents - sum(frequent[w] for w in model.ids) + rare_words + 1
+    tokens_in, words_in = np.zeros(GROUPS), np.zeros(GROUPS)
+    for r in (counts.where(~is_frequent).groupBy(F.pmod("hash", F.lit(GROUPS)).alias("group"))
+                    .agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()):  # at most GROUPS rows
+        tokens_in[r.group], words_in[r.group] = r.n, r.words
+    model = train(training, frequent, tokens_in, documents)
+    shared = docs.sparkSession.sparkContext.broadcast((model, frequent))
+    per_group = np.log10(tokens_in + words_in + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        per_rare, known = math.log10(rare_total), {w: math.log10(n + 1) for w, n in model.frequent.items()}
+        model, frequent = shared.value
+        known = {w: math.log10(n + 1) for w, n in frequent.items()}
 
         def finish(rows: list[tuple], tokens: list[np.ndarray]) -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "known", "log_counts", "rare", "rest"])
-            frame["score"] = score_tokens(model.network, tokens) + frame.pop("rare")
+            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "known", "log_counts", "in_group", "rest"])
+            frame["score"] = score_tokens(model.network, tokens) + frame.pop("in_group")
             return frame.astype({"doc_id": "Int64"})
 
         rows, tokens, held = [], [], 0
@@ -362,11 +387,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
                 words = words_of(text)
                 logs = [known[w] for w in words if w in known] + [math.log10(documents + 1)]
-                rare = [w for w in words if w not in model.ids]
-                rest = np.array([word_hash(w) for w in rare if w not in known], dtype=np.int64)
+                ids, rest = model.encode(words)
                 rows.append((None if pd.isna(doc_id) else int(doc_id), out, len(words) + 1, len(logs) - (not documents),
-                             math.fsum(logs), math.fsum(known.get(w, 0.0) - per_rare for w in rare), rest))
-                tokens.append(model.encode(words))
+                             math.fsum(logs), -per_group[rest % GROUPS].sum(), rest))
+                tokens.append(ids)
                 held += len(words) + 1
                 if held >= TOKENS_AT_ONCE:
                     yield finish(rows, tokens)
