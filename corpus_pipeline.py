@@ -26,10 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of every SimHash group: the one with the smallest id.
 
     Documents without any word all have the same fingerprint, so one is kept.
+    Only texts decide what is a duplicate: different texts that share an id all
+    stay, and so do documents without an id, unless their group has one with an id.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Written once, since row numbers may differ when they are computed again.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus")
+    groups = simhash.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
