@@ -92,6 +92,21 @@ def boundaries(rows: DataFrame, measure: str, parts: int, tolerance: float) -> l
     return [min(g.nearest(), KEY_SPACE - 1) for g in gaps]
 
 
+def numbering_ranges(keyed: DataFrame, cuts: list[int], parts: int) -> list[int]:
+    """Keys that cut the rows into ranges small enough to number in one task, shard cuts included.
+
+    Contents spread evenly over equal steps of the key space.  Contents of many
+    rows, by exact count, are cut further by the id half of the key.
+    """
+    step, share = KEY_SPACE // (parts + 1), keyed.count() / parts
+    ranges = {*cuts, *range(step, KEY_SPACE, step)}
+    hot = keyed.groupBy(F.substring("_key", 1, 16).alias("content")).count().where(F.col("count") > share / 4)
+    for row in hot.collect():  # fewer than 4 * parts rows
+        first, pieces = int(row["content"], 16) << 64, int(row["count"] / share) + 1
+        ranges |= {first + (i << 64) // pieces for i in range(pieces + 1)}
+    return sorted(ranges - {KEY_SPACE})
+
+
 def histogram_shards(rows: DataFrame, size_col: str, content_col: str, id_col: str,
                      shards: int = 8, tolerance: float = 0.002) -> DataFrame:
     """All rows with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
@@ -107,8 +122,7 @@ def histogram_shards(rows: DataFrame, size_col: str, content_col: str, id_col: s
     cuts = boundaries(keyed, size_col, shards, tolerance)
     # Finer ranges inside the shards spread the exchange and the numbering over many tasks.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    step = KEY_SPACE // (partitions + 1)
-    ranges = sorted({*cuts, *range(step, KEY_SPACE, step)})
+    ranges = numbering_ranges(keyed, cuts, partitions)
     placed = keyed.withColumn("_range", splits_at_or_below(F.col("_key"), _constant(ranges), len(ranges)))
     counts = dict(placed.groupBy("_range").count().collect())  # at most one row per range
     shard_of, first_slot, taken = [], [], [0] * shards
