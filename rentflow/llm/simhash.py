@@ -6,12 +6,12 @@ word shingles, so texts that share most shingles differ in few bits.  Linking:
 1. Equal fingerprints are collapsed to one row first, so a group of exact
    copies costs one row however large it is.
 2. Every distinct fingerprint gets a row of the pivot table: its Hamming
-   distances to a few fixed reference fingerprints.
+   distances to fixed reference fingerprints.
 3. Two fingerprints at most ``max_bits`` apart agree in all but ``max_bits`` of
    their blocks, so equality on the remaining blocks is the join key; no pair
    is missed.  A joined pair whose distance to any pivot differs by more than
-   ``max_bits`` cannot be close (triangle inequality) and is discarded; the
-   survivors are verified bit by bit.
+   ``max_bits`` cannot be close (triangle inequality) and is discarded first;
+   the few survivors are verified bit by bit.
 4. Connected components of the verified links are the groups.
 """
 
@@ -30,7 +30,7 @@ from rentflow.llm.common import read_documents, written
 from rentflow.llm.components import connected_components
 
 HASH_SEED = 42
-PIVOTS = 4
+PIVOTS = 16
 BITS = 64
 # Shingle hashes turned into bits at a time; bounds memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
@@ -70,6 +70,13 @@ def _hamming(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+def pivot_table(prints: DataFrame) -> DataFrame:
+    """``node`` and ``fingerprint`` with the distance to each pivot, ``p0`` and so on."""
+    pivots = [_signed(xxhash.xxh64_intdigest(str(k), HASH_SEED)) for k in range(PIVOTS)]
+    return prints.select("node", "fingerprint", *[
+        _hamming(F.col("fingerprint"), F.lit(p)).cast("tinyint").alias(f"p{k}") for k, p in enumerate(pivots)])
+
+
 def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs of distinct fingerprints at most ``max_bits`` apart.
 
@@ -81,11 +88,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     masks = [sum(1 << bit for bit in range(bounds[k], bounds[k + 1])) for k in range(blocks)]
     # Two blocks stay equal when max_bits of the others differ: each choice of two is one key.
     keys = [_signed(masks[i] | masks[j]) for i, j in combinations(range(blocks), 2)]
-    pivots = [_signed(xxhash.xxh64_intdigest(str(k), HASH_SEED)) for k in range(PIVOTS)]
     fp = F.col("fingerprint")
-    table = prints.select("node", "fingerprint", *[
-        _hamming(fp, F.lit(p)).cast("tinyint").alias(f"p{k}") for k, p in enumerate(pivots)])
-    keyed = table.select("*", F.posexplode(F.array(*[fp.bitwiseAND(F.lit(m)) for m in keys])).alias("choice", "key"))
+    keyed = pivot_table(prints).select("*", F.posexplode(F.array(*[fp.bitwiseAND(F.lit(m)) for m in keys])).alias("choice", "key"))
     x, y = keyed.alias("x"), keyed.alias("y")
     differing = F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))
     # A pair that meets under several choices counts under the first only.
