@@ -2,8 +2,8 @@
 
 The index is a table of blocks of documents.  Each block holds, for every term
 of the queries, the documents with it and what it adds to their scores (its
-impacts), and the same for pairs of terms: the documents that hold both, and the
-largest sum the pair reaches in any document of the block.  That joint maximum
+impacts), and for pairs of terms what they add together to each document that
+holds both, with the largest sum the pair reaches in any document of the block.  That joint maximum
 is seldom the sum of the two terms' own maxima.
 
 A query starts from the ``k``-th best sum among the documents of its strongest
@@ -39,14 +39,17 @@ from rentflow.sources.tables import read_table
 
 RESULTS = 10
 # Documents in an index block, and text bytes of the queries answered in one pass over the index.
-BLOCK_DOCUMENTS = 1 << 16
+BLOCK_DOCUMENTS = 1 << 13
 PASS_BYTES = 8 << 20
 
 # ASCII letters in lower case; every other ASCII character but digits parts terms.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 COUNTS = "id bigint, length bigint, terms array<int>, times array<int>"
-LISTS = ("ids", "lengths", "members", "impacts", "starts", "maxima", "pair_members", "pair_impacts", "pair_starts", "pair_maxima")
+# An index row; a document's place in its block takes 32 bits.
+LISTS = {name: pa.int32() if name == "members" else pa.int64() for name in (
+    "ids", "members", "impacts", "starts", "maxima", "pair_impacts", "pair_starts", "pair_maxima")}
+INDEX = ", ".join(f"{name} array<{'int' if kind == pa.int32() else 'bigint'}>" for name, kind in LISTS.items())
 HITS = "query int, doc_id bigint, score bigint"
 
 
@@ -120,12 +123,11 @@ def index_block(lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray, time
     impacts = queries.weights[terms] * ((1_000_000_000 * times) // (1000 * times + 8 * norm[owners]))
     starts = np.searchsorted(terms, np.arange(len(queries.numbers) + 1))
     maxima = _bounds(starts, impacts)
-    members, sums, pair_maxima = [], [], []
+    sums, pair_maxima = [], []
     held = np.zeros(len(lengths), dtype=np.int64)
     for a, b in queries.pairs:
         docs_a, docs_b = owners[starts[a]:starts[a + 1]], owners[starts[b]:starts[b + 1]]
         if a == b or not len(docs_a) or not len(docs_b):
-            members.append(docs_a[:0])
             sums.append(impacts[:0])
             pair_maxima.append(max(maxima[a], maxima[b]))
             continue
@@ -133,13 +135,11 @@ def index_block(lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray, time
         first = held[docs_b]
         both = first > 0
         held[docs_a] = 0
-        members.append(docs_b[both])
         sums.append(first[both] - 1 + impacts[starts[b]:starts[b + 1]][both])
         pair_maxima.append(max(maxima[a], maxima[b], sums[-1].max(initial=0)))
-    pair_starts = np.concatenate(([0], np.cumsum([len(m) for m in members]))).astype(np.int64)
-    return {"lengths": lengths, "members": owners, "impacts": impacts, "starts": starts, "maxima": maxima,
-            "pair_members": np.concatenate([owners[:0], *members]), "pair_impacts": np.concatenate([impacts[:0], *sums]),
-            "pair_starts": pair_starts, "pair_maxima": np.array(pair_maxima, dtype=np.int64)}
+    pair_starts = np.concatenate(([0], np.cumsum([len(s) for s in sums]))).astype(np.int64)
+    return {"members": owners, "impacts": impacts, "starts": starts, "maxima": maxima,
+            "pair_impacts": np.concatenate([impacts[:0], *sums]), "pair_starts": pair_starts, "pair_maxima": np.array(pair_maxima, dtype=np.int64)}
 
 
 def build_index(counts: DataFrame, queries: QuerySet, documents: int, total: int,
@@ -154,8 +154,8 @@ def build_index(counts: DataFrame, queries: QuerySet, documents: int, total: int
                                 terms.flatten().to_numpy(), times.flatten().to_numpy(), queries, documents, total)
             lists["ids"] = rows["id"].combine_chunks()
             return pa.RecordBatch.from_arrays(
-                [pa.array([lists[name]], pa.list_(pa.int64())) if name != "ids" else
-                 pa.ListArray.from_arrays([0, len(sizes)], lists["ids"]) for name in LISTS], list(LISTS))
+                [pa.ListArray.from_arrays([0, len(lists[name])], pa.array(lists[name]).cast(kind)) for name, kind in LISTS.items()],
+                list(LISTS))
 
         held, size = [], 0
         for batch in batches:
@@ -170,7 +170,7 @@ def build_index(counts: DataFrame, queries: QuerySet, documents: int, total: int
             yield block(held)
 
     relevant = counts.where(F.size("terms") > 0)
-    return written(relevant.mapInArrow(blocks, ", ".join(f"{name} array<bigint>" for name in LISTS)), "search-index")
+    return written(relevant.mapInArrow(blocks, INDEX), "search-index")
 
 
 def best_in_block(lists: dict[str, np.ndarray], pairs: list[int], queries: QuerySet, k: int) -> tuple[np.ndarray, np.ndarray]:
