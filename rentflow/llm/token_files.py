@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from rentflow.llm.common import read_documents, written
 # Ids a word can hold, by selector; each takes 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
+LARGEST = (np.uint64(1) << WIDTHS.astype(np.uint64)) - np.uint64(1)
 ESCAPE = 14
 SELECTOR_SHIFT = np.uint64(60)
 # A block is closed once it holds this many ids; a document is never split.
@@ -44,9 +46,11 @@ BLOCK_SCHEMA = ("part int, block int, before long, n_ids long, "
                 "doc_ids array<bigint>, ends array<bigint>, words binary")
 
 # White space as the tokenizer's splitter sees it.  A token never holds a
-# printing character followed by white space, so texts may be cut there.
+# printing character followed by white space, nor a letter or digit followed by
+# punctuation other than an apostrophe, so texts may be cut there.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LATIN, PUNCTUATION = "A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "!-&(-/:-@[-`{-~"
+PIECE = re.compile(f"[{SPACE}]*(?:[{LATIN}]++(?=[{PUNCTUATION}])|[^{SPACE}]+)|[{SPACE}]+")
 # Encoded pieces a worker remembers (twice as many at most), and the longest piece worth remembering.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
@@ -56,13 +60,19 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 64-bit ids: greedily the packing that takes most ids."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    selector = np.full(n, ESCAPE, dtype=np.int64)
-    for s in reversed(range(len(COUNTS))):  # from one id a word to sixty: the last that fits stays
-        count, width = int(COUNTS[s]), int(WIDTHS[s])
-        if count > n:
-            continue
-        too_wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(width) != 0)))
-        selector[: n - count + 1][too_wide[count:] == too_wide[: n - count + 1]] = s
+    # Each id's width, as the narrowest packing it fits; one byte an id keeps the passes below short.
+    width = np.searchsorted(LARGEST, ids).astype(np.uint8)
+    packings = np.zeros(n, dtype=np.uint8)
+    for s in reversed(range(len(COUNTS))):  # from one id a word to sixty: what fits one fits those before it
+        count = int(COUNTS[s])
+        fits, run = width <= s, 1
+        while run < count and len(fits):  # fits[i]: the ``run`` ids from i on all fit
+            step = min(run, count - run)
+            fits, run = fits[:-step] & fits[step:], run + step
+        if not fits.any():
+            break
+        packings[:len(fits)] += fits
+    selector = ESCAPE - packings.astype(np.int64)
     steps = np.append(COUNTS, 1)[selector].tolist()
     starts, i = [], 0
     while i < n:
@@ -76,9 +86,11 @@ def pack(ids: np.ndarray) -> np.ndarray:
     words[place] = chosen.astype(np.uint64) << SELECTOR_SHIFT
     words[place[escaped] + 1] = ids[starts[escaped]]
     for s in np.unique(chosen[~escaped]):
-        at = chosen == s
+        at = np.flatnonzero(chosen == s)
+        first, packed = starts[at], words[place[at]]
         for k in range(COUNTS[s]):
-            words[place[at]] |= ids[starts[at] + k] << np.uint64(k * WIDTHS[s])
+            packed |= ids[first + k] << np.uint64(k * WIDTHS[s])
+        words[place[at]] = packed
     return words
 
 
@@ -131,7 +143,7 @@ class PieceEncoder:
         known, older = self._known, self._older
         missing = [p for p in set(pieces) if p not in known]
         if not missing:
-            return b"".join([known[p] for p in pieces])
+            return b"".join(map(known.__getitem__, pieces))
         found = {p: older[p] for p in missing if p in older}
         found |= self._encode([p for p in missing if p not in found])
         ids = b"".join([known[p] if p in known else found[p] for p in pieces])
@@ -167,11 +179,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
                                  "doc_ids": [doc_ids], "ends": [ends], "words": [pack(ids).astype("<u8").tobytes()]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["id"], batch["text"]):
+            for doc_id, unnamed, text in zip(batch["id"], batch["unnamed"], batch["text"]):
                 chunk = encode(text or "") + end
                 held += len(chunk) // 4
                 chunks.append(chunk)
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                doc_ids.append(None if unnamed else doc_id)
                 ends.append(held)
                 if held >= BLOCK_IDS:
                     yield closed()
@@ -180,30 +192,36 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
         if doc_ids:
             yield closed()
 
-    ordered = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-                   .repartitionByRange(F.col("id").asc_nulls_first())
-                   .sortWithinPartitions(F.col("id").asc_nulls_first(), F.xxhash64("text")))
+    # The row number lets many rows without an id, or with the same, go to several tasks.
+    order = [F.col("unnamed").desc(), "id", "row"]
+    doc_id = F.col(id_col).cast("bigint")
+    # A filled id and a flag: pandas would turn a column with NULLs into floats.
+    ordered = (docs.select(F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("unnamed"), F.col(text_col).alias("text"))
+                   .withColumn("row", F.monotonically_increasing_id())
+                   .repartitionByRange(*order).sortWithinPartitions(*order).drop("row"))
     return written(ordered.mapInPandas(blocks, BLOCK_SCHEMA), name)
 
 
 def document_offsets(blocks: DataFrame) -> DataFrame:
     """Per document of written blocks: where its ids start, how many, and their checksum."""
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids = unpack(np.frombuffer(row.words, dtype="<u8")).astype("<u4")
-                starts = np.concatenate(([0], row.ends[:-1])).astype(np.int64)
-                yield pd.DataFrame({
-                    "part": row.part, "doc_id": pd.array(row.doc_ids, dtype="Float64").astype("Int64")
-                    if None in row.doc_ids else row.doc_ids,
-                    "start": starts + row.before, "n_tokens": row.ends - starts,
-                    "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, row.ends)]})
+            for i in range(batch.num_rows):
+                doc_ids, ends = (batch[name].slice(i, 1).flatten() for name in ("doc_ids", "ends"))
+                ends = ends.to_numpy()
+                starts = np.concatenate(([0], ends[:-1]))
+                ids = memoryview(unpack(np.frombuffer(batch["words"][i].as_buffer(), dtype="<u8")).astype("<u4"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ends), batch["part"][i].as_py(), dtype=np.int32)), doc_ids,
+                     pa.array(starts + batch["before"][i].as_py()), pa.array(ends - starts),
+                     pa.array([zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], pa.int64())],
+                    ["part", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per written part: as many as the session's shuffle partitions at most.
     parts = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    docs = blocks.select("part", "before", "doc_ids", "ends", "words").mapInPandas(
+    docs = blocks.select("part", "before", "doc_ids", "ends", "words").mapInArrow(
         decode, "part int, doc_id long, start long, n_tokens long, ids_crc32 long")
     return docs.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
