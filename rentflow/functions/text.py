@@ -54,10 +54,10 @@ def upper_contains(c: ColumnOrName, word: str) -> Column:
 def extract_order_number(c: ColumnOrName) -> Column:
     """The number after a word ``OS`` (any case) and any colons, spaces or '#'.
 
-    Text without such a number gives 'N/A'.  The leading word boundary keeps
+    Text without such a number gives 'N/A'.  No-break spaces count as spaces.  The leading word boundary keeps
     words that merely end in ``os`` from matching.
     """
-    n = F.regexp_extract(_col(c), r"(?i)\bOS[:\s#]*(\d+)", 1)
+    n = F.regexp_extract(_col(c), r"(?iU)\bOS[:\s#]*(\d+)", 1)
     return F.when(F.coalesce(n, F.lit("")) == "", F.lit("N/A")).otherwise(n)
 
 

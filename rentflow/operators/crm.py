@@ -20,19 +20,20 @@ from rentflow.operators.positions import deployed_assets, last_movement
 
 
 def contract_dates_update(crm_contracts: DataFrame, contracts: DataFrame,
-                          run_ts: dt.datetime | str) -> MergeResult:
+                          run_ts: dt.datetime | str, flag: str | None = None) -> MergeResult:
     """Copy start and end dates of approved contracts onto CRM rows with the same number.
 
     A NULL ERP date overwrites.  Matched rows get ``updated_at = run_ts``;
-    rows with no match (blank numbers included) are unchanged.
+    rows with no match (blank numbers included) are unchanged.  With ``flag``,
+    a column of that name tells which rows matched.
     """
     src = (contracts.where(approved("status"))
            .select(key("contract_id").alias("_key"), "start_date", "end_date")
            .where(~is_blank("_key"))
            .dropDuplicates(["_key"]))
     target = crm_contracts.withColumn("_key", key("contract_number"))
-    res = update_matched(target, src, ["_key"], ["start_date", "end_date"], run_ts, stamp="updated_at")
-    return MergeResult(res.table.select(*crm_contracts.columns), res._counts)
+    res = update_matched(target, src, ["_key"], ["start_date", "end_date"], run_ts, stamp="updated_at", flag=flag)
+    return MergeResult(res.table.drop("_key"), res._counts)
 
 
 def deployed_with_customer(movements: DataFrame, contracts: DataFrame, invoices: DataFrame,
@@ -103,11 +104,13 @@ def map_status(status: str | Column, rules) -> Column:
     return expr
 
 
-def propagate_asset_status(crm_assets: DataFrame, assets: DataFrame, rules) -> tuple[DataFrame, DataFrame]:
+def propagate_asset_status(crm_assets: DataFrame, assets: DataFrame, rules,
+                           flag: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Copy mapped ERP statuses onto CRM assets.
 
     Returns the updated CRM asset table and a report with, per new status,
-    the CRM rows evaluated and those whose status actually changed.
+    the CRM rows evaluated and those whose status actually changed.  With
+    ``flag``, a column of that name in the table tells which rows were set.
     """
     erp = (assets.select(key("asset_id").alias("_key"), map_status("status", rules).alias("_new"))
            .where(F.col("_key").isNotNull()).dropDuplicates(["_key"]))
@@ -115,7 +118,8 @@ def propagate_asset_status(crm_assets: DataFrame, assets: DataFrame, rules) -> t
     j = c.join(erp, "_key", "left")
     differs = ~F.col("asset_status").eqNullSafe(F.col("_new"))
     table = j.select(*[F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col(x)).alias(x)
-                       if x == "asset_status" else F.col(x) for x in crm_assets.columns])
+                       if x == "asset_status" else F.col(x) for x in crm_assets.columns],
+                     *([F.col("_new").isNotNull().alias(flag)] if flag else []))
     report = (j.where(F.col("_new").isNotNull())
                .groupBy(F.col("_new").alias("new_status"))
                .agg(F.count("*").cast("bigint").alias("evaluated"),

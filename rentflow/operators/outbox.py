@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions.text import extract_order_number
@@ -99,3 +99,35 @@ def settle_outbox(queue: DataFrame, receipts: DataFrame, run_ts: dt.datetime) ->
         "processed_at": F.when(sent, F.lit(run_ts).cast("timestamp")).otherwise(F.col("processed_at")),
     }
     return j.select(*[new[c].alias(c) if c in new else F.col(c) for c in queue.columns])
+
+
+def recover_requests(queue: DataFrame, replies: DataFrame, run_ts: dt.datetime,
+                     unsettled: Column | None = None) -> DataFrame:
+    """Settle requests from replies already received, and queue those without one again.
+
+    ``replies`` has ``request_id``, ``sent_at``, ``reply_id``, ``http_status`` and
+    ``body``.  An unsettled request (pending or processing, unless ``unsettled``
+    says otherwise) is created if any reply accepted it, with the order of the
+    earliest; refused if all replies did, with the text of the latest; and
+    pending without a reply.  Settled requests keep their values.  ``orders``
+    counts the accepted replies of every request: more than one means that the
+    order was created twice.
+    """
+    accepted = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    reply = F.struct("sent_at", "reply_id", "body")
+    answers = replies.groupBy("request_id").agg(
+        F.count_if(accepted).alias("_orders"), F.min(F.when(accepted, reply)).alias("_accepted"),
+        F.max(F.when(~accepted, reply)).alias("_refused"))
+    waiting = F.coalesce(F.col("status").isin(PENDING, PROCESSING) if unsettled is None else unsettled, F.lit(False))
+    j = queue.join(answers, "request_id", "left").withColumn("_waiting", waiting)
+    created = F.col("_waiting") & F.col("_accepted").isNotNull()
+    refused = F.col("_waiting") & ~created & F.col("_refused").isNotNull()
+    new = {
+        "status": F.when(created, F.lit(CREATED)).when(refused, F.lit(FAILED)).when(F.col("_waiting"), F.lit(PENDING)),
+        "order_number": F.when(created, extract_order_number("_accepted.body")).when(~refused, F.col("order_number")),
+        "error": F.when(refused, F.col("_refused.body")).when(~created, F.col("error")),
+        "processed_at": F.when(created | refused, F.lit(run_ts).cast("timestamp")).otherwise(F.col("processed_at")),
+    }
+    new["status"] = new["status"].otherwise(F.col("status"))
+    return j.select(*[new[c].alias(c) if c in new else F.col(c) for c in queue.columns],
+                    F.coalesce("_orders", F.lit(0)).alias("orders"))

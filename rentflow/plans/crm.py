@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.operators import crm, dossier, portfolio, positions, prices
+from rentflow.operators import crm, dossier, edits, outbox, portfolio, positions, prices
 from rentflow.plans.feeds import RUN_TS
 from rentflow.session import work_dir
 from rentflow.sinks import snapshots
@@ -33,8 +33,8 @@ def _written(spark: SparkSession, df: DataFrame, name: str, updated: Column | No
 def contract_dates_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy ERP contract dates onto the CRM's contracts; the written table, with the updated count beside it."""
     s = Sources(spark, source_dir)
-    res = crm.contract_dates_update(s.crm_contracts, s.contracts, RUN_TS)
-    return _written(spark, res.table, "crm-contract-dates", F.col("updated_at") == F.lit(RUN_TS).cast("timestamp"))
+    res = crm.contract_dates_update(s.crm_contracts, s.contracts, RUN_TS, flag="updated")
+    return _written(spark, res.table, "crm-contract-dates", F.col("updated")).drop("updated")
 
 
 def deployed_asset_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,6 +66,35 @@ def crm_change_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return crm.change_preview(s.crm_contracts, s.crm_assets, s.contracts, s.assets, s.movements, STATUS_RULES, RUN_TS)
 
 
+def crm_sync_with_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the users' edits, then one sync; every CRM field with its value and who set it.
+
+    Both updated tables are written, and the rejected edits with their reason beside them.
+    """
+    s = Sources(spark, source_dir)
+    root = work_dir(spark, "crm-edits")
+    log = s.table("crm_edits")
+    judged = {"contract": edits.judge_edits(log, "contract", s.crm_contracts, edits.CONTRACT_FIELDS),
+              "asset": edits.judge_edits(log, "asset", s.crm_assets, edits.ASSET_FIELDS)}
+    other = log.where(~F.coalesce(F.col("entity").isin(*judged), F.lit(False))).withColumn("reason", F.lit("unknown row"))
+    rejected = judged["contract"].unionByName(judged["asset"]).where(F.col("reason").isNotNull()).unionByName(other)
+    rejected.write.parquet(f"{root}/rejected-edits")
+    edited = {"contract": edits.apply_edits(s.crm_contracts, judged["contract"], edits.CONTRACT_FIELDS),
+              "asset": edits.apply_edits(s.crm_assets, judged["asset"], edits.ASSET_FIELDS)}
+    contracts, assets = edits.sync_edited(edited["contract"], edited["asset"], s.contracts, s.assets, s.movements, STATUS_RULES, RUN_TS)
+    contracts = spark.read.parquet(snapshots.commit(contracts, f"{root}/crm_contracts"))
+    assets = spark.read.parquet(snapshots.commit(assets, f"{root}/crm_assets"))
+    return edits.field_values(contracts, "contract", edits.CONTRACT_FIELDS).unionByName(
+        edits.field_values(assets, "asset", edits.ASSET_FIELDS))
+
+
+def request_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settle service-order requests from the ERP replies at hand; the written queue, with accepted replies counted."""
+    s = Sources(spark, source_dir)
+    recovered = outbox.recover_requests(s.outbox, s.table("erp_replies"), RUN_TS)
+    return _written(spark, recovered, "request-recovery").select("request_id", "status", "order_number", "error", "orders")
+
+
 def presence_check(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return crm.presence_check(s.assets, s.crm_assets)

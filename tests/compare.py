@@ -16,7 +16,7 @@ from rentflow.sources.tables import TABLES
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, "crm_edits", "erp_replies", "control_totals", "api_payloads"):
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
