@@ -6,6 +6,9 @@ named after the cursor the run started from; the other mirrors and the
 cursor table are numbered snapshots.  The cursor advances only after the
 mirror has been written, and it is taken from what was written, so a failed
 write leaves it where it was and a re-run reloads the same rows idempotently.
+
+Rows are counted while they are written: no feed reads its source or its
+mirror again to report what it did.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.operators import feeds, listings, merge, portfolio
+from rentflow.operators.common import checked_broadcast
 from rentflow.session import checkpoint_root, work_dir
 from rentflow.sinks import snapshots
 from rentflow.sources.tables import Sources
@@ -39,13 +43,16 @@ class FeedRun:
     feed: str
     rows_read: int = 0
     rows_written: int = 0
+    inserted: int = 0
+    updated: int = 0
     cursor: int | None = None
     path: str | None = None
     error: str | None = None
     deleted: int = 0
-    # "snapshot": ``path`` is one complete snapshot; "parts": ``path`` is an
-    # append-only table read with :func:`read_mirror`.
+    # "snapshot": ``path`` is one complete snapshot; "parts" and "months": it is
+    # the root of an append-only or a split table, read with :func:`read_mirror`.
     layout: str = "snapshot"
+    schema: T.StructType | None = None
     # A table this run wrote for the rest of its cycle to read (see sync).
     provides: str | None = None
 
@@ -67,8 +74,10 @@ def save_cursor(spark: SparkSession, state_root: str, feed: str, value: int | No
     snapshots.commit(merge.advance_cursor(state, feed, value, run_ts), f"{state_root}/cursors")
 
 
-def _written_rows(mirror: DataFrame, run_ts: dt.datetime, stamp: str = "synced_at") -> int:
-    return mirror.where(F.col(stamp) == F.lit(run_ts).cast("timestamp")).count()
+def _counted(feed: str, read: int, counts: dict[str, int], **where) -> FeedRun:
+    """A run that reports what a merge changed."""
+    return FeedRun(feed, rows_read=read, rows_written=counts["inserted"] + counts["updated"], inserted=counts["inserted"],
+                   updated=counts["updated"], deleted=counts["deleted"], **where)
 
 
 def run_cursor_feed(spark: SparkSession, feed: str, read_batch: Callable[[int], DataFrame],
@@ -83,47 +92,64 @@ def run_cursor_feed(spark: SparkSession, feed: str, read_batch: Callable[[int],
     batch is upserted into a new snapshot of the whole mirror.
     """
     cursor = load_cursor(spark, state_root, feed)
-    batch = read_batch(cursor)
+    read = Observation("read")
+    batch = read_batch(cursor).observe(read, F.count(F.lit(1)).alias("rows"))
     mirror_root = f"{state_root}/{feed}"
-    stamp = F.lit(run_ts).cast("timestamp")
+    rows = merge.latest_per_key(batch, keys, order_by)
     if cursor_col in keys:
-        rows = merge.latest_per_key(batch, keys, order_by).withColumn("synced_at", stamp)
-        path = snapshots.write_part(rows, mirror_root, f"{cursor:020d}")
-        run_path, layout = mirror_root, "parts"
+        # The new cursor is taken from the rows as they are written.
+        top = Observation("written")
+        stamped = rows.withColumn("synced_at", F.lit(run_ts).cast("timestamp")).observe(
+            top, F.count(F.lit(1)).alias("inserted"), F.max(cursor_col).alias("top"))
+        snapshots.write_part(stamped, mirror_root, f"{cursor:020d}")
+        highest, counts = top.get["top"], {"inserted": int(top.get["inserted"]), "updated": 0, "deleted": 0}
+        where = {"path": mirror_root, "layout": "parts"}
     else:
         target = snapshots.read_table(spark, mirror_root, _with_stamp(batch.schema))
-        path = snapshots.commit(merge.upsert(target, batch, keys, order_by, run_ts).table, mirror_root)
-        run_path, layout = path, "snapshot"
-    # The new cursor and the written count come from one pass over what was written.
-    top, written = spark.read.parquet(path).agg(
-        F.max(cursor_col), F.count_if(F.col("synced_at") == stamp)).first()
-    new_cursor = cursor if top is None or top <= cursor else int(top)
+        path, counts = snapshots.commit_changes(merge.merged(target, rows, keys, run_ts), mirror_root)
+        highest = spark.read.parquet(path).agg(F.max(cursor_col)).first()[0]
+        where = {"path": path}
+    new_cursor = cursor if highest is None or highest <= cursor else int(highest)
     if new_cursor != cursor:
         save_cursor(spark, state_root, feed, new_cursor, run_ts)
-    return FeedRun(feed, rows_read=batch.count(), rows_written=int(written), cursor=new_cursor,
-                   path=run_path, layout=layout)
+    return _counted(feed, int(read.get["rows"]), counts, cursor=new_cursor, **where)
 
 
 def read_mirror(spark: SparkSession, run: FeedRun) -> DataFrame:
     """The whole mirror a feed run left behind, whatever its layout."""
     if run.layout == "parts":
         return snapshots.read_parts(spark, run.path)
+    if run.layout == "months":
+        return snapshots.read_split(spark, run.path, run.schema)
     return spark.read.parquet(run.path)
 
 
+def _month(date_col: str) -> Column:
+    return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit("none"))
+
+
 def run_window_feed(spark: SparkSession, feed: str, window_rows: DataFrame, state_root: str,
-                    keys: list[str], order_by: str | None = "row_id",
+                    keys: list[str], date_col: str, order_by: str | None = "row_id",
                     run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    """Upsert the rows of a trailing window into the feed's mirror.
+    """Upsert the rows of a trailing window into the feed's mirror, which is split by month of ``date_col``.
 
-    Mirror rows outside the window stay as they were.
+    Only the months of the window's rows, and those that hold an older row of
+    one of their keys, are written again.  All other files stay as they were.
     """
-    mirror_root = f"{state_root}/{feed}"
-    target = snapshots.read_table(spark, mirror_root, _with_stamp(window_rows.schema))
-    merged = merge.upsert(target, window_rows, keys, order_by, run_ts)
-    path = snapshots.commit(merged.table, mirror_root)
-    written = spark.read.parquet(path)
-    return FeedRun(feed, rows_read=window_rows.count(), rows_written=_written_rows(written, run_ts), path=path)
+    mirror_root, schema = f"{state_root}/{feed}", _with_stamp(window_rows.schema)
+    read = Observation("read")
+    rows = merge.latest_per_key(window_rows.observe(read, F.count(F.lit(1)).alias("rows")), keys, order_by)
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
+    mirror = snapshots.read_split(spark, mirror_root, schema)
+    older = merge.matching(mirror.select(*keys, _month(date_col).alias("month")), checked_broadcast(rows.select(*keys)), keys)
+    months = {r.month for r in rows.select(_month(date_col).alias("month")).union(older.select("month")).distinct().collect()}
+    where = {"path": mirror_root, "layout": "months", "schema": schema}
+    if not months:
+        return FeedRun(feed, **where)
+    target = snapshots.read_split(spark, mirror_root, schema, months)
+    changes = merge.merged(target, rows, keys, run_ts).withColumn("month", _month(date_col))
+    return _counted(feed, int(read.get["rows"]), snapshots.replace_parts(changes, mirror_root, "month", months), **where)
 
 
 def run_full_feed(spark: SparkSession, feed: str, rows: DataFrame, state_root: str, keys: list[str],
@@ -142,16 +168,10 @@ def run_full_feed(spark: SparkSession, feed: str, rows: DataFrame, state_root: s
     rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
         return FeedRun(feed, path=snapshots.latest_snapshot(spark, mirror_root))
-    merged = merge.upsert(target, rows, keys, None, run_ts)
-    table = merged.table
-    deleted = 0
-    if delete_missing:
-        d = merge.delete_missing(table, rows, keys)
-        table, deleted = d.table, d.counts()["deleted"]
-    path = snapshots.commit(table, mirror_root)
-    written = spark.read.parquet(path)
-    return FeedRun(feed, rows_read=rows.count(), rows_written=_written_rows(written, run_ts), path=path,
-                   deleted=deleted)
+    rows_read = rows.count()
+    path, counts = snapshots.commit_changes(
+        merge.merged(target, rows.dropDuplicates(keys), keys, run_ts, delete_missing), mirror_root)
+    return _counted(feed, rows_read, counts, path=path)
 
 
 # Feeds of the sync cycle, each a function of (sources, state folder).
@@ -169,12 +189,12 @@ def price_line_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -
 
 def invoice_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS, as_of=AS_OF) -> FeedRun:
     return run_window_feed(s.spark, "invoices", feeds.invoice_feed(s.invoices, s.contracts, as_of, 90),
-                           state_root, ["invoice_number"], "row_id", run_ts)
+                           state_root, ["invoice_number"], "issued_on", "row_id", run_ts)
 
 
 def payable_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS, as_of=AS_OF) -> FeedRun:
     return run_window_feed(s.spark, "payables", feeds.payable_feed(s.payables, as_of, 120),
-                           state_root, ["row_id"], "row_id", run_ts)
+                           state_root, ["row_id"], "due_on", "row_id", run_ts)
 
 
 def contract_feed(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.operators import crm, merge, outbox, positions
+from rentflow.operators import crm, edits, outbox, positions
 from rentflow.plans import feeds
 from rentflow.plans.crm import STATUS_RULES
 from rentflow.plans.feeds import RUN_TS, FeedRun
@@ -27,17 +28,16 @@ from rentflow.session import work_dir
 from rentflow.sinks import snapshots
 from rentflow.sources.tables import Sources
 
+RECEIPTS = "request_id string, reply string, error string, claim string"
 STEP_SCHEMA = ("run_id string, step int, feed string, started_at timestamp, ended_at timestamp, "
-               "rows_read bigint, rows_written bigint, rows_deleted bigint, error string")
+               "rows_read bigint, rows_written bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, error string")
 
 
 def _current(s: Sources, state_root: str, name: str) -> DataFrame:
-    """A CRM table or the queue as last written by a cycle, with the rows that arrived since."""
+    """A CRM table or the queue as last written by a cycle, with what its users changed and added since."""
     path = snapshots.latest_snapshot(s.spark, f"{state_root}/{name}")
-    if path is None:
-        return s.table(name)
-    keys = ["request_id"] if name == "outbox" else ["id"]
-    return merge.insert_missing(s.spark.read.parquet(path), s.table(name), keys).table
+    mirror = None if path is None else s.spark.read.parquet(path)
+    return edits.follow_source(mirror, s.table(name), "request_id" if name == "outbox" else "id")
 
 
 def _commit(df: DataFrame, state_root: str, name: str) -> str:
@@ -52,9 +52,9 @@ def cycle_positions(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -
 
 
 def crm_contract_dates(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
-    res = crm.contract_dates_update(_current(s, state_root, "crm_contracts"), s.contracts, run_ts)
-    updated = res.counts()["updated"]
-    return FeedRun("crm_contract_dates", rows_written=updated, path=_commit(res.table, state_root, "crm_contracts"))
+    res = crm.contract_dates_update(_current(s, state_root, "crm_contracts").drop("dated"), s.contracts, run_ts, flag="dated")
+    path = _commit(res.table, state_root, "crm_contracts")
+    return FeedRun("crm_contract_dates", rows_written=s.spark.read.parquet(path).where("dated").count(), path=path)
 
 
 def crm_asset_assignment(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS) -> FeedRun:
@@ -81,20 +81,44 @@ def crm_asset_status(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS)
     return FeedRun("crm_asset_status", rows_read=int(row["e"] or 0), rows_written=int(row["u"] or 0), path=path)
 
 
+def _recovered(s: Sources, state_root: str, queue: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The queue with every request settled or pending again that an interrupted cycle claimed for itself.
+
+    Receipts count only for the claim they were written for, so a request that a
+    user puts back in the queue is not settled by the answer to an earlier claim.
+    """
+    path = snapshots.latest_snapshot(s.spark, f"{state_root}/outbox_receipts")
+    receipts = s.spark.read.parquet(path) if path else s.spark.createDataFrame([], RECEIPTS)
+    replies = receipts.join(queue.select("request_id", "claim"), ["request_id", "claim"], "left_semi").select(
+        "request_id", F.lit(run_ts).cast("timestamp").alias("sent_at"), F.lit(0).alias("reply_id"),
+        F.when(F.col("error").isNull(), 200).otherwise(500).alias("http_status"), F.coalesce("error", "reply").alias("body"))
+    interrupted = F.col("claim").isNotNull() & (F.col("status") == outbox.PROCESSING)
+    return outbox.recover_requests(queue, replies, run_ts, interrupted).drop("orders")
+
+
 def outbox_claims(s: Sources, state_root: str, run_ts: dt.datetime = RUN_TS,
                   send: Callable[[dict], str] | None = None) -> FeedRun:
     """Claim the oldest pending requests; with ``send``, also send and settle them.
 
     The claims are written before anything is sent, and the receipts before
-    the queue is settled, so no request is sent again when a later step fails.
+    the queue is settled.  A cycle that was stopped in between is made good by
+    the next one: saved receipts are applied, and requests without one are sent
+    again under the same ``request_id``, by which the receiver knows a repeat.
     """
     queue = _current(s, state_root, "outbox").drop("claimed")
-    path = _commit(outbox.claim_outbox(queue, 50), state_root, "outbox")
+    if "claim" not in queue.columns:
+        queue = queue.withColumn("claim", F.lit(None).cast("string"))
+    if send is not None:
+        queue = _recovered(s, state_root, queue, run_ts)
+    claim = F.lit(uuid.uuid4().hex if send is not None else None).cast("string")
+    marked = outbox.claim_outbox(queue, 50).withColumn("claim", F.when(F.col("claimed"), claim).otherwise(F.col("claim")))
+    path = _commit(marked, state_root, "outbox")
     claimed = s.spark.read.parquet(path)
     count = claimed.where("claimed").count()
     if send is not None:
-        receipts = _commit(outbox.send_requests(claimed.where("claimed"), send), state_root, "outbox_receipts")
-        path = _commit(outbox.settle_outbox(claimed, s.spark.read.parquet(receipts), run_ts), state_root, "outbox")
+        sent = outbox.send_requests(claimed.where("claimed"), send).withColumn("claim", claim)
+        receipts = s.spark.read.parquet(_commit(sent, state_root, "outbox_receipts"))
+        path = _commit(outbox.settle_outbox(claimed, receipts, run_ts), state_root, "outbox")
     return FeedRun("outbox_claims", rows_written=count, path=path)
 
 
@@ -139,7 +163,7 @@ def run_cycle(sources: Sources, state_root: str, run_id: str, run_ts: dt.datetim
         except Exception as e:
             r, err = FeedRun(name), f"{type(e).__name__}: {e}"
         end = start + dt.timedelta(seconds=time.perf_counter() - t0)
-        rows.append((run_id, i, name, start, end, r.rows_read, r.rows_written, r.deleted, err))
+        rows.append((run_id, i, name, start, end, r.rows_read, r.rows_written, r.inserted, r.updated, r.deleted, err))
     return sources.spark.createDataFrame(rows, STEP_SCHEMA)
 
 
@@ -164,13 +188,16 @@ def run_log(steps: DataFrame) -> DataFrame:
                     F.when(F.size("_errors") > 0, F.array_sort("_errors")).alias("errors"), status.alias("status"))
 
 
-def sync_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run one full cycle into a new state folder; return each feed's outcome."""
+def sync_cycle(spark: SparkSession, source_dir: str, send: Callable[[dict], str] | None = None) -> DataFrame:
+    """Run one full cycle into a new state folder; return each feed's outcome.
+
+    With ``send``, the cycle also sends the service-order requests that it claims.
+    """
     state = work_dir(spark, "sync-state")
-    steps = run_cycle(Sources(spark, source_dir), state, run_id=state.rsplit("-", 1)[-1])
+    steps = run_cycle(Sources(spark, source_dir), state, run_id=state.rsplit("-", 1)[-1], send=send)
     return spark.read.parquet(snapshots.commit(steps, f"{state}/runs"))
 
 
-def run_log_of_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_log_of_cycle(spark: SparkSession, source_dir: str, send: Callable[[dict], str] | None = None) -> DataFrame:
     """Run one full cycle and return its run-log row."""
-    return run_log(sync_cycle(spark, source_dir))
+    return run_log(sync_cycle(spark, source_dir, send))

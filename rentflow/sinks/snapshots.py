@@ -12,13 +12,21 @@ parts instead: each run writes only its new rows to one part folder named
 after the cursor it started from, and the table is the union of its
 complete parts.  A re-run from the same cursor rewrites the same part, so a
 failed run never leaves duplicates behind.
+
+Tables that change in few months are split: a snapshot holds only the months
+that were written again, and an index, itself a numbered snapshot, names the
+folder of every month.  Until the new index is complete, readers see the old
+table; months that nothing touched keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentflow.operators.merge import CHANGES
+
 _PREFIX = "v"
 _PART = "part-"
 
@@ -63,8 +71,8 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def commit(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot and return its path."""
+def commit(df: DataFrame, root: str, split_by: str | None = None) -> str:
+    """Write ``df`` as the next snapshot, in one folder per value of ``split_by`` if given, and return its path."""
     spark = df.sparkSession
     versions = _complete_versions(spark, root)
     fs, _ = _fs(spark, root)
@@ -72,10 +80,53 @@ def commit(df: DataFrame, root: str) -> str:
     while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_PREFIX}{n:06d}")):
         n += 1
     path = f"{root.rstrip('/')}/{_PREFIX}{n:06d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*([split_by] if split_by else [])).parquet(path)
     return path
 
 
+def commit_changes(merged: DataFrame, root: str, split_by: str | None = None) -> tuple[str, dict[str, int]]:
+    """Write a merge's rows (see :func:`rentflow.operators.merge.merged`) as the next snapshot.
+
+    The rows are counted by ``change`` while they are written, nothing is read
+    again.  The counts are returned, and written as one row under ``changes``,
+    in a folder with the snapshot's number.
+    """
+    counts = Observation("changes")
+    seen = merged.observe(counts, *[F.count_if(F.col("change") == c).alias(c) for c in CHANGES])
+    path = commit(seen.where("change <> 'deleted'").drop("change"), root, split_by)
+    report = {c: int(counts.get[c]) for c in CHANGES}
+    merged.sparkSession.createDataFrame([tuple(report.values())], ", ".join(f"{c} bigint" for c in CHANGES)) \
+          .write.parquet(f"{root.rstrip('/')}/changes/{path.rsplit('/', 1)[-1]}")
+    return path, report
+
+
+def split_index(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each part of a split table lies under ``root``, by value."""
+    path = latest_snapshot(spark, f"{root.rstrip('/')}/index")
+    return {} if path is None else {r.value: r.folder for r in spark.read.parquet(path).collect()}
+
+
+def read_split(spark: SparkSession, root: str, schema: T.StructType, values: set[str] | None = None) -> DataFrame:
+    """A split table, or only the parts of some ``values``."""
+    folders = [f"{root.rstrip('/')}/{folder}" for value, folder in split_index(spark, root).items()
+               if values is None or value in values]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def replace_parts(merged: DataFrame, root: str, split_by: str, values: set[str]) -> dict[str, int]:
+    """Write a merge of the parts of ``values`` in their place; return its counts by change."""
+    spark = merged.sparkSession
+    index = {value: folder for value, folder in split_index(spark, root).items() if value not in values}
+    path, counts = commit_changes(merged, root, split_by)
+    fs, p = _fs(spark, path)
+    for entry in fs.listStatus(p):
+        name = entry.getPath().getName()
+        if name.startswith(f"{split_by}="):
+            index[name.split("=", 1)[1]] = f"{path.rsplit('/', 1)[-1]}/{name}"
+    commit(spark.createDataFrame(sorted(index.items()), "value string, folder string").coalesce(1), f"{root.rstrip('/')}/index")
+    return counts
+
+
 def write_part(df: DataFrame, root: str, name: str) -> str:
     """Write (or rewrite) the part ``name`` of an append-only table and return its path."""
     path = f"{root.rstrip('/')}/{_PART}{name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -223,3 +224,45 @@ def test_stream_mirror_keeps_one_row_per_row_id_across_batches(spark):
     run()
     got = streams.read_movement_mirror(spark, f"{work}/mirror")
     assert sorted(r.row_id for r in got.collect()) == [1, 2, 3]
+
+
+def counts_beside(spark, root: str, snapshot: str) -> dict[str, int]:
+    return spark.read.parquet(f"{root}/changes/{snapshot}").first().asDict()
+
+
+def test_counts_of_a_merge_are_written_beside_the_mirror(spark):
+    state = tempfile.mkdtemp(prefix="counts-")
+
+    def run(keys):
+        rows = spark.createDataFrame([(k, str(k)) for k in keys], "id int, name string")
+        return feeds.run_full_feed(spark, "things", rows, state, ["id"], delete_missing=True)
+
+    first, second, third = run([1, 2, 3, None]), run([2, 3, None, 4]), run([])
+    assert (first.inserted, first.updated, first.deleted) == (4, 0, 0)
+    assert (second.rows_read, second.rows_written, second.inserted, second.updated, second.deleted) == (4, 4, 1, 3, 1)
+    assert counts_beside(spark, f"{state}/things", "v000002") == {"inserted": 1, "updated": 3, "kept": 0, "deleted": 1}
+    assert third.path == second.path and third.rows_written == 0
+    assert sorted(r.id or 0 for r in spark.read.parquet(second.path).collect()) == [0, 2, 3, 4]
+
+
+def test_window_feed_rewrites_only_the_months_it_touches(spark):
+    state = tempfile.mkdtemp(prefix="months-")
+    root = f"{state}/bills"
+
+    def run(*rows):
+        table = spark.createDataFrame([(i, n, dt.date.fromisoformat(d) if d else None) for i, n, d in rows],
+                                      "row_id int, number string, issued_on date")
+        return feeds.run_window_feed(spark, "bills", table, state, ["number"], "issued_on")
+
+    first = run((1, "a", "2026-05-01"), (2, "b", "2026-06-01"), (3, "c", "2026-07-01"), (4, "c", "2026-07-02"), (5, "d", None))
+    before = snapshots.split_index(spark, root)
+    assert (first.rows_read, first.inserted) == (5, 4) and set(before) == {"2026-05", "2026-06", "2026-07", "none"}
+    # Number b moves from June, which is left empty, to August; c changes in place.
+    second = run((6, "b", "2026-08-01"), (7, "c", "2026-07-03"))
+    after = snapshots.split_index(spark, root)
+    assert set(after) == {"2026-05", "2026-07", "2026-08", "none"}
+    assert after["2026-05"] == before["2026-05"] and after["none"] == before["none"] and after["2026-07"] != before["2026-07"]
+    assert (second.inserted, second.updated) == (0, 2)
+    mirror = feeds.read_mirror(spark, second)
+    assert sorted((r.number, r.row_id) for r in mirror.collect()) == [("a", 1), ("b", 6), ("c", 7), ("d", 5)]
+    assert run().rows_read == 0 and snapshots.split_index(spark, root) == after

@@ -64,7 +64,7 @@ def test_run_status_by_failed_feeds(spark):
 
     def steps(errors):
         return spark.createDataFrame(
-            [("r", i, f"f{i}", t0, t0 + dt.timedelta(seconds=i), 1, 1, 0, e) for i, e in enumerate(errors)],
+            [("r", i, f"f{i}", t0, t0 + dt.timedelta(seconds=i), 1, 1, 1, 0, 0, e) for i, e in enumerate(errors)],
             sync.STEP_SCHEMA)
 
     assert sync.run_log(steps([None, None])).first().status == "success"
@@ -95,3 +95,72 @@ def test_later_cycles_see_new_rows_and_settle_their_requests(spark, small_dir):
     assets = spark.read.parquet(snapshots.latest_snapshot(spark, f"{state}/crm_assets"))
     assert assets.count() == s.crm_assets.count() + 1
     assert assets.where("erp_contract IS NOT NULL").count() > 0
+
+
+STEPS = {name: (name, fn) for name, fn in sync.CYCLE}
+
+
+def written(spark, state: str, name: str):
+    return spark.read.parquet(snapshots.latest_snapshot(spark, f"{state}/{name}"))
+
+
+def test_edits_between_cycles_arrive_and_fields_set_by_the_sync_stay(spark, small_dir):
+    s = Sources(spark, small_dir)
+    state = tempfile.mkdtemp(prefix="cycle-edits-")
+    steps = tuple(STEPS[n] for n in ("crm_contract_dates", "crm_asset_links", "crm_asset_status"))
+    sync.run_cycle(s, state, "first", steps=steps)
+    contracts, assets = (written(spark, state, n).collect() for n in ("crm_contracts", "crm_assets"))
+    dated = next(r.id for r in contracts if r.dated)
+    linked = next(r.id for r in assets if r.updated_at == sync.RUN_TS and r.contract_id)
+    free, gone = [r.id for r in assets if r.updated_at != sync.RUN_TS][:2]
+
+    def edit(table, column, record, value):
+        return table.withColumn(column, F.when(F.col("id") == record, F.lit(value)).otherwise(F.col(column)))
+
+    # Made-up edits: of a term, a serial number, a link of an asset that is not out, and a row removed.
+    later = s.with_tables(
+        crm_contracts=edit(s.crm_contracts, "period_months", dated, 99),
+        crm_assets=edit(edit(s.crm_assets, "serial_number", linked, "EDITED"), "contract_id", free, "by hand").where(F.col("id") != gone))
+    out = sync.run_cycle(later, state, "second", steps=steps)
+    assert [r.error for r in out.collect()] == [None] * 3
+    now = {r.id: r for r in written(spark, state, "crm_contracts").collect()}
+    before = {r.id: r for r in contracts}
+    assert now[dated].period_months == 99 and now[dated].start_date == before[dated].start_date
+    now = {r.id: r for r in written(spark, state, "crm_assets").collect()}
+    before = {r.id: r for r in assets}
+    assert now[linked].serial_number == "EDITED" and now[linked].contract_id == before[linked].contract_id
+    assert now[free].contract_id == "by hand" and set(before) - set(now) == {gone}
+    # A failed extract leaves the mirror alone.
+    sync.run_cycle(s.with_tables(crm_assets=s.crm_assets.limit(0)), state, "third", steps=steps)
+    assert written(spark, state, "crm_assets").count() == len(now)
+
+
+@pytest.mark.parametrize("stopped_at", ["send_requests", "settle_outbox"])
+def test_an_interrupted_cycle_is_made_good_by_the_next(spark, small_dir, monkeypatch, stopped_at):
+    s, state = Sources(spark, small_dir), tempfile.mkdtemp(prefix="cycle-stopped-")
+    orders = tempfile.mkdtemp(prefix="orders-")
+
+    def receiver(request: dict) -> str:
+        """Creates one order per request id and counts how often it was asked (made up for the test)."""
+        with open(f"{orders}/{request['request_id']}", "a") as f:
+            f.write("x")
+        return f"OS: {len(request['request_id'])}"
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sync.outbox, stopped_at, stopped)
+        out = sync.run_cycle(s, state, "stopped", steps=(STEPS["outbox_claims"],), send=receiver)
+        assert out.first().error == "RuntimeError: stopped"
+    claimed = {r.request_id for r in written(spark, state, "outbox").where("claimed").collect()}
+    assert claimed
+    out = sync.run_cycle(s, state, "next", steps=(STEPS["outbox_claims"],), send=receiver)
+    assert out.first().error is None
+    queue = {r.request_id: r for r in written(spark, state, "outbox").collect()}
+    assert {queue[i].status for i in claimed} == {"criada"} and all(queue[i].order_number == str(len(i)) for i in claimed)
+    asked = {i: len(open(f"{orders}/{i}").read()) for i in claimed}
+    assert set(asked.values()) == {1}
+    # Requests that another worker claimed are left to it.
+    others = {r.request_id for r in s.outbox.where("status = 'processando'").collect()}
+    assert {queue[i].status for i in others} <= {"processando"}
