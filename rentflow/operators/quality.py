@@ -196,9 +196,25 @@ def key_overlap(left_keys: DataFrame, right_keys: DataFrame, keys: list[str]) ->
             .select(*keys, F.coalesce("_in", F.lit(False)).alias("in_right")))
 
 
-def reconcile_totals(actual: DataFrame, control: DataFrame) -> DataFrame:
-    """Absolute and percentage difference of computed figures from control totals, by metric."""
-    j = actual.select("metric", F.col("value").cast("double").alias("actual")).join(
-        control.select("metric", F.col("value").cast("double").alias("control")), "metric", "full_outer")
-    return j.select("metric", "actual", "control", (F.col("actual") - F.col("control")).alias("difference"),
-                    F.try_divide((F.col("actual") - F.col("control")) * 100.0, F.col("control")).alias("difference_pct"))
+def reconcile_totals(actual: DataFrame, control: DataFrame, keys: tuple[str, ...] = ("metric",),
+                     tolerance_pct: float = 0.1) -> DataFrame:
+    """Absolute and percentage difference of computed figures from control totals, by ``keys``.
+
+    ``within`` tells whether the difference is at most ``tolerance_pct`` percent of
+    the control total; it is NULL where either side is missing.
+    """
+    def side(figures: DataFrame, name: str) -> DataFrame:
+        return figures.select(*keys, F.col("value").cast("double").alias(name))
+
+    j = side(actual, "actual").join(side(control, "control"), list(keys), "full_outer")
+    difference = F.col("actual") - F.col("control")
+    return j.select(*keys, "actual", "control", difference.alias("difference"),
+                    F.try_divide(difference * 100.0, F.col("control")).alias("difference_pct"),
+                    (F.abs(difference) * 100.0 <= F.abs("control") * tolerance_pct).alias("within"))
+
+
+def latest_statements(control_totals: DataFrame) -> DataFrame:
+    """The last official figure of every contract and metric; one without a value says nothing."""
+    last = F.max_by("value", F.struct("stated_on", "control_id"))
+    return (control_totals.where(F.col("value").isNotNull())
+                          .groupBy(key("contract_id").alias("contract_id"), "metric").agg(last.alias("value")))

@@ -82,6 +82,15 @@ def useful_life(life_months: str | Column = "life_months",
     return F.coalesce(stated.try_cast("int"), default)
 
 
+def value_lost(by: Column) -> Column:
+    """Depreciation of a cleaned register row at a date, as :func:`depreciation` explains it."""
+    life, cost = useful_life(), F.col("total_cost")
+    life_used = F.when(life == 0, F.lit(DEFAULT_LIFE_MONTHS)).otherwise(life)
+    months = calendar_months("purchased_on", by)
+    lost = F.round(F.least(cost, cost * months / life_used), 2).cast("decimal(18,2)")
+    return F.when(cost.isNotNull() & F.col("purchased_on").isNotNull(), lost)
+
+
 def depreciation(clean: DataFrame, as_of: str | dt.date = "2026-09-30") -> DataFrame:
     """Straight-line depreciation and net value at ``as_of`` per cleaned row.
 
@@ -90,17 +99,13 @@ def depreciation(clean: DataFrame, as_of: str | dt.date = "2026-09-30") -> DataF
     life of 0 read as 60.  A purchase after ``as_of`` gives negative months
     and negative depreciation.  No date or no cost gives NULL.
     """
-    life = useful_life()
     months = calendar_months("purchased_on", lit_date(as_of))
     cost = F.col("total_cost")
-    life_used = F.when(F.col("life_months") == 0, F.lit(DEFAULT_LIFE_MONTHS)).otherwise(F.col("life_months"))
-    known = cost.isNotNull() & F.col("purchased_on").isNotNull()
-    d = F.round(F.least(cost, cost * F.col("months") / life_used), 2).cast("decimal(18,2)")
     return (clean.withColumn("category", category())
-                 .withColumn("life_months", life)
+                 .withColumn("depreciation", value_lost(lit_date(as_of)))
+                 .withColumn("life_months", useful_life())
                  .withColumn("months", months.cast("int"))
-                 .withColumn("depreciation", F.when(known, d))
-                 .withColumn("net_value", F.when(known, F.greatest(F.lit(0).cast("decimal(18,2)"),
+                 .withColumn("net_value", F.when(F.col("depreciation").isNotNull(), F.greatest(F.lit(0).cast("decimal(18,2)"),
                                                                    cost - F.col("depreciation"))
                                                .cast("decimal(18,2)"))))
 

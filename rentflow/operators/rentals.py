@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions.codes import SEND, not_retired
+from rentflow.functions.codes import RETURN, SEND, not_retired
 from rentflow.functions.dates import calendar_months, lit_date
-from rentflow.functions.text import is_blank, key
+from rentflow.functions.text import blank_to_null, is_blank, key
 from rentflow.operators.common import zero_if_null
 from rentflow.operators.positions import normalized_movements
 from rentflow.operators.prices import plan_key, three_key_price_sums
@@ -44,6 +44,29 @@ def rental_periods(movements: DataFrame, as_of: str | dt.date) -> DataFrame:
         F.datediff(F.coalesce("ended_on", lit_date(as_of)), "moved_on").alias("days"))
 
 
+def custody_breaks(movements: DataFrame) -> DataFrame:
+    """Every movement that can't follow its asset's movement before it, with the ``problem`` and that movement.
+
+    ``sent_while_out`` follows another send, ``returned_while_in`` follows a return
+    or nothing, and ``returned_elsewhere`` comes back from another contract than
+    the asset was sent to.  Movements that are neither a send nor a return,
+    or lack an asset or a date, are left out.
+    """
+    moves = (_dated_movements(movements).where(F.col("direction").isin(SEND, RETURN))
+             .withColumn("contract_id", blank_to_null("contract_id")))
+    once = (moves.withColumn("_repeat", F.lag("row_id").over(_by_asset()).eqNullSafe(F.col("row_id")))
+                 .where(~F.col("_repeat")))
+    before = F.lag(F.struct("direction", "row_id", "contract_id")).over(_by_asset())
+    sent_before = F.coalesce(F.col("_before.direction") == SEND, F.lit(False))
+    elsewhere = ~F.col("_before.contract_id").eqNullSafe(F.col("contract_id"))
+    problem = (F.when((F.col("direction") == SEND) & sent_before, F.lit("sent_while_out"))
+                .when((F.col("direction") == RETURN) & ~sent_before, F.lit("returned_while_in"))
+                .when((F.col("direction") == RETURN) & elsewhere, F.lit("returned_elsewhere")))
+    return once.withColumn("_before", before).withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        "row_id", "asset_id", "contract_id", "moved_on", "problem", F.col("_before.row_id").alias("previous_row_id"),
+        F.col("_before.contract_id").alias("previous_contract_id"))
+
+
 def _priced(uses: DataFrame, price_lines: DataFrame) -> DataFrame:
     """``uses`` with ``price``: the summed lines on its contract, product and plan; 0 without any."""
     prices = three_key_price_sums(price_lines)
@@ -79,7 +102,7 @@ def _month(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
-def _expected_rent(movements: DataFrame, assets: DataFrame, price_lines: DataFrame, last_month: Column) -> DataFrame:
+def expected_rent(movements: DataFrame, assets: DataFrame, price_lines: DataFrame, last_month: Column) -> DataFrame:
     """Per contract and month with assets out at its end: how many, and their monthly price.
 
     An asset's last movement of a month decides where it is until the next
@@ -115,7 +138,7 @@ def rent_billing_gap(contracts: DataFrame, movements: DataFrame, assets: DataFra
     ``as_of`` is the last day of the last month reported.
     """
     last_month = _month(lit_date(as_of))
-    expected = _expected_rent(movements, assets, price_lines, last_month)
+    expected = expected_rent(movements, assets, price_lines, last_month)
     billed = (invoices.select(key("contract_id").alias("contract_id"), _month("issued_on").alias("month"), "amount")
                       .where(F.col("month") <= last_month)
                       .groupBy("contract_id", "month").agg(zero_if_null(F.sum("amount")).alias("billed")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.functions.text import extract_order_number
 from rentflow.operators import crm, dossier, edits, outbox, portfolio, positions, prices
 from rentflow.plans.feeds import RUN_TS
 from rentflow.session import work_dir
@@ -88,6 +89,12 @@ def crm_sync_with_edits(spark: SparkSession, source_dir: str) -> DataFrame:
         edits.field_values(assets, "asset", edits.ASSET_FIELDS))
 
 
+def order_number_from_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order number that every saved ERP reply names, or N/A."""
+    return Sources(spark, source_dir).table("erp_replies").select(
+        "reply_id", "request_id", "body", extract_order_number("body").alias("order_number"))
+
+
 def request_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settle service-order requests from the ERP replies at hand; the written queue, with accepted replies counted."""
     s = Sources(spark, source_dir)

@@ -149,7 +149,9 @@ def run_window_feed(spark: SparkSession, feed: str, window_rows: DataFrame, stat
         return FeedRun(feed, **where)
     target = snapshots.read_split(spark, mirror_root, schema, months)
     changes = merge.merged(target, rows, keys, run_ts).withColumn("month", _month(date_col))
-    return _counted(feed, int(read.get["rows"]), snapshots.replace_parts(changes, mirror_root, "month", months), **where)
+    path, counts = snapshots.commit_changes(changes, mirror_root, "month")
+    snapshots.replace_parts(path, mirror_root, "month", months, spark)
+    return _counted(feed, int(read.get["rows"]), counts, **where)
 
 
 def run_full_feed(spark: SparkSession, feed: str, rows: DataFrame, state_root: str, keys: list[str],

@@ -11,6 +11,9 @@ from rentflow.functions.dates import parse_loose_date
 from rentflow.functions.text import is_blank
 from rentflow.operators import listings
 from rentflow.plans.feeds import AS_OF, service_order_ingest
+from rentflow.session import work_dir
+from rentflow.sinks.files import write_dataset
+from rentflow.sources.api_records import json_records, normalize_api_assets, rejected_payloads
 from rentflow.sources.tables import Sources
 
 # What the listing pages are asked for: orders newly opened, those of a range of customers, the visits of a
@@ -41,6 +44,14 @@ def open_service_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return listings.open_orders(service_order_ingest(spark, source_dir), AS_OF, 60)
 
 
+def api_asset_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Asset rows from the landed API payloads; rejected payloads are written beside them with the reason."""
+    payloads = Sources(spark, source_dir).table("api_payloads")
+    root = work_dir(spark, "api-assets")
+    rejected_payloads(payloads).write.parquet(f"{root}/rejected-payloads")
+    return write_dataset(normalize_api_assets(json_records(payloads)), f"{root}/assets")
+
+
 def listing_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both seven-cell layouts over every landed page, tagged with the layout name.
 

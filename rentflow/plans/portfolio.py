@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import customers, portfolio, positions, prices, register, rentals
+from rentflow.operators import customers, portfolio, positions, prices, register, rentals, results
+from rentflow.plans.feeds import service_order_rows
 from rentflow.sources.tables import Sources
 
 # Start of the reporting season used by the billing figures.
@@ -152,3 +153,26 @@ def rent_billing_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per contract and month: the rent its assets should bring against what was invoiced."""
     s = Sources(spark, source_dir)
     return rentals.rent_billing_gap(s.contracts, s.movements, s.assets, s.price_lines, s.invoices, AS_OF)
+
+
+def custody_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every movement that can't follow the asset's movement before it."""
+    return rentals.custody_breaks(Sources(spark, source_dir).movements)
+
+
+def contract_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each contract has earned after supplier bills, commission and the wear of its assets."""
+    s = Sources(spark, source_dir)
+    return results.contract_result(s.invoices, s.payables, s.movements, register.clean_asset_register(s.asset_register), AS_OF)
+
+
+def contract_service_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service orders per contract against the days its assets were out."""
+    s = Sources(spark, source_dir)
+    return results.contract_service_load(service_order_rows(s), s.movements, AS_OF)
+
+
+def recurring_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by month, how recurring rent moved: customers gained and lost, growth and shrinkage."""
+    s = Sources(spark, source_dir)
+    return results.recurring_revenue_bridge(s.contracts, s.movements, s.assets, s.price_lines, AS_OF)

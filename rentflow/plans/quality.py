@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions.codes import SEND, is_settled
 from rentflow.functions.text import is_blank, key
-from rentflow.operators import prices, quality
+from rentflow.operators import portfolio, prices, quality
 from rentflow.operators.common import checked_broadcast, distinct_top_n, top_n
 from rentflow.operators.positions import last_movement_per_contract
 from rentflow.operators.prices import plan_key
@@ -128,3 +128,14 @@ def ordered_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(name).alias("sample"), F.col("rank").cast("int").alias("rank"), "row_id")
         for name, rows in samples.items()])
+
+
+def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assets on rent and monthly value of every contract against the last official figures, within 0.1 percent."""
+    s = Sources(spark, source_dir)
+    value = portfolio.contract_monthly_value(s.contracts, s.movements, s.assets, s.price_lines, s.invoices)
+    figures = F.inline(F.array(
+        F.struct(F.lit("assets").alias("metric"), F.col("asset_count").cast("double").alias("value")),
+        F.struct(F.lit("monthly_value").alias("metric"), F.col("monthly_value").cast("double").alias("value"))))
+    return quality.reconcile_totals(value.select("contract_id", figures),
+                                    quality.latest_statements(s.table("control_totals")), ("contract_id", "metric"))

@@ -13,10 +13,10 @@ after the cursor it started from, and the table is the union of its
 complete parts.  A re-run from the same cursor rewrites the same part, so a
 failed run never leaves duplicates behind.
 
-Tables that change in few months are split: a snapshot holds only the months
-that were written again, and an index, itself a numbered snapshot, names the
-folder of every month.  Until the new index is complete, readers see the old
-table; months that nothing touched keep their files.
+Tables that change in few places are split, by month or by a hash of the key:
+a snapshot holds only the parts that were written again, and an index, itself a
+numbered snapshot, names the folder of every part.  Until the new index is
+complete, readers see the old table; parts that nothing touched keep their files.
 """
 
 from __future__ import annotations
@@ -113,18 +113,15 @@ def read_split(spark: SparkSession, root: str, schema: T.StructType, values: set
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def replace_parts(merged: DataFrame, root: str, split_by: str, values: set[str]) -> dict[str, int]:
-    """Write a merge of the parts of ``values`` in their place; return its counts by change."""
-    spark = merged.sparkSession
+def replace_parts(path: str, root: str, split_by: str, values: set[str], spark: SparkSession) -> None:
+    """Let the parts of a written snapshot take the place of those of ``values``."""
     index = {value: folder for value, folder in split_index(spark, root).items() if value not in values}
-    path, counts = commit_changes(merged, root, split_by)
     fs, p = _fs(spark, path)
     for entry in fs.listStatus(p):
         name = entry.getPath().getName()
         if name.startswith(f"{split_by}="):
             index[name.split("=", 1)[1]] = f"{path.rsplit('/', 1)[-1]}/{name}"
     commit(spark.createDataFrame(sorted(index.items()), "value string, folder string").coalesce(1), f"{root.rstrip('/')}/index")
-    return counts
 
 
 def write_part(df: DataFrame, root: str, name: str) -> str:

@@ -37,19 +37,36 @@ ASSET_FIELDS = {
 FALLBACKS = {"id": "equipamento", "cliente": "local"}
 
 
+def _opened(payloads: DataFrame, body_col: str, envelope: str | None) -> DataFrame:
+    """Payloads with their ``_records`` and the ``reason`` why there are none, NULL where there are."""
+    body = F.col(body_col)
+    if envelope is not None:
+        body = F.get_json_object(body, f"$.{envelope}")
+    reason = (F.when(F.coalesce(F.trim(F.col(body_col)), F.lit("")) == "", F.lit("no text"))
+               .when(F.get_json_object(F.col(body_col), "$").isNull(), F.lit("broken text"))
+               .when(F.json_array_length(body).isNull(), F.lit("not a list"))
+               .when(F.json_array_length(body) == 0, F.lit("empty list"))
+               .when(F.from_json(body, RECORDS).isNull(), F.lit("not a list of records")))
+    return payloads.withColumn("reason", reason).withColumn("_records", F.from_json(body, RECORDS))
+
+
 def json_records(payloads: DataFrame, body_col: str = "body", envelope: str | None = None,
                  keep: list[str] | None = None) -> DataFrame:
     """One row per record (a ``record`` map) of every payload.
 
-    With ``envelope``, the array sits under that key of a JSON object; a
-    payload without the key gives no rows.
+    With ``envelope``, the array sits under that key of a JSON object.  Payloads
+    that give no rows are those of :func:`rejected_payloads`.
     """
-    body = F.col(body_col)
-    if envelope is not None:
-        body = F.get_json_object(body, f"$.{envelope}")
-    parsed = F.from_json(body, RECORDS)
-    exploded = payloads.select(*(keep or []), F.explode(F.coalesce(parsed, F.array().cast(RECORDS))).alias("record"))
-    return exploded
+    opened = _opened(payloads, body_col, envelope).where(F.col("reason").isNull())
+    return opened.select(*(keep or []), F.explode("_records").alias("record")).where(F.col("record").isNotNull())
+
+
+def rejected_payloads(payloads: DataFrame, body_col: str = "body", envelope: str | None = None) -> DataFrame:
+    """The payloads without records, as landed, with the ``reason``.
+
+    A payload that was cut off is rejected whole, so that it can be fetched again.
+    """
+    return _opened(payloads, body_col, envelope).where(F.col("reason").isNotNull()).drop("_records")
 
 
 def _text(m: Column, k: str) -> Column:

@@ -11,25 +11,29 @@ duplicates it.
   the row-id column within the batch's range (Parquet statistics skip the
   rest of an append-only log) against the batch's keys, so the mirror is
   never shuffled, and readers need no de-duplication.
-* Positions are one row per asset: a batch ranks its own latest movement per
-  asset against the previous positions of those assets only, so a back-dated
-  movement never replaces a newer one; the positions of assets the batch did
-  not move are carried over without being shuffled.
+* Positions are one row per asset, in buckets by a hash of the asset.  A batch
+  ranks its own latest movement per asset against the stored ones and writes
+  again only the buckets of the assets it moves, so a back-dated movement never
+  replaces a newer one.  A batch applied twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentflow.operators.common import checked_broadcast
 from rentflow.operators.feeds import MOVEMENT_COLUMNS
 from rentflow.operators.positions import latest_first, last_movement
+from rentflow.session import checkpoint_root
 from rentflow.sinks import snapshots
 from rentflow.sources.schemas import SCHEMAS
 
 POSITION_COLUMNS = ("asset_id", "row_id", "contract_id", "direction", "moved_on", "seq")
+POSITIONS = T.StructType([f for c in POSITION_COLUMNS for f in SCHEMAS["movements"] if f.name == c])
+BUCKETS = 16
 
 
 def read_movement_stream(spark: SparkSession, folder: str,
@@ -84,30 +88,30 @@ def read_movement_mirror(spark: SparkSession, mirror_root: str) -> DataFrame:
     return spark.read.parquet(*folders).select(*MOVEMENT_COLUMNS)
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("asset_id"), F.lit(buckets)).cast("string")
+
+
 def start_position_stream(stream: DataFrame, state_root: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep each asset's latest movement in a state table as movements arrive."""
+                          available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep each asset's latest movement in a state table as movements arrive.
+
+    ``buckets`` must stay the same for the life of a state table; about one per
+    100 MB of positions keeps the files of a good size.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = f"{state_root}/v{batch_id + 1:06d}"
-        if snapshots.is_complete(spark, version):
+        checkpoint_root(spark)
+        fresh = last_movement(batch).select(*POSITION_COLUMNS).checkpoint(eager=True)
+        touched = {r.bucket for r in fresh.select(_bucket(buckets).alias("bucket")).distinct().collect()}
+        if not touched:
             return
-        fresh = last_movement(batch).select(*POSITION_COLUMNS)
-        before = snapshots.latest_snapshot(spark, state_root, below=batch_id + 1)
-        if before is None:
-            current = fresh
-        else:
-            # Only assets the batch moved can change: the others are kept as
-            # they are, and just the touched assets are ranked again.
-            old = spark.read.parquet(before)
-            touched = checked_broadcast(fresh.select("asset_id"))
-            kept = old.join(touched, "asset_id", "left_anti")
-            again = old.join(touched, "asset_id", "left_semi").unionByName(fresh)
-            w = Window.partitionBy("asset_id").orderBy(*latest_first())
-            ranked = (again.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                           .select(*POSITION_COLUMNS))
-            current = kept.unionByName(ranked)
-        current.write.mode("overwrite").parquet(version)
+        stored = snapshots.read_split(spark, state_root, POSITIONS, touched)
+        ranked = F.row_number().over(Window.partitionBy("asset_id").orderBy(*latest_first()))
+        current = (stored.unionByName(fresh).withColumn("_rn", ranked).where("_rn = 1")
+                         .select(*POSITION_COLUMNS, _bucket(buckets).alias("bucket")))
+        path = snapshots.commit(current, state_root, "bucket")
+        snapshots.replace_parts(path, state_root, "bucket", touched, spark)
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -115,8 +119,4 @@ def start_position_stream(stream: DataFrame, state_root: str, checkpoint: str,
 
 
 def read_positions(spark: SparkSession, state_root: str) -> DataFrame:
-    path = snapshots.latest_snapshot(spark, state_root)
-    if path is None:
-        return spark.createDataFrame([], "asset_id string, row_id bigint, contract_id string, "
-                                         "direction string, moved_on date, seq int")
-    return spark.read.parquet(path)
+    return snapshots.read_split(spark, state_root, POSITIONS)
