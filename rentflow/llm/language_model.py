@@ -30,6 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +38,24 @@ from rentflow.llm.common import read_documents, written
 
 # Words of at least this share of the corpus are looked up in the tasks and predicted one by one:
 # at most 1 / share words.
-FREQUENT_SHARE = 5e-6
+FREQUENT_SHARE = 1e-5
 # All other words are predicted by group.  The network's first words are the end of a text and the groups.
 GROUPS = 1_023
 END, FIRST_WORD = 0, 1 + GROUPS
 HIDDEN = 16
-CLASS_SIZE = 128
+CLASS_SIZE = 96
 # Each round of training takes another slice of the training documents; together they take all.
 ROUNDS = 2
-WINDOW, LANES, TRAINING_LANES = 24, 256, 32
-# Windows that a portion of documents is trained in, if it is long enough.
-LEAST_WINDOWS = 80
+WINDOW, LANES = 24, 256
+# Lanes trained side by side: few enough for a portion of documents to give many updates.
+TRAINING_LANES = 64
 LEARNING_RATE, FIRST_SQUARE = 0.05, 1e-6
 # Tokens scored together; distinct words counted together.
 TOKENS_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 400_000
 # Rows of the output layer worked on together, few enough for a processor's cache.
-ROWS_AT_ONCE = 1_024
-# Weights averaged together.
-PIECE = 1 << 16
+ROWS_AT_ONCE = 2_048
+# Weights averaged together, and the most networks that one task averages them over in the first step.
+PIECE, NETWORKS = 1 << 16, 100
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -238,9 +239,7 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
     net = Network(*[w.copy() for w in net])
     if not documents:
         return net
-    # As many lanes as leave enough windows to learn from: wide windows cost less a token.
-    wide = sum(map(len, documents)) // (WINDOW * LEAST_WINDOWS)
-    lanes = Lanes(documents, min(LANES, max(TRAINING_LANES, wide)))
+    lanes = Lanes(documents, TRAINING_LANES)
     squares, grad = [np.full_like(w, FIRST_SQUARE) for w in net], Network(*[np.zeros_like(w) for w in net])
     h = np.zeros((HIDDEN, lanes.tokens.shape[1]), dtype=np.float32)
 
@@ -305,13 +304,19 @@ def held_out(id_col: Column | str = "doc_id") -> Column:
 
 
 def _average(nets: DataFrame) -> np.ndarray | None:
-    """Weighted mean of the partitions' weights, each piece of them by itself."""
+    """Weighted mean of the partitions' weights, each piece of them by itself.
+
+    Groups of partitions are averaged first and their means after that, so no
+    task holds a piece of every partition's network.
+    """
     def mean(frame: pd.DataFrame) -> pd.DataFrame:
         total = frame["weight"].sum()
         sums = sum(np.frombuffer(w, dtype=np.float32) * (n / total) for w, n in zip(frame["weights"], frame["weight"]))
-        return pd.DataFrame({"piece": frame["piece"][:1], "weights": [sums.astype(np.float32).tobytes()]})
+        return pd.DataFrame({"piece": frame["piece"][:1], "weight": [total], "weights": [sums.astype(np.float32).tobytes()]})
 
-    rows = nets.groupBy("piece").applyInPandas(mean, "piece int, weights binary").toPandas()  # one network in all
+    schema = "piece int, weight double, weights binary"
+    groups = nets.groupBy("piece", F.floor(F.col("part") / NETWORKS)).applyInPandas(mean, schema)
+    rows = groups.groupBy("piece").applyInPandas(mean, schema).toPandas()  # one network in all
     return np.frombuffer(b"".join(rows.sort_values("piece")["weights"]), dtype=np.float32) if len(rows) else None
 
 
@@ -336,10 +341,10 @@ def train(training: DataFrame, frequent: dict[bytes, int], groups: np.ndarray, d
             if seen:
                 flat = np.concatenate([w.ravel() for w in net])
                 pieces = [flat[i:i + PIECE].tobytes() for i in range(0, len(flat), PIECE)]
-                yield pd.DataFrame({"piece": range(len(pieces)), "weight": float(seen), "weights": pieces})
+                yield pd.DataFrame({"part": TaskContext.get().partitionId(), "piece": range(len(pieces)), "weight": float(seen), "weights": pieces})
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        flat = _average(part.mapInPandas(learn, "piece int, weight double, weights binary"))
+        flat = _average(part.mapInPandas(learn, "part int, piece int, weight double, weights binary"))
         if flat is not None:
             ends = np.cumsum([w.size for w in model.network])[:-1]
             model = model._replace(network=Network(*[f.reshape(w.shape).copy() for f, w in
@@ -378,17 +383,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
         known = {w: math.log10(n + 1) for w, n in frequent.items()}
 
         def finish(rows: list[tuple], tokens: list[np.ndarray]) -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "known", "log_counts", "in_group", "rest"])
+            frame = pd.DataFrame(rows, columns=["doc_id", "unnamed", "held_out", "n_tokens", "known", "log_counts", "in_group", "rest"])
             frame["score"] = score_tokens(model.network, tokens) + frame.pop("in_group")
-            return frame.astype({"doc_id": "Int64"})
+            return frame
 
         rows, tokens, held = [], [], 0
         for batch in batches:
-            for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
+            for doc_id, unnamed, text, out in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["held_out"]):
                 words = words_of(text)
                 logs = [known[w] for w in words if w in known] + [math.log10(documents + 1)]
                 ids, rest = model.encode(words)
-                rows.append((None if pd.isna(doc_id) else int(doc_id), out, len(words) + 1, len(logs) - (not documents),
+                rows.append((doc_id, unnamed, out, len(words) + 1, len(logs) - (not documents),
                              math.fsum(logs), -per_group[rest % GROUPS].sum(), rest))
                 tokens.append(ids)
                 held += len(words) + 1
@@ -398,7 +403,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         if rows:
             yield finish(rows, tokens)
 
-    scored = written(docs.mapInPandas(score, "doc_id long, held_out boolean, n_tokens long, known long, "
+    # A filled id and a flag: pandas would turn a column with NULLs into floats.
+    filled = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text", "held_out")
+    scored = written(filled.mapInPandas(score, "doc_id long, unnamed boolean, held_out boolean, n_tokens long, known long, "
                                              "log_counts double, rest array<bigint>, score double")
                          .withColumn("row", F.monotonically_increasing_id()), "scores")
     looked_up = (scored.select("row", F.explode("rest").alias("hash")).join(counts.select("hash", "n"), "hash")
@@ -406,7 +413,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     base = (F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
             - F.col("n_tokens") * math.log10(total + distinct + 1))
     return scored.drop("rest").join(looked_up, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
         (F.col("score") + F.coalesce("more_logs", F.lit(0.0))).alias("score"))
 
