@@ -22,6 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity("text", scorer) < 0.5)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, and the name of that column, which none of theirs has.
+
+    Ids may be missing or repeat.  The rows are written once, since row numbers
+    may differ when they are computed again.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), "corpus"), name
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every SimHash group: the one with the smallest id.
 
@@ -29,18 +41,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Only texts decide what is a duplicate: different texts that share an id all
     stay, and so do documents without an id, unless their group has one with an id.
     """
-    # Written once, since row numbers may differ when they are computed again.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus")
-    groups = simhash.near_duplicates(rows, id_col="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    groups = simhash.near_duplicates(rows, id_col=row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row")))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that contain no benchmark item, each row judged by its own text whatever its id."""
+    rows, row = numbered(docs)
+    found = decontamination.contained_items(rows, read_table(spark, sf_dir, "benchmark"), id_col=row)
+    return rows.join(found.select(row).distinct(), row, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
