@@ -89,5 +89,10 @@ def direction_label(d: ColumnOrName = "direction") -> Column:
 
 
 def numeric_code(c: ColumnOrName) -> Column:
-    """A text code as a number for ordering; non-numeric codes count as 0."""
-    return F.coalesce(F.trim(_col(c)).try_cast("bigint"), F.lit(0).cast("bigint"))
+    """A text code as a number for ordering, of any length; codes that are not all digits count as 0.
+
+    Without leading zeros a longer number is larger, and equal lengths compare as text.
+    """
+    code = F.trim(_col(c))
+    digits = F.when(code.rlike(r"^[0-9]+\z"), F.regexp_replace(code, "^0+", "")).otherwise(F.lit(""))
+    return F.struct(F.length(digits).alias("length"), digits.alias("digits"))

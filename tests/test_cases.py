@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rentflow.functions.codes import not_retired
+from rentflow.functions.codes import not_retired, numeric_code
 from rentflow.functions.text import extract_order_number
 from rentflow.operators import billing, backlog, portfolio, positions, register, trace
 from rentflow.operators.feeds import invoice_feed, payable_feed
@@ -284,3 +284,9 @@ def test_sources_carry_handed_in_tables_apart_from_the_folder(spark, small_dir):
     t = s.with_tables(positions=derived)
     assert t.provides("positions") and not s.provides("positions")
     assert t.table("positions") is derived and t.contracts.count() == s.contracts.count()
+
+
+def test_long_contract_codes_rank_by_value(spark):
+    codes = ["5", "12345678901234567890", "0099", "x1", None]
+    rows = spark.createDataFrame([(c,) for c in codes], "code string").orderBy(numeric_code("code").desc(), "code").collect()
+    assert [r.code for r in rows] == ["12345678901234567890", "0099", "5", None, "x1"]
