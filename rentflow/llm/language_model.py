@@ -43,7 +43,7 @@ FREQUENT_SHARE = 1e-5
 GROUPS = 1_023
 END, FIRST_WORD = 0, 1 + GROUPS
 HIDDEN = 16
-CLASS_SIZE = 96
+CLASS_SIZE = 160
 # Each round of training takes another slice of the training documents; together they take all.
 ROUNDS = 2
 WINDOW, LANES = 24, 256
@@ -146,15 +146,18 @@ class Network(NamedTuple):
         return states, before, x, candidates
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
-        """Natural log probability of each target; with ``gradient``, sets its output layers and returns the states'."""
+        """Natural log probability of each target.
+
+        With ``gradient``, sets its output layers to those of the mean loss and returns that of the states.
+        """
         kind = targets // CLASS_SIZE
         order = np.argsort(kind.astype(np.int16), kind="stable")
         result = np.empty(len(order) if gradient is None else states.shape, dtype=np.float32)
         if gradient is not None:
-            for change in gradient[2:]:
-                change[...] = 0
-        for i in range(0, len(order), ROWS_AT_ONCE):
-            rows = order[i:i + ROWS_AT_ONCE]
+            gradient.members[...] = 0
+        at_once = ROWS_AT_ONCE if gradient is None else max(1, len(order))
+        for i in range(0, len(order), at_once):
+            rows = order[i:i + at_once]
             inputs = np.ones((len(rows), HIDDEN + 1), dtype=np.float32)
             inputs[:, :HIDDEN] = states[rows]
             result[rows] = self._of_sorted(inputs, kind[rows], targets[rows] % CLASS_SIZE, gradient)
@@ -171,22 +174,22 @@ class Network(NamedTuple):
         within, error = _log_softmax(logits, member, gradient is not None)
         if gradient is None:
             return by_class + within
-        gradient.classes[...] += states.T @ class_error
-        back = class_error @ self.classes[:HIDDEN].T
+        np.matmul(states.T, class_error, out=gradient.classes)
+        back, weights = np.empty_like(states), self.members.transpose(0, 2, 1)
         for c, i, j in groups:
-            gradient.members[c] += states[i:j].T @ error[i:j]
-            back[i:j] += error[i:j] @ self.members[c, :HIDDEN].T
-        return back
+            np.matmul(states[i:j].T, error[i:j], out=gradient.members[c])
+            np.matmul(error[i:j], weights[c], out=back[i:j])
+        return back[:, :HIDDEN] + class_error @ self.classes[:HIDDEN].T
 
 
 def _log_softmax(x: np.ndarray, targets: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each row's target and, if asked for, the loss's gradient by ``x``, which it overwrites."""
+    """Log probability of each row's target and, if asked for, the mean loss's gradient by ``x``, which it overwrites."""
     rows = np.arange(len(x))
     chosen, parts = x[rows, targets], np.exp(x, out=x)  # states lie in (-1, 1), which keeps x small
     total = parts @ np.ones(x.shape[1], dtype=x.dtype)
     if with_error:
-        parts *= (1 / total)[:, None]
-        parts[rows, targets] -= 1
+        parts *= (1 / (total * len(x)))[:, None]
+        parts[rows, targets] -= np.float32(1 / len(x))
     return chosen - np.log(total), parts if with_error else None
 
 
@@ -244,8 +247,12 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
     h = np.zeros((HIDDEN, lanes.tokens.shape[1]), dtype=np.float32)
 
     def update(weights: np.ndarray, change: np.ndarray, square: np.ndarray) -> None:
-        square += change * change
-        weights -= LEARNING_RATE * change / np.sqrt(square)
+        step = change * change
+        square += step
+        np.sqrt(square, out=step)
+        np.divide(change, step, out=step)
+        step *= LEARNING_RATE
+        weights -= step
 
     for a, b, n in lanes.windows():
         inputs, tokens = lanes.inputs[a:b, :n], lanes.tokens[a:b, :n].ravel()
@@ -273,12 +280,11 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
         order = np.argsort(inputs, axis=None, kind="stable")
         ordered = inputs.ravel()[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        rows, scale = ordered[starts], np.float32(1 / max(1, int(used.sum())))
+        rows = ordered[starts]
         weights, square = net.table[rows], squares[0][rows]
-        update(weights, np.add.reduceat(d_x[order], starts) * scale, square)
+        update(weights, np.add.reduceat(d_x[order], starts), square)
         net.table[rows], squares[0][rows] = weights, square
         for weights, change, square in zip(net[1:], grad[1:], squares[1:]):
-            change *= scale
             update(weights, change, square)
     return net
 
@@ -375,12 +381,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     .agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()):  # at most GROUPS rows
         tokens_in[r.group], words_in[r.group] = r.n, r.words
     model = train(training, frequent, tokens_in, documents)
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent))
+    # What each word of the network adds to ``base_score`` before the division; a group's words are looked up later.
+    known = np.zeros(FIRST_WORD + len(model.ids))
+    known[END] = math.log10(documents + 1)
+    known[FIRST_WORD:] = [math.log10(frequent[w] + 1) for w in model.ids]
+    shared = docs.sparkSession.sparkContext.broadcast((model, known))
     per_group = np.log10(tokens_in + words_in + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, frequent = shared.value
-        known = {w: math.log10(n + 1) for w, n in frequent.items()}
+        model, known = shared.value
 
         def finish(rows: list[tuple], tokens: list[np.ndarray]) -> pd.DataFrame:
             frame = pd.DataFrame(rows, columns=["doc_id", "unnamed", "held_out", "n_tokens", "known", "log_counts", "in_group", "rest"])
@@ -390,13 +399,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
         rows, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, unnamed, text, out in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["held_out"]):
-                words = words_of(text)
-                logs = [known[w] for w in words if w in known] + [math.log10(documents + 1)]
-                ids, rest = model.encode(words)
-                rows.append((doc_id, unnamed, out, len(words) + 1, len(logs) - (not documents),
-                             math.fsum(logs), -per_group[rest % GROUPS].sum(), rest))
+                ids, rest = model.encode(words_of(text))
+                rows.append((doc_id, unnamed, out, len(ids), len(ids) - len(rest) - (not documents),
+                             known[ids].sum(), -per_group[rest % GROUPS].sum(), rest))
                 tokens.append(ids)
-                held += len(words) + 1
+                held += len(ids)
                 if held >= TOKENS_AT_ONCE:
                     yield finish(rows, tokens)
                     rows, tokens, held = [], [], 0
