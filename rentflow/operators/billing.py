@@ -92,11 +92,14 @@ def billing_period_summary(invoices: DataFrame, start: str | dt.date = "2026-04-
 
 
 def invoices_by_seller(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Invoice count per non-blank seller, largest first."""
-    inv = invoices.select(key("contract_id").alias("_contract"))
-    return (inv.join(_sellers(contracts), "_contract", "inner")
+    """Invoice count per non-blank seller, largest first.
+
+    Invoices are counted per contract before the join, so it never sees a contract with many of them as a hot key.
+    """
+    per = invoices.groupBy(key("contract_id").alias("_contract")).agg(F.count("*").alias("_invoices"))
+    return (per.join(_sellers(contracts), "_contract", "inner")
                .where(~is_blank("seller_name"))
-               .groupBy("seller_name").agg(F.count("*").cast("bigint").alias("invoices"))
+               .groupBy("seller_name").agg(F.sum("_invoices").cast("bigint").alias("invoices"))
                .orderBy(F.col("invoices").desc(), F.col("seller_name")))
 
 

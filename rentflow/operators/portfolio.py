@@ -207,8 +207,8 @@ def portfolio_lines(contracts: DataFrame, movements: DataFrame, assets: DataFram
                           .otherwise(F.col("p_price")).alias("unit_price")))
 
 
-def _deployed_counts(movements: DataFrame, contracts: DataFrame) -> DataFrame:
-    dep = deployed_assets(last_movement(movements), contracts)
+def _deployed_counts(movements: DataFrame, contracts: DataFrame, last: DataFrame | None = None) -> DataFrame:
+    dep = deployed_assets(last if last is not None else last_movement(movements), contracts)
     return dep.groupBy("contract_id").agg(F.count("*").alias("assets"))
 
 
@@ -218,12 +218,13 @@ def _billed_since(invoices: DataFrame, since) -> DataFrame:
 
 
 def contract_overview(contracts: DataFrame, movements: DataFrame, price_lines: DataFrame,
-                      invoices: DataFrame, since: str | dt.date = "2026-01-01") -> DataFrame:
+                      invoices: DataFrame, since: str | dt.date = "2026-01-01",
+                      last: DataFrame | None = None) -> DataFrame:
     """Per approved contract: assets last sent, price lines and their total, billing since a date."""
     act = active_contracts(contracts, invoices).select("contract_id", "customer_name")
     lines = (normalized_price_lines(price_lines).groupBy("contract_id")
              .agg(F.count("*").alias("price_lines"), F.sum("line_total").alias("lines_total")))
-    return (act.join(_deployed_counts(movements, contracts), "contract_id", "left")
+    return (act.join(_deployed_counts(movements, contracts, last), "contract_id", "left")
                .join(lines, "contract_id", "left")
                .join(_billed_since(invoices, since), "contract_id", "left")
                .select("contract_id", "customer_name",
@@ -350,13 +351,13 @@ def crm_asset_lookup(crm_assets: DataFrame) -> DataFrame:
 
 
 def deployed_asset_sheet(contracts: DataFrame, movements: DataFrame, invoices: DataFrame,
-                         crm_assets: DataFrame, price_lines: DataFrame) -> DataFrame:
+                         crm_assets: DataFrame, price_lines: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Deployed assets with delivery, plan, order, CRM serial and product, and latest price.
 
     The price comes from the highest-row-id line on (contract, CRM product
     code); no line or no product code gives NULL.
     """
-    dep = deployed_assets(last_movement(movements), contracts)
+    dep = deployed_assets(last if last is not None else last_movement(movements), contracts)
     named = dep.join(latest_names(invoices), "customer_id", "left")
     crm = crm_asset_lookup(crm_assets).select(
         "asset_id", F.col("serial_number").alias("serial"), "product_code")

@@ -1,37 +1,100 @@
-"""Reading remote tables in parallel: by offset pages, or by row-id ranges over JDBC."""
+"""Reading remote tables in parallel: by pages of a web service, or by row-id ranges over JDBC."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import datasource as source
 from pyspark.sql import types as T
 
-# fetch(offset, limit) -> rows of that page, as a pandas DataFrame or a list of dicts.
-Fetch = Callable[[int, int], "pd.DataFrame | list[dict]"]
+# The comparisons a service can be asked to make.
+SIGNS = {source.EqualTo: "=", source.GreaterThan: ">", source.GreaterThanOrEqual: ">=",
+         source.LessThan: "<", source.LessThanOrEqual: "<="}
 
 
-def read_paged(spark: SparkSession, fetch: Fetch, total: int, schema: T.StructType,
-               page_size: int = 1000, partitions: int | None = None) -> DataFrame:
-    """Read ``total`` rows of a remote table in pages of ``page_size``, pages in parallel.
+class Condition(NamedTuple):
+    """A comparison that the service makes for the reader, such as ``row_id > 500``."""
 
-    Page numbers are a Spark range; every task calls ``fetch`` for its own
-    pages, so the rows never pass through the driver.  ``fetch`` is supplied
-    by the caller (it holds the transport and credentials).
+    column: str
+    sign: str
+    value: Any
+
+
+@dataclass(frozen=True)
+class PagedTable:
+    """A remote table served in pages, and how to reach it.
+
+    ``count(conditions)`` gives the number of rows that meet all conditions, and
+    ``fetch(offset, limit, conditions)`` a page of them in a stable order, as
+    mappings from column name to value; absent columns are NULL.  Both hold
+    transport and credentials and run inside tasks or the planner, so they must
+    be picklable.  Only columns in ``filterable`` are put into conditions.
     """
-    pages = max(0, -(-total // page_size))
-    names = [f.name for f in schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for page in pdf["id"]:
-                got = fetch(int(page) * page_size, page_size)
-                frame = got if isinstance(got, pd.DataFrame) else pd.DataFrame(list(got), columns=names)
-                yield frame.reindex(columns=names)
-
-    return spark.range(0, pages, 1, partitions or max(1, min(pages, spark.sparkContext.defaultParallelism * 4))) \
-                .mapInPandas(run, schema)
+
+    schema: T.StructType
+    count: Callable[[list[Condition]], int]
+    fetch: Callable[[int, int, list[Condition]], Iterable[Mapping[str, Any]]]
+    filterable: frozenset[str] = frozenset()
+    page_size: int = 1000
+    pages_per_task: int = 20
+
+
+@dataclass
+class PageRange(source.InputPartition):
+    """The pages one task fetches; a task that is run again fetches the same ones."""
+
+    first: int
+    end: int
+
+
+class PageReader(source.DataSourceReader):
+    def __init__(self, table: PagedTable):
+        self.table = table
+        self.conditions: list[Condition] = []
+
+    def pushFilters(self, filters: list[source.Filter]) -> Iterator[source.Filter]:
+        """Leave to the service what it can compare; Spark applies the rest."""
+        for f in filters:
+            if type(f) in SIGNS and len(f.attribute) == 1 and f.attribute[0] in self.table.filterable:
+                self.conditions.append(Condition(f.attribute[0], SIGNS[type(f)], f.value))
+            else:
+                yield f
+
+    def partitions(self) -> list[PageRange]:
+        pages, step = -(-self.table.count(self.conditions) // self.table.page_size), self.table.pages_per_task
+        return [PageRange(i, min(i + step, pages)) for i in range(0, max(1, pages), step)]
+
+    def read(self, partition: PageRange) -> Iterator[tuple]:
+        names, size = self.table.schema.names, self.table.page_size
+        for page in range(partition.first, partition.end):
+            for row in self.table.fetch(page * size, size, self.conditions):
+                yield tuple(row.get(name) for name in names)
+
+
+def read_paged(spark: SparkSession, table: PagedTable) -> DataFrame:
+    """A remote table as a DataFrame: ranges of pages are fetched in parallel, never through the driver.
+
+    Filters on the result, such as a cursor on the row id, reach the service
+    where it can apply them, so only the pages that remain are fetched.  This
+    needs Spark's filter push-down for Python sources, which is turned on here.
+    """
+    class Pages(source.DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "remote_pages"
+
+        def schema(self) -> T.StructType:
+            return table.schema
+
+        def reader(self, schema: T.StructType) -> PageReader:
+            return PageReader(table)
+
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(Pages)
+    return spark.read.format(Pages.name()).load()
 
 
 def read_sql(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
