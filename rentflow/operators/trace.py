@@ -22,7 +22,9 @@ def placed_movements(movements: DataFrame, contracts: DataFrame, assets: DataFra
     """Every movement on a known contract, with contract and asset details.
 
     Movements of unknown assets are kept with NULL asset columns; those of
-    retired assets are dropped.  Contracts of any status count.
+    retired assets are dropped.  Contracts of any status count.  Each task
+    looks its movements up in its share of the assets, which are far fewer, so
+    the log isn't sorted for the join.
     """
     m = distinct_movements(movements)
     c = contracts.select(key("contract_id").alias("contract_id"),
@@ -31,7 +33,7 @@ def placed_movements(movements: DataFrame, contracts: DataFrame, assets: DataFra
     a = assets.select(key("asset_id").alias("asset_id"), key("product_id").alias("product_id"),
                       "description", "serial", F.col("status").alias("asset_status"))
     t = (m.join(c, "contract_id", "inner")
-          .join(a, "asset_id", "left")
+          .join(a.hint("shuffle_hash"), "asset_id", "left")
           .where(~retired("asset_status")))
     return t.select(
         "row_id", "asset_id", "contract_id", "customer_id",
@@ -53,11 +55,10 @@ def movement_trace(movements: DataFrame, contracts: DataFrame, assets: DataFrame
     return with_latest_price(placed_movements(movements, contracts, assets), price_lines)
 
 
-def _latest_placed() -> Window:
-    """Each asset's movements, latest first; movements without an asset stand alone, so they form no hot group."""
-    return Window.partitionBy("asset_id", F.when(F.col("asset_id").isNull(), F.col("row_id"))).orderBy(
-        F.col("moved_on").desc_nulls_last(), F.col("seq").desc_nulls_last(),
-        numeric_code("contract_id").desc_nulls_last(), F.col("row_id").desc_nulls_last())
+def _latest_placed() -> list:
+    """Latest first: date, sequence, numeric contract, row id."""
+    return [F.col("moved_on").desc_nulls_last(), F.col("seq").desc_nulls_last(),
+            numeric_code("contract_id").desc_nulls_last(), F.col("row_id").desc_nulls_last()]
 
 
 def current_rows(placed: DataFrame) -> DataFrame:
@@ -66,8 +67,8 @@ def current_rows(placed: DataFrame) -> DataFrame:
     Unlike the latest movement, movements on unknown contracts are never
     seen, because the trace has already dropped them.
     """
-    first = (placed.where(F.col("asset_id").isNotNull())
-                   .withColumn("_rn", F.row_number().over(_latest_placed())).where("_rn = 1"))
+    latest = Window.partitionBy("asset_id").orderBy(*_latest_placed())
+    first = placed.where(F.col("asset_id").isNotNull()).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
     return first.drop("_rn").withColumn("on_rent", on_rent("asset_status", "direction"))
 
 
@@ -80,19 +81,25 @@ def current_position(placed: DataFrame, price_lines: DataFrame) -> DataFrame:
 def trace_summary(placed: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Per contract over all history: movements, assets, sends, returns, value on rent.
 
-    The movements are read once: each asset's current row is marked, and
-    everything is counted per contract and product before it is priced.  An
-    asset has one product, so the asset counts of a contract's products add up.
+    The movements are read once and first reduced to one row per asset and
+    contract, which keeps the latest movement of the two.  The latest of an
+    asset's rows is its current one.  Everything is then counted per contract
+    and product before it is priced.
     """
-    current = F.col("asset_id").isNotNull() & (F.row_number().over(_latest_placed()) == 1)
-    marked = placed.withColumn("_on_rent", current & on_rent("asset_status", "direction"))
-    per = marked.groupBy("contract_id", "product_id").agg(
+    moves = placed.select("asset_id", "contract_id", "product_id", "customer_id", "moved_on", "seq", "row_id",
+                          (F.col("direction") == SEND).alias("_sent"), (F.col("direction") == RETURN).alias("_returned"),
+                          on_rent("asset_status", "direction").alias("_on_rent"))
+    visits = moves.groupBy("asset_id", "contract_id", "product_id").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
-        F.count("*").alias("movements"),
-        F.count_distinct("asset_id").alias("assets"),
-        F.count_if(F.col("direction") == SEND).alias("sends"),
-        F.count_if(F.col("direction") == RETURN).alias("returns"),
-        F.count_if("_on_rent").alias("_rented"))
+        F.count("*").alias("movements"), F.count_if("_sent").alias("sends"), F.count_if("_returned").alias("returns"),
+        F.max(F.struct("moved_on", "seq", "row_id", "_on_rent")).alias("_latest")).select("*", "_latest.*").drop("_latest")
+    # Movements without an asset are never current; kept apart by contract, they form no hot group.
+    by_asset = Window.partitionBy("asset_id", F.when(F.col("asset_id").isNull(), F.col("contract_id")))
+    current = F.col("asset_id").isNotNull() & (F.row_number().over(by_asset.orderBy(*_latest_placed())) == 1)
+    per = (visits.withColumn("_rented", current & F.col("_on_rent"))
+                 .groupBy("contract_id", "product_id", "customer_id").agg(
+                     *[F.sum(c).alias(c) for c in ("movements", "sends", "returns")],
+                     F.count("asset_id").alias("assets"), F.count_if("_rented").alias("_rented")))
     value = F.sum(F.col("unit_price") * F.col("_rented").cast("decimal(10,0)"))
     return with_latest_price(per, price_lines).groupBy("contract_id").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),

@@ -112,6 +112,18 @@ def test_available_asset_last_sent_is_deployed_but_not_on_rent(spark):
     assert trace.position_counts(pos).first().rented_but_returned == 0
 
 
+def test_trace_summary_values_an_asset_only_where_it_is_now(spark):
+    contracts = table(spark, "contracts", [contract("1"), contract("2")])
+    assets = table(spark, "assets", [asset("A"), asset("B")])
+    moves = table(spark, "movements", [
+        movement(1, "A", "1", "E", "2024-01-01"), movement(2, "A", "1", "R", "2024-02-01"),
+        movement(3, "A", "2", "E", "2024-02-01", seq=2), movement(4, "B", "1", "E", "2024-01-01"),
+        movement(5, None, "1", "E", "2025-01-01"), movement(6, None, "1", "E", "2025-01-02")])
+    prices = table(spark, "price_lines", [price(1, "1", "P1", "T1", 10), price(2, "2", "P1", "T1", 7)])
+    rows = trace.trace_summary(trace.placed_movements(moves, contracts, assets), prices).orderBy("contract_id").collect()
+    assert [tuple(r) for r in rows] == [("1", "C1", 5, 2, 4, 1, Decimal("10.00")), ("2", "C1", 1, 1, 1, 0, Decimal("7.00"))]
+
+
 def test_divergence_needs_more_than_five_apart(spark):
     health = spark.createDataFrame([("1", 7, 2), ("2", 8, 2)], "contract_id string, assets bigint, priced_lines bigint")
     assert [r.contract_id for r in portfolio.contract_alerts(health, 5).collect()] == ["2"]

@@ -32,6 +32,12 @@ def test_recent_movements_shuffle_the_log_once(spark, small_dir):
     assert "WindowGroupLimit" in p
 
 
+def test_trace_summary_reduces_the_log_before_ranking_it(spark, small_dir):
+    p = plan_of(trace.trace_summary(spark, small_dir))
+    # Printed top-down: the ranking sits above the aggregate, and that above the join with the assets.
+    assert -1 < p.find("Window [") < p.find("partial_max(") < p.find("ShuffledHashJoin [asset_id")
+
+
 PURE_JOBS = [
     portfolio.contract_monthly_value, portfolio.fleet_utilization, portfolio.contract_overview,
     portfolio.contract_health, portfolio.portfolio_kpis, portfolio.top_products, crm.asset_prices,
