@@ -8,6 +8,7 @@ only per-task partial counts across the network.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,19 +45,22 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def column_profile(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
-    """Row count, minimum, maximum (as text) and exact distinct count of each column."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}"), F.count_distinct(c).alias(f"d{i}")]
-    one = df.agg(F.count("*").alias("rows"), *aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               _as_text(F.col(f"mn{i}"), df.schema[c].dataType).alias("min_value"),
-                               _as_text(F.col(f"mx{i}"), df.schema[c].dataType).alias("max_value"),
-                               F.col(f"d{i}").cast("bigint").alias("distinct_values"))
-                      for i, c in enumerate(columns)])
-    return one.select(F.lit(table_name).alias("table_name"), F.inline(pairs), "rows").select(
-        "table_name", "column_name", F.col("rows").cast("bigint"), "min_value", "max_value",
-        "distinct_values")
+    """Row count, minimum, maximum (as text) and exact distinct count of each column.
+
+    Each column is read by itself and reduced to its distinct values first, so
+    no task holds a row once per column.
+    """
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+        dtype = df.schema[column].dataType
+        return values.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            _as_text(F.min("value"), dtype).alias("min_value"), _as_text(F.max("value"), dtype).alias("max_value"),
+            F.count("value").cast("bigint").alias("distinct_values"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "rows", "min_value",
+                 "max_value", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, columns))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

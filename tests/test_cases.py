@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions.codes import not_retired, numeric_code
 from rentflow.functions.text import extract_order_number
-from rentflow.operators import billing, backlog, portfolio, positions, register, trace
+from rentflow.operators import billing, backlog, portfolio, positions, quality, register, trace
 from rentflow.operators.feeds import invoice_feed, payable_feed
 from rentflow.operators.merge import advance_cursor, read_cursor, upsert
 from rentflow.operators.prices import asset_prices
@@ -124,6 +124,13 @@ def test_trace_summary_values_an_asset_only_where_it_is_now(spark):
     assert [tuple(r) for r in rows] == [("1", "C1", 5, 2, 4, 1, Decimal("10.00")), ("2", "C1", 1, 1, 1, 0, Decimal("7.00"))]
 
 
+def test_column_profile_of_missing_values_and_of_no_rows(spark):
+    rows = spark.createDataFrame([(2, "b"), (10, None), (10, None)], "n long, s string")
+    profile = {r.column_name: tuple(r)[2:] for r in quality.column_profile(rows, "t", ["n", "s"]).collect()}
+    assert profile == {"n": (3, "2", "10", 2), "s": (3, "b", "b", 1)}
+    assert [tuple(r)[2:] for r in quality.column_profile(rows.limit(0), "t", ["n"]).collect()] == [(0, None, None, 0)]
+
+
 def test_divergence_needs_more_than_five_apart(spark):
     health = spark.createDataFrame([("1", 7, 2), ("2", 8, 2)], "contract_id string, assets bigint, priced_lines bigint")
     assert [r.contract_id for r in portfolio.contract_alerts(health, 5).collect()] == ["2"]

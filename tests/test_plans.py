@@ -38,6 +38,11 @@ def test_trace_summary_reduces_the_log_before_ranking_it(spark, small_dir):
     assert -1 < p.find("Window [") < p.find("partial_max(") < p.find("ShuffledHashJoin [asset_id")
 
 
+def test_column_profile_holds_no_row_once_per_column(spark, small_dir):
+    p = plan_of(quality.column_profile(spark, small_dir))
+    assert "Expand" not in p and "SortAggregate" not in p.replace("SortAggregate(key=[]", "")
+
+
 PURE_JOBS = [
     portfolio.contract_monthly_value, portfolio.fleet_utilization, portfolio.contract_overview,
     portfolio.contract_health, portfolio.portfolio_kpis, portfolio.top_products, crm.asset_prices,
