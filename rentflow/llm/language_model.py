@@ -54,6 +54,8 @@ LEARNING_RATE, FIRST_SQUARE = 0.05, 1e-6
 TOKENS_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 400_000
 # Rows of the output layer worked on together, few enough for a processor's cache.
 ROWS_AT_ONCE = 2_048
+# Classes whose weights are updated together, for the same reason.
+CLASSES_AT_ONCE = 17
 # Weights averaged together, and the most networks that one task averages them over in the first step.
 PIECE, NETWORKS = 1 << 16, 100
 
@@ -131,18 +133,25 @@ class Network(NamedTuple):
         """
         x = np.ascontiguousarray(self.table[inputs].transpose(0, 2, 1))
         goes_on = (inputs != END).astype(np.float32)[:, None]  # a new document starts afresh
-        before, states, candidates = (np.empty((len(x), HIDDEN, x.shape[2]), dtype=np.float32) for _ in range(3))
-        for t, (gates, new) in enumerate(zip(x[:, :2 * HIDDEN], x[:, 2 * HIDDEN:])):
-            np.multiply(h, goes_on[t], out=before[t])
-            u = self.recurrent.T @ before[t]
-            candidates[t] = u[2 * HIDDEN:]
-            gates += u[:2 * HIDDEN]
-            np.exp(np.negative(gates, out=gates), out=gates)
-            gates += 1
-            np.reciprocal(gates, out=gates)
-            new += gates[HIDDEN:] * candidates[t]
+        before, states = (np.empty((len(x), HIDDEN, x.shape[2]), dtype=np.float32) for _ in range(2))
+        from_state, recurrent = np.empty_like(x), np.ascontiguousarray(self.recurrent.T)
+        gates, candidates = x[:, :2 * HIDDEN], from_state[:, 2 * HIDDEN:]
+        np.negative(gates, out=gates)
+        for on, old, u, gate, keep, reset, new, candidate, state in zip(
+                goes_on, before, from_state, gates, gates[:, :HIDDEN], gates[:, HIDDEN:], x[:, 2 * HIDDEN:], candidates, states):
+            np.multiply(h, on, out=old)
+            np.matmul(recurrent, old, out=u)
+            gate -= u[:2 * HIDDEN]
+            np.exp(gate, out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            np.multiply(reset, candidate, out=state)
+            new += state
             np.tanh(new, out=new)
-            h = states[t] = new + gates[:HIDDEN] * (before[t] - new)
+            np.subtract(old, new, out=state)
+            state *= keep
+            state += new
+            h = state
         return states, before, x, candidates
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
@@ -169,28 +178,34 @@ class Network(NamedTuple):
         groups = list(zip(kind[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(kind)]))
         logits = np.empty((len(kind), CLASS_SIZE), dtype=np.float32)
         for c, i, j in groups:
-            np.matmul(states[i:j], self.members[c], out=logits[i:j])
-        by_class, class_error = _log_softmax(states @ self.classes, kind, gradient is not None)
-        within, error = _log_softmax(logits, member, gradient is not None)
+            np.dot(states[i:j], self.members[c], out=logits[i:j])
+        by_class, within = states @ self.classes, logits
+        class_logs, class_total = _log_softmax(by_class, kind, gradient is not None)
+        logs, total = _log_softmax(within, member, gradient is not None)
         if gradient is None:
-            return by_class + within
-        np.matmul(states.T, class_error, out=gradient.classes)
-        back, weights = np.empty_like(states), self.members.transpose(0, 2, 1)
+            return class_logs + logs
+        # Rows are divided by their totals where they are narrow: as states, not as words.
+        class_share, share = (1 / (t * len(kind))[:, None] for t in (class_total, total))
+        np.matmul((states * class_share).T, by_class, out=gradient.classes)
+        back, shared = np.empty((len(kind), HIDDEN), dtype=np.float32), states * share
+        weights = self.members[:, :HIDDEN].transpose(0, 2, 1)
         for c, i, j in groups:
-            np.matmul(states[i:j].T, error[i:j], out=gradient.members[c])
-            np.matmul(error[i:j], weights[c], out=back[i:j])
-        return back[:, :HIDDEN] + class_error @ self.classes[:HIDDEN].T
+            np.dot(shared[i:j].T, within[i:j], out=gradient.members[c])
+            np.dot(within[i:j], weights[c], out=back[i:j])
+        return back * share + (by_class @ self.classes[:HIDDEN].T) * class_share
 
 
-def _log_softmax(x: np.ndarray, targets: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each row's target and, if asked for, the mean loss's gradient by ``x``, which it overwrites."""
+def _log_softmax(x: np.ndarray, targets: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each row's target and the row's total; overwrites ``x``.
+
+    With ``with_error``, ``x`` becomes the gradient of each row's loss times the row's total.
+    """
     rows = np.arange(len(x))
     chosen, parts = x[rows, targets], np.exp(x, out=x)  # states lie in (-1, 1), which keeps x small
     total = parts @ np.ones(x.shape[1], dtype=x.dtype)
     if with_error:
-        parts *= (1 / (total * len(x)))[:, None]
-        parts[rows, targets] -= np.float32(1 / len(x))
-    return chosen - np.log(total), parts if with_error else None
+        parts[rows, targets] -= total
+    return chosen - np.log(total), total
 
 
 class Lanes:
@@ -282,10 +297,13 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         rows = ordered[starts]
         weights, square = net.table[rows], squares[0][rows]
-        update(weights, np.add.reduceat(d_x[order], starts), square)
+        # Two floats are added at once, as the parts of a complex number.
+        sums = np.add.reduceat(d_x[order].view(np.complex64), starts).view(np.float32)
+        update(weights, sums, square)
         net.table[rows], squares[0][rows] = weights, square
         for weights, change, square in zip(net[1:], grad[1:], squares[1:]):
-            update(weights, change, square)
+            for i in range(0, len(weights), CLASSES_AT_ONCE):
+                update(*(w[i:i + CLASSES_AT_ONCE] for w in (weights, change, square)))
     return net
 
 
