@@ -22,13 +22,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,8 +50,10 @@ WINDOW, LANES = 24, 256
 # Lanes trained side by side: few enough for a portion of documents to give many updates.
 TRAINING_LANES = 64
 LEARNING_RATE, FIRST_SQUARE = 0.05, 1e-6
-# Tokens scored together; distinct words counted together.
-TOKENS_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 400_000
+# Tokens scored together.
+TOKENS_AT_ONCE = 4_000_000
+# Bytes of text split together, and bytes of words counted together.
+TEXT_AT_ONCE, WORDS_AT_ONCE = 1 << 22, 1 << 26
 # Rows of the output layer worked on together, few enough for a processor's cache.
 ROWS_AT_ONCE = 2_048
 # Classes whose weights are updated together, for the same reason.
@@ -60,13 +62,26 @@ CLASSES_AT_ONCE = 17
 PIECE, NETWORKS = 1 << 16, 100
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with ASCII letters in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of bounded text, or of one text that is longer."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], len(sizes)]):
+            yield batch.slice(a, b - a)
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between ASCII white space with ASCII letters in lower case, and how many there are up to each text's end."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # An empty text would be split into one empty word, a NULL has none.
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, trimmed.type), trimmed))
+    return lists.values.cast(pa.binary()), lists.offsets.to_numpy()[1:]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    found = map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False))
+    return (np.fromiter(found, np.uint64, len(words)) - np.uint64(1 << 63)).view(np.int64)
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -75,24 +90,24 @@ def word_counts(training: DataFrame) -> DataFrame:
     ``word`` is filled for every word of at least ``FREQUENT_SHARE`` of the
     corpus: such a word has that share in at least one of the counted portions.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter[bytes] = Counter()
-
-        def portion() -> pd.DataFrame:
-            least = FREQUENT_SHARE * sum(words.values())
-            return pd.DataFrame({"hash": list(map(word_hash, words)), "n": list(words.values()),
-                                 "word": [w if n >= least else None for w, n in words.items()]})
-
-        for batch in batches:
-            for text in batch["text"]:
-                words.update(words_of(text))
-                if len(words) >= WORDS_AT_ONCE:
-                    yield portion()
-                    words.clear()
-        if words:
-            yield portion()
-
-    found = training.select("text").mapInPandas(count, "hash long, n long, word binary")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Array] = []
+
+        def counted() -> pa.RecordBatch:
+            words, n = pa.chunked_array(held, pa.binary()).value_counts().flatten()
+            least = FREQUENT_SHARE * sum(map(len, held))
+            named = pc.if_else(pc.greater_equal(n, least), words, pa.scalar(None, words.type))
+            return pa.RecordBatch.from_arrays([pa.array(word_hashes(words)), n, named], ["hash", "n", "word"])
+
+        for portion in portions(batches):
+            held.append(words_of(portion["text"])[0])
+            if sum(words.nbytes for words in held) >= WORDS_AT_ONCE:
+                yield counted()
+                held.clear()
+        if held:
+            yield counted()
+
+    found = training.select("text").mapInArrow(count, "hash long, n long, word binary")
     return written(found.groupBy("hash").agg(F.sum("n").alias("n"), F.max("word").alias("word")), "counts")
 
 
@@ -310,16 +325,26 @@ def train_on(net: Network, documents: list[np.ndarray]) -> Network:
 class Model(NamedTuple):
     """Everything a task needs to score texts; its size does not grow with the corpus."""
 
-    ids: dict[bytes, int]
+    words: pa.Array
     network: Network
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The text's ids in the network, and the hashes of its words without a place of their own."""
-        ids = np.array([*map(self.ids.get, words, repeat(-1)), END], dtype=np.int32)
-        others = np.flatnonzero(ids < 0)
-        hashes = np.array([word_hash(words[i]) for i in others.tolist()], dtype=np.int64)
-        ids[others] = 1 + hashes % GROUPS
-        return ids, hashes
+    def encode(self, words: pa.Array | list[bytes], ends: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in the network with ``END`` after each text, and the hashes of words without a place of their own.
+
+        ``ends`` has the number of words up to each text's end; without it the words are one text.
+        """
+        words = pa.array(words, pa.binary())
+        places = pc.index_in(words, value_set=self.words)
+        hashes = word_hashes(words.filter(places.is_null()))
+        ids = places.fill_null(-1).to_numpy() + np.int32(FIRST_WORD)
+        ids[ids < FIRST_WORD] = 1 + hashes % GROUPS
+        return np.insert(ids, [len(ids)] if ends is None else ends, END), hashes
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``encode`` of whole texts, and where each text starts among the ids."""
+        words, ends = words_of(texts)
+        ids, hashes = self.encode(words, ends)
+        return ids, hashes, np.concatenate(([0], ends[:-1] + np.arange(1, len(ends))))
 
 
 def held_out(id_col: Column | str = "doc_id") -> Column:
@@ -351,24 +376,27 @@ def train(training: DataFrame, frequent: dict[bytes, int], groups: np.ndarray, d
     """
     top = sorted(frequent, key=lambda w: (-frequent[w], w))
     counts = np.array([documents, *groups, *(frequent[w] for w in top)], float)
-    model = Model({w: i for i, w in enumerate(top, FIRST_WORD)}, Network.start(counts))
+    model = Model(pa.array(top, pa.binary()), Network.start(counts))
     for turn in range(ROUNDS):
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             net, held, size, seen = model.network, [], 0, 0
-            for batch in batches:
-                for text in batch["text"]:
-                    held.append(model.encode(words_of(text))[0])
-                    size += len(held[-1])
+            for portion in portions(batches):
+                ids, _, starts = model.encode_texts(portion["text"])
+                for text in np.split(ids, starts[1:]):
+                    held.append(text)
+                    size += len(text)
                     if size >= TOKENS_AT_ONCE // 8:
                         net, held, seen, size = train_on(net, held), [], seen + size, 0
             net, seen = train_on(net, held), seen + size
             if seen:
                 flat = np.concatenate([w.ravel() for w in net])
                 pieces = [flat[i:i + PIECE].tobytes() for i in range(0, len(flat), PIECE)]
-                yield pd.DataFrame({"part": TaskContext.get().partitionId(), "piece": range(len(pieces)), "weight": float(seen), "weights": pieces})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([TaskContext.get().partitionId()] * len(pieces), pa.int32()), pa.array(range(len(pieces)), pa.int32()),
+                     pa.array([float(seen)] * len(pieces)), pa.array(pieces, pa.binary())], ["part", "piece", "weight", "weights"])
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        flat = _average(part.mapInPandas(learn, "part int, piece int, weight double, weights binary"))
+        flat = _average(part.mapInArrow(learn, "part int, piece int, weight double, weights binary"))
         if flat is not None:
             ends = np.cumsum([w.size for w in model.network])[:-1]
             model = model._replace(network=Network(*[f.reshape(w.shape).copy() for f, w in
@@ -400,45 +428,50 @@ def score_documents(docs: DataFrame) -> DataFrame:
         tokens_in[r.group], words_in[r.group] = r.n, r.words
     model = train(training, frequent, tokens_in, documents)
     # What each word of the network adds to ``base_score`` before the division; a group's words are looked up later.
-    known = np.zeros(FIRST_WORD + len(model.ids))
+    known = np.zeros(FIRST_WORD + len(model.words))
     known[END] = math.log10(documents + 1)
-    known[FIRST_WORD:] = [math.log10(frequent[w] + 1) for w in model.ids]
-    shared = docs.sparkSession.sparkContext.broadcast((model, known))
-    per_group = np.log10(tokens_in + words_in + 1)
+    known[FIRST_WORD:] = [math.log10(frequent[w] + 1) for w in model.words.to_pylist()]
+    # What a word's share of its group adds to ``score``, likewise.
+    in_group = np.zeros(len(known))
+    in_group[1:FIRST_WORD] = -np.log10(tokens_in + words_in + 1)
+    shared = docs.sparkSession.sparkContext.broadcast((model, known, in_group))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known, in_group = shared.value
 
-        def finish(rows: list[tuple], tokens: list[np.ndarray]) -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=["doc_id", "unnamed", "held_out", "n_tokens", "known", "log_counts", "in_group", "rest"])
-            frame["score"] = score_tokens(model.network, tokens) + frame.pop("in_group")
-            return frame
+        def finish(rows: list[pa.RecordBatch], tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(rows)
+            scores = score_tokens(model.network, tokens) + table["in_group"].to_numpy()
+            return iter(table.drop_columns("in_group").append_column("score", pa.array(scores)).to_batches())
 
         rows, tokens, held = [], [], 0
-        for batch in batches:
-            for doc_id, unnamed, text, out in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["held_out"]):
-                ids, rest = model.encode(words_of(text))
-                rows.append((doc_id, unnamed, out, len(ids), len(ids) - len(rest) - (not documents),
-                             known[ids].sum(), -per_group[rest % GROUPS].sum(), rest))
-                tokens.append(ids)
-                held += len(ids)
-                if held >= TOKENS_AT_ONCE:
-                    yield finish(rows, tokens)
-                    rows, tokens, held = [], [], 0
+        for portion in portions(batches):
+            ids, rest, starts = model.encode_texts(portion["text"])
+            sizes = np.diff(starts, append=len(ids))
+            others = np.add.reduceat((ids > END) & (ids < FIRST_WORD), starts, dtype=np.int64)
+            rows.append(pa.RecordBatch.from_pydict({
+                "doc_id": portion["doc_id"], "held_out": portion["held_out"], "n_tokens": sizes,
+                "known": sizes - others - (not documents), "log_counts": np.add.reduceat(known[ids], starts),
+                "rest": pa.ListArray.from_arrays(np.cumsum([0, *others]).astype(np.int32), rest),
+                "in_group": np.add.reduceat(in_group[ids], starts)}))
+            tokens += np.split(ids, starts[1:])
+            held += len(ids)
+            if held >= TOKENS_AT_ONCE:
+                yield from finish(rows, tokens)
+                rows, tokens, held = [], [], 0
         if rows:
-            yield finish(rows, tokens)
+            yield from finish(rows, tokens)
 
-    # A filled id and a flag: pandas would turn a column with NULLs into floats.
-    filled = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text", "held_out")
-    scored = written(filled.mapInPandas(score, "doc_id long, unnamed boolean, held_out boolean, n_tokens long, known long, "
-                                             "log_counts double, rest array<bigint>, score double")
+    scored = written(docs.select(F.col("doc_id").cast("long"), "text", "held_out")
+                         .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, log_counts double, "
+                                            "rest array<bigint>, score double")
                          .withColumn("row", F.monotonically_increasing_id()), "scores")
     looked_up = (scored.select("row", F.explode("rest").alias("hash")).join(counts.select("hash", "n"), "hash")
                        .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     base = (F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
             - F.col("n_tokens") * math.log10(total + distinct + 1))
     return scored.drop("rest").join(looked_up, "row", "left").select(
-        F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
         (F.col("score") + F.coalesce("more_logs", F.lit(0.0))).alias("score"))
 
